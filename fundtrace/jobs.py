@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.operators.dedupe import dedupe_rows as _dedupe_rows
 from fundtrace.operators.dedupe import keep_first
+from fundtrace.plans import analysis, gifts
 from fundtrace.plans.tabulation import Tabulation
 from fundtrace.plans.tabulation import distinct_codes as _distinct_codes
 from fundtrace.sources import feeds
@@ -161,3 +162,89 @@ def unmatched_committees(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def party_committee_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     return _tab(spark, base_dir).party_committee_balance()
+
+
+# -- gift and transfer reports over single feeds ---------------------------------------
+
+def opposition_spending_by_candidate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.opposition_spending_by_candidate(Tables(spark, base_dir).pacs)
+
+
+def type_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return gifts.type_coverage_report(t.pacs, t.pac_other, t.indivs)
+
+
+def distinct_donors_per_recipient(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.distinct_donors_per_recipient(Tables(spark, base_dir).indivs)
+
+
+def approx_distinct_donors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.approx_distinct_donors(Tables(spark, base_dir).indivs)
+
+
+def approx_gift_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.approx_gift_quantiles(Tables(spark, base_dir).indivs)
+
+
+def refunds_by_recipient(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.refunds_by_recipient(Tables(spark, base_dir).indivs)
+
+
+def late_filed_gifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.late_filed_gifts(Tables(spark, base_dir).indivs)
+
+
+def duplicate_gift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.duplicate_gift_report(Tables(spark, base_dir).indivs)
+
+
+def state_industry_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.state_industry_totals(Tables(spark, base_dir).indivs)
+
+
+def top_donors_per_candidate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.top_donors_per_candidate(Tables(spark, base_dir).indivs)
+
+
+def missing_value_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.missing_value_profile(Tables(spark, base_dir).indivs)
+
+
+def transfer_amendment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return gifts.transfer_amendment_report(Tables(spark, base_dir).pac_other)
+
+
+# -- analyses of the candidate-by-industry totals ----------------------------------------
+
+def candidate_industry_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.candidate_industry_shares(totals_by_cycle(spark, base_dir))
+
+
+def industry_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.industry_concentration(totals_by_cycle(spark, base_dir))
+
+
+def top_industries_per_candidate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.top_industries_per_candidate(totals_by_cycle(spark, base_dir))
+
+
+def top_candidates_per_industry(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.top_candidates_per_industry(totals_by_cycle(spark, base_dir))
+
+
+def industry_totals_by_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analysis.industry_totals_by_cycle(totals_by_cycle(spark, base_dir))
+
+
+def pivot_industries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every cycle's candidate-by-industry matrix, one row per (Cycle, CID)."""
+    return analysis.pivot_industries(totals_by_cycle(spark, base_dir), ["Cycle", "CID"])
+
+
+def industry_pca(spark: SparkSession, base_dir: str, year: int = FLAGSHIP_CYCLE) -> DataFrame:
+    return analysis.industry_pca(candidate_industry_totals(spark, base_dir, year))
+
+
+def candidate_similarity(spark: SparkSession, base_dir: str, year: int = FLAGSHIP_CYCLE) -> DataFrame:
+    return analysis.cosine_neighbours(candidate_industry_totals(spark, base_dir, year))
