@@ -10,15 +10,18 @@ merges, samples, streams) put their output under the shared folder named by
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtrace.operators.dedupe import dedupe_rows as _dedupe_rows
 from fundtrace.operators.dedupe import keep_first
-from fundtrace.plans import analysis, gifts
+from fundtrace.plans import analysis, gifts, loads
+from fundtrace.session import work_path
 from fundtrace.plans.tabulation import Tabulation
 from fundtrace.plans.tabulation import distinct_codes as _distinct_codes
-from fundtrace.sources import feeds
+from fundtrace.sources import feeds, pipe_csv
 from fundtrace.sources.tables import Tables
 from fundtrace.sources.tables import scan_cycle as _scan_cycle
 
@@ -248,3 +251,41 @@ def industry_pca(spark: SparkSession, base_dir: str, year: int = FLAGSHIP_CYCLE)
 
 def candidate_similarity(spark: SparkSession, base_dir: str, year: int = FLAGSHIP_CYCLE) -> DataFrame:
     return analysis.cosine_neighbours(candidate_industry_totals(spark, base_dir, year))
+
+
+# -- raw source files -------------------------------------------------------------------
+
+def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Tables(spark, base_dir).raw_lines
+
+
+def _output_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """A fixed folder per input under the shared work folder, so reruns replace their own output."""
+    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, name, key)
+
+
+def scan_pipe_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipe_csv.scan_pipe_csv(_raw(spark, base_dir))
+
+
+def count_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pipe_csv.count_lines(_raw(spark, base_dir))
+
+
+def slice_rows(spark: SparkSession, base_dir: str, skip: int = 100, take: int = 50) -> DataFrame:
+    return loads.slice_rows(_raw(spark, base_dir), skip, take)
+
+
+def load_cycle_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads every raw cycle file into typed tables; returns kept and rejected counts."""
+    t = Tables(spark, base_dir)
+    schemas = {kind: t.table(kind).schema for kind in loads.KINDS}
+    return loads.load_cycle_tables(t.raw_lines, schemas, _output_dir(spark, "cycle_tables", base_dir))
+
+
+def ingest_individual_gifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return loads.ingest_individual_gifts(
+        t.raw_lines, t.indivs.schema, _output_dir(spark, "gift_ingest", base_dir)
+    )
