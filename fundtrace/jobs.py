@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from fundtrace.operators.dedupe import dedupe_rows as _dedupe_rows
 from fundtrace.operators.dedupe import keep_first
-from fundtrace.plans import analysis, gifts, loads
+from fundtrace.plans import analysis, gifts, loads, lobbying
 from fundtrace.session import work_path
 from fundtrace.plans.tabulation import Tabulation
 from fundtrace.plans.tabulation import distinct_codes as _distinct_codes
-from fundtrace.sources import feeds, pipe_csv
+from fundtrace.sources import feeds, filings, pipe_csv
 from fundtrace.sources.tables import Tables
 from fundtrace.sources.tables import scan_cycle as _scan_cycle
 
@@ -289,3 +289,30 @@ def ingest_individual_gifts(spark: SparkSession, base_dir: str) -> DataFrame:
     return loads.ingest_individual_gifts(
         t.raw_lines, t.indivs.schema, _output_dir(spark, "gift_ingest", base_dir)
     )
+
+
+# -- lobbying filings ------------------------------------------------------------------
+
+def _parsed_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return filings.parse_filings(Tables(spark, base_dir).lobby_filings)
+
+
+def scan_xml_filings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lobbying.scan_xml_filings(_parsed_filings(spark, base_dir))
+
+
+def lobbying_income(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lobbying.lobbying_income(_parsed_filings(spark, base_dir))
+
+
+def lobbying_filings_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the typed filings table and the list of corrupt files; returns the table."""
+    return lobbying.write_filings_table(_parsed_filings(spark, base_dir), _output_dir(spark, "filings", base_dir))
+
+
+def xml_tag_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lobbying.xml_tag_census(_parsed_filings(spark, base_dir))
+
+
+def lobbying_income_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lobbying.lobbying_income_by_client(_parsed_filings(spark, base_dir))
