@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.operators.dedupe import dedupe_rows as _dedupe_rows
 from fundtrace.operators.dedupe import keep_first
-from fundtrace.plans import analysis, gifts, loads, lobbying
+from fundtrace.plans import analysis, gifts, loads, lobbying, org527
 from fundtrace.session import work_path
 from fundtrace.plans.tabulation import Tabulation
 from fundtrace.plans.tabulation import distinct_codes as _distinct_codes
@@ -316,3 +316,24 @@ def xml_tag_census(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lobbying_income_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
     return lobbying.lobbying_income_by_client(_parsed_filings(spark, base_dir))
+
+
+# -- 527 organisations -----------------------------------------------------------------
+
+def filter_527_expenditures(spark: SparkSession, base_dir: str) -> DataFrame:
+    return org527.filter_527_expenditures(Tables(spark, base_dir).expends527)
+
+
+def match_527_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return org527.match_527_by_name(t.expends527, t.cmtes527)
+
+
+def spending_527_by_industry(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return org527.spending_527_by_industry(t.expends527, t.ordered("cmtes527"))
+
+
+def candidate_527_name_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return org527.candidate_527_name_match(t.expends527, t.cands)
