@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.operators.dedupe import dedupe_rows as _dedupe_rows
 from fundtrace.operators.dedupe import keep_first
-from fundtrace.plans import analysis, gifts, loads, lobbying, org527
+from fundtrace.plans import analysis, gifts, loads, lobbying, network, org527
 from fundtrace.session import work_path
 from fundtrace.plans.tabulation import Tabulation
 from fundtrace.plans.tabulation import distinct_codes as _distinct_codes
@@ -337,3 +337,14 @@ def spending_527_by_industry(spark: SparkSession, base_dir: str) -> DataFrame:
 def candidate_527_name_match(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return org527.candidate_527_name_match(t.expends527, t.cands)
+
+
+# -- transfer network --------------------------------------------------------------------
+
+def multi_hop_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    tab = _tab(spark, base_dir)
+    return network.multi_hop_attribution(tab.direct_totals, tab.party_outflows, tab.party_receipts, tab.party_codes)
+
+
+def committee_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.connected_components(_tab(spark, base_dir).transfer_edges(), "DonorID", "RecipID")
