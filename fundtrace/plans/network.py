@@ -13,18 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrace.session import checkpoint_dir
+from fundtrace.session import work_path
 
 # Largest change of any industry mix at which the multi-hop iteration stops.
 MIX_TOLERANCE = 1e-12
 # The iteration contracts for non-negative money; a run still moving after this
 # many rounds has no stable mix (refunds can make it diverge) and is an error.
 MAX_MIX_ROUNDS = 1000
+# Rounds planned together between two written results and one convergence check.
+ROUNDS_PER_CHECK = 4
 
 
 def _stable(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Writes ``df`` to a fresh folder under the shared checkpoint folder and reads it back.
+
+    One write job materialises the round; the read-back has no lineage, so a lost
+    executor never replays earlier rounds.
+    """
+    path = work_path(df.sparkSession, "rounds", unique=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: DataFrame, party_codes: DataFrame,
@@ -62,12 +70,26 @@ def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: Data
         j = num.join(totals, keys)
         return j.select(*keys, "industry", F.when(F.col("t") != 0, F.col("v") / F.col("t")).otherwise(F.lit(0.0)).alias("x"))
 
-    x = _stable(mix(r.select(*keys, "industry", F.col("r").alias("v"))))
-    for _ in range(max_rounds):
+    def step(x: DataFrame) -> DataFrame:
         passed = inner.join(x.withColumnRenamed("committee", "payer"), ["Cycle", "payer"]).select(
             *keys, "industry", (F.col("f") * F.col("x")).alias("v")
         )
-        nxt = _stable(mix(r.select(*keys, "industry", F.col("r").alias("v")).unionByName(passed)))
+        return mix(r.select(*keys, "industry", F.col("r").alias("v")).unionByName(passed))
+
+    # Rounds run in blocks: the block's rounds are planned lazily, the last one is
+    # written, and the largest change over the block decides whether to stop. The
+    # iteration converges monotonically for non-negative money, so a block change
+    # within the tolerance bounds every single-round change inside it.
+    x = _stable(mix(r.select(*keys, "industry", F.col("r").alias("v"))))
+    rounds = 0
+    while True:
+        if rounds >= max_rounds:
+            raise RuntimeError(f"industry mix did not settle within {max_rounds} rounds")
+        nxt = x
+        for _ in range(ROUNDS_PER_CHECK):
+            nxt = step(nxt)
+        nxt = _stable(nxt)
+        rounds += ROUNDS_PER_CHECK
         change = (
             nxt.alias("n").join(x.alias("o"), keys + ["industry"], "full")
             .agg(F.max(F.abs(F.coalesce(F.col("n.x"), F.lit(0.0)) - F.coalesce(F.col("o.x"), F.lit(0.0)))))
@@ -76,8 +98,6 @@ def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: Data
         x = nxt
         if change is None or change <= tolerance:
             break
-    else:
-        raise RuntimeError(f"industry mix did not settle within {max_rounds} rounds")
 
     outside = outflows.join(members.withColumnRenamed("committee", "recipient_id"), ["Cycle", "recipient_id"], "left_anti")
     spread = outside.join(x, keys).select(
@@ -123,9 +143,10 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     e = _stable(pairs.where(F.col("u") != F.col("v")).distinct())
     while True:
         nxt = _stable(_small_star(_large_star(e)))
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
+        differ = nxt.withColumn("_n", F.lit(1)).join(e.withColumn("_o", F.lit(1)), ["Cycle", "u", "v"], "full")
+        changed = differ.where(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count()
         e = nxt
-        if same:
+        if changed == 0:
             break
     parent = e.groupBy("Cycle", "u").agg(F.min("v").alias("component_id"))
     labelled = nodes.join(parent.withColumnRenamed("u", "node_id"), ["Cycle", "node_id"], "left").select(
