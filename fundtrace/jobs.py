@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.operators.dedupe import dedupe_rows as _dedupe_rows
 from fundtrace.operators.dedupe import keep_first
-from fundtrace.plans import analysis, gifts, loads, lobbying, network, org527
+from fundtrace.plans import analysis, gifts, loads, lobbying, network, org527, outputs
 from fundtrace.session import work_path
 from fundtrace.plans.tabulation import Tabulation
 from fundtrace.plans.tabulation import distinct_codes as _distinct_codes
@@ -348,3 +348,29 @@ def multi_hop_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def committee_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.connected_components(_tab(spark, base_dir).transfer_edges(), "DonorID", "RecipID")
+
+
+# -- jobs that write -----------------------------------------------------------------------
+
+def write_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes candidate, district and party reports per cycle; returns the rows written."""
+    tab = _tab(spark, base_dir)
+    rows = outputs.report_rows(
+        tab.candidate_totals, tab.by_candidate_attribute("DistIDRunFor"), tab.by_candidate_attribute("Party")
+    )
+    return outputs.write_reports(rows, _output_dir(spark, "reports", base_dir))
+
+
+def transfer_audit_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draws 300 resolved transfers with replacement and writes them as CSV with a header."""
+    sample = outputs.audit_sample(_tab(spark, base_dir).resolved)
+    outputs.write_audit_csv(sample, _output_dir(spark, "audit_sample", base_dir))
+    return sample
+
+
+def upsert_transfer_amendments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges every transfer row, in filing order, into the current transfers table."""
+    arriving = Tables(spark, base_dir).ordered("pac_other")
+    return outputs.upsert_transfers(
+        arriving, _output_dir(spark, "current_transfers", base_dir), ["_src_file", "_src_row"]
+    )
