@@ -23,6 +23,7 @@ from fundtrace.plans.tabulation import Tabulation
 from fundtrace.plans.tabulation import distinct_codes as _distinct_codes
 from fundtrace.sources import feeds, filings, pipe_csv
 from fundtrace.sources.tables import Tables
+from fundtrace.streaming import running
 from fundtrace.sources.tables import scan_cycle as _scan_cycle
 
 FLAGSHIP_CYCLE = 2016
@@ -374,3 +375,25 @@ def upsert_transfer_amendments(spark: SparkSession, base_dir: str) -> DataFrame:
     return outputs.upsert_transfers(
         arriving, _output_dir(spark, "current_transfers", base_dir), ["_src_file", "_src_row"]
     )
+
+
+# -- streams -------------------------------------------------------------------------------
+
+def streaming_recipient_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running gift totals kept current from the gift stream; returns the table once caught up."""
+    out = _output_dir(spark, "stream_recipient_totals", base_dir)
+    src = running.stream_table(spark, base_dir, "indivs", max_files_per_trigger=1)
+    return running.run_recipient_totals(src, f"{out}/table", f"{out}/checkpoint")
+
+
+def streaming_direction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    tab = _tab(spark, base_dir)
+    out = _output_dir(spark, "stream_direction_audit", base_dir)
+    src = running.stream_table(spark, base_dir, "pac_other", max_files_per_trigger=1)
+    return running.run_direction_audit(src, tab.cands_first, tab.cmtes_first, f"{out}/table", f"{out}/checkpoint")
+
+
+def lobbying_income_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = _output_dir(spark, "stream_lobbying_income", base_dir)
+    src = running.stream_table(spark, base_dir, "lobby_filings", max_files_per_trigger=1)
+    return running.run_lobbying_income(src, f"{out}/files", f"{out}/checkpoint")
