@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.operators.dedupe import dedupe_rows as _dedupe_rows
 from fundtrace.operators.dedupe import keep_first
-from fundtrace.plans import analysis, gifts, loads, lobbying, network, org527, outputs
+from fundtrace.plans import analysis, donors, gifts, loads, lobbying, network, org527, outputs
 from fundtrace.session import work_path
 from fundtrace.plans.tabulation import Tabulation
 from fundtrace.plans.tabulation import distinct_codes as _distinct_codes
@@ -397,3 +397,9 @@ def lobbying_income_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = _output_dir(spark, "stream_lobbying_income", base_dir)
     src = running.stream_table(spark, base_dir, "lobby_filings", max_files_per_trigger=1)
     return running.run_lobbying_income(src, f"{out}/files", f"{out}/checkpoint")
+
+
+# -- donors ---------------------------------------------------------------------------------
+
+def donor_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return donors.resolve_donors(Tables(spark, base_dir).ordered("indivs"))

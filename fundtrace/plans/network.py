@@ -108,25 +108,25 @@ def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: Data
     return both.groupBy("Cycle", "recipient_id", "industry").agg(F.sum("amount").alias("amount"))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    both = e.unionByName(e.select("Cycle", F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("Cycle", "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+def _large_star(e: DataFrame, group: list[str]) -> DataFrame:
+    both = e.unionByName(e.select(*group, F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy(*group, "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (
-        both.where(F.col("v") > F.col("u")).join(low, ["Cycle", "u"])
-        .select("Cycle", F.col("v").alias("u"), F.col("m").alias("v"))
+        both.where(F.col("v") > F.col("u")).join(low, [*group, "u"])
+        .select(*group, F.col("v").alias("u"), F.col("m").alias("v"))
         .distinct()
     )
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    down = e.select("Cycle", F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v"))
-    low = down.groupBy("Cycle", "u").agg(F.min("v").alias("m"))
-    to_low = down.join(low, ["Cycle", "u"]).select("Cycle", F.col("v").alias("u"), F.col("m").alias("v"))
-    return to_low.unionByName(low.select("Cycle", "u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
+def _small_star(e: DataFrame, group: list[str]) -> DataFrame:
+    down = e.select(*group, F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where(F.col("u") != F.col("v"))
+    low = down.groupBy(*group, "u").agg(F.min("v").alias("m"))
+    to_low = down.join(low, [*group, "u"]).select(*group, F.col("v").alias("u"), F.col("m").alias("v"))
+    return to_low.unionByName(low.select(*group, "u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """(Cycle, node_id, component_id, component_size) for an undirected edge list per Cycle.
+def connected_components(edges: DataFrame, a: str, b: str, group: tuple[str, ...] = ("Cycle",)) -> DataFrame:
+    """(*group, node_id, component_id, component_size) for an undirected edge list per ``group``.
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014) until
     the edge set stops changing; each node then points at the smallest node of
@@ -134,23 +134,24 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     size, and a node with a huge number of neighbours is handled by grouped
     minima and joins rather than by gathering its neighbours in one place.
     """
-    pairs = edges.select("Cycle", F.col(a).alias("u"), F.col(b).alias("v")).where(
+    group = list(group)
+    pairs = edges.select(*group, F.col(a).alias("u"), F.col(b).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull()
     )
-    nodes = pairs.select("Cycle", F.col("u").alias("node_id")).unionByName(
-        pairs.select("Cycle", F.col("v").alias("node_id"))
+    nodes = pairs.select(*group, F.col("u").alias("node_id")).unionByName(
+        pairs.select(*group, F.col("v").alias("node_id"))
     ).distinct()
     e = _stable(pairs.where(F.col("u") != F.col("v")).distinct())
     while True:
-        nxt = _stable(_small_star(_large_star(e)))
-        differ = nxt.withColumn("_n", F.lit(1)).join(e.withColumn("_o", F.lit(1)), ["Cycle", "u", "v"], "full")
+        nxt = _stable(_small_star(_large_star(e, group), group))
+        differ = nxt.withColumn("_n", F.lit(1)).join(e.withColumn("_o", F.lit(1)), [*group, "u", "v"], "full")
         changed = differ.where(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count()
         e = nxt
         if changed == 0:
             break
-    parent = e.groupBy("Cycle", "u").agg(F.min("v").alias("component_id"))
-    labelled = nodes.join(parent.withColumnRenamed("u", "node_id"), ["Cycle", "node_id"], "left").select(
-        "Cycle", "node_id", F.coalesce("component_id", "node_id").alias("component_id")
+    parent = e.groupBy(*group, "u").agg(F.min("v").alias("component_id"))
+    labelled = nodes.join(parent.withColumnRenamed("u", "node_id"), [*group, "node_id"], "left").select(
+        *group, "node_id", F.coalesce("component_id", "node_id").alias("component_id")
     )
-    sizes = labelled.groupBy("Cycle", "component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, ["Cycle", "component_id"]).select("Cycle", "node_id", "component_id", "component_size")
+    sizes = labelled.groupBy(*group, "component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, [*group, "component_id"]).select(*group, "node_id", "component_id", "component_size")
