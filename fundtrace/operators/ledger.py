@@ -6,9 +6,8 @@ and ``is_party_receipt`` (money coming into a party committee). A transfer can
 carry both flags.
 
 The three totals (direct money, party outflows, party receipts) all read the
-same pre-aggregated ledger summary. Inside one query Spark plans that summary
-once and reuses its shuffle for every branch, so the largest feed is scanned a
-single time per job.
+same pre-aggregated ledger summary, which the tabulation persists so that the
+largest feed is scanned a single time per job.
 """
 
 from __future__ import annotations

@@ -166,7 +166,7 @@ def cosine_neighbours(totals_one_cycle: DataFrame, k: int = 5, block_rows: int =
         a, b = int(pdf["_a"].iloc[0]), int(pdf["_b"].iloc[0])
         mats = []
         for blk in ((a,) if a == b else (a, b)):
-            part = pdf[pdf["_own"] == blk]
+            part = pdf[pdf["_own"] == blk].sort_values("CID")
             m = np.zeros((len(part), dim))
             for r, cells in enumerate(part["_cells"]):
                 for cell in cells:
@@ -179,12 +179,14 @@ def cosine_neighbours(totals_one_cycle: DataFrame, k: int = 5, block_rows: int =
             if len(ids_l) == 0 or len(ids_r) == 0:
                 continue
             sims = ml @ mr.T
+            if a == b:
+                np.fill_diagonal(sims, -np.inf)
+            # Right-hand ids are sorted, so a stable sort on -cosine breaks ties by id.
+            order = np.argsort(-sims, axis=1, kind="stable")[:, :k]
             for r in range(len(ids_l)):
-                s = sims[r]
-                cand = [(-s[c], ids_r[c]) for c in range(len(ids_r)) if ids_r[c] != ids_l[r]]
-                cand.sort()
-                for neg, other in cand[:k]:
-                    out.append((ids_l[r], other, float(-neg)))
+                for c in order[r]:
+                    if np.isfinite(sims[r, c]):
+                        out.append((ids_l[r], ids_r[c], float(sims[r, c])))
         return pd.DataFrame(out, columns=["CID", "other_CID", "cosine"])
 
     scored = rep.groupBy("_a", "_b").applyInPandas(score, "CID string, other_CID string, cosine double")

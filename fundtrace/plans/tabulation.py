@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +78,15 @@ class Tabulation:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return ledger.ledger_summary(self.ledger)
+        """The ledger summed on every key the totals use, persisted once.
+
+        Direct totals, party outflows and party receipts all read it, and each
+        pushes its own filters down, so without persisting Spark would rebuild
+        the summary (and rescan every feed) once per branch. It is bounded by
+        recipients times industries, far smaller than the feeds. Cached blocks
+        lost with an executor are rebuilt from the lineage.
+        """
+        return ledger.ledger_summary(self.ledger).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def direct_totals(self) -> DataFrame:
