@@ -8,6 +8,7 @@ is needed, its columns are the distinct industries, bounded by the taxonomy.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,6 +101,7 @@ def industry_pca(totals_one_cycle: DataFrame, k: int = 3) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     spark = totals_one_cycle.sparkSession
+    totals_one_cycle = totals_one_cycle.persist(StorageLevel.MEMORY_AND_DISK)
     industries = industry_columns(totals_one_cycle)
     wide = pivot_industries(totals_one_cycle, ["CID"], industries)
     names = [f"x{i}" for i in range(len(industries))]
@@ -139,6 +141,9 @@ def cosine_neighbours(totals_one_cycle: DataFrame, k: int = 5, block_rows: int =
     import numpy as np
     import pandas as pd
 
+    # Read three times below (industry list, candidate count, scoring); one cycle's
+    # totals are bounded by candidates times industries, so keep them.
+    totals_one_cycle = totals_one_cycle.persist(StorageLevel.MEMORY_AND_DISK)
     industries = industry_columns(totals_one_cycle)
     norms = totals_one_cycle.groupBy("CID").agg(F.sqrt(F.sum(F.col("amount") * F.col("amount"))).alias("_norm"))
     nz = norms.where(F.col("_norm") > 0)

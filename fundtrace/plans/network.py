@@ -17,11 +17,9 @@ from fundtrace.session import work_path
 
 # Largest change of any industry mix at which the multi-hop iteration stops.
 MIX_TOLERANCE = 1e-12
-# The iteration contracts for non-negative money; a run still moving after this
-# many rounds has no stable mix (refunds can make it diverge) and is an error.
-MAX_MIX_ROUNDS = 1000
-# Rounds planned together between two written results and one convergence check.
-ROUNDS_PER_CHECK = 4
+# Doubling rounds allowed; 60 rounds cover 2^60 single steps. A mix still moving
+# after that has no stable value (refunds can make it diverge) and is an error.
+MAX_MIX_ROUNDS = 60
 
 
 def _stable(df: DataFrame) -> DataFrame:
@@ -42,9 +40,18 @@ def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: Data
     For party committees ``c`` (those with receipts), ``R[c,i]`` are receipts
     from non-party industries, ``F[d,c]`` outflows between party committees and
     ``T[c] = sum_i R[c,i] + sum_d F[d,c]``. The industry mix solves
-    ``x[c,i] = (R[c,i] + sum_d F[d,c] x[d,i]) / T[c]`` (0 where ``T[c] = 0``),
-    iterated from ``R / T``. Each recipient outside the party committees gets its
-    direct money plus ``sum_c outflow[c,r] * x[c,i]``.
+    ``x[c,i] = (R[c,i] + sum_d F[d,c] x[d,i]) / T[c]`` (0 where ``T[c] = 0``).
+
+    Iterating ``x <- b + A x`` from ``x = b`` (with ``b = R / T`` and
+    ``A[c,d] = F[d,c] / T[c]``) gives ``x_k = sum_{j<=k} A^j b``. The job doubles
+    instead: ``S <- S + P S`` and ``P <- P P`` with ``S = b`` and ``P = A`` at the
+    start, so round ``n`` holds ``x`` after ``2^n - 1`` single steps. It stops
+    when the added term ``P S`` is within ``tolerance`` everywhere; for
+    non-negative money that term bounds every single-step change it covers.
+    ``P`` lives on pairs of party committees of one cycle, which the money
+    between party committees keeps sparse outside strongly connected groups.
+    Each recipient outside the party committees then gets its direct money plus
+    ``sum_c outflow[c,r] * x[c,i]``.
     """
     keys = ["Cycle", "committee"]
     members = receipts.select(*keys).distinct()
@@ -56,49 +63,37 @@ def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: Data
         .select("Cycle", F.col("committee").alias("payer"), F.col("recipient_id").alias("committee"),
                 F.col("amount").cast("double").alias("f"))
     )
-    inner = _stable(inner)
-    r = _stable(r)
     totals = (
         r.select(*keys, F.col("r").alias("t"))
         .unionByName(inner.select(*keys, F.col("f").alias("t")))
         .groupBy(*keys).agg(F.sum("t").alias("t"))
+        .where(F.col("t") != 0)
     )
-    totals = _stable(members.join(totals, keys, "left").select(*keys, F.coalesce("t", F.lit(0.0)).alias("t")))
+    # S: (Cycle, committee, industry, v); P: (Cycle, committee, source, a) meaning
+    # committee's mix takes a times source's mix.
+    s_mix = _stable(r.join(totals, keys).select(*keys, "industry", (F.col("r") / F.col("t")).alias("v")))
+    p_mat = _stable(inner.join(totals, keys).select(*keys, F.col("payer").alias("source"), (F.col("f") / F.col("t")).alias("a")))
 
-    def mix(numerators: DataFrame) -> DataFrame:
-        num = numerators.groupBy(*keys, "industry").agg(F.sum("v").alias("v"))
-        j = num.join(totals, keys)
-        return j.select(*keys, "industry", F.when(F.col("t") != 0, F.col("v") / F.col("t")).otherwise(F.lit(0.0)).alias("x"))
-
-    def step(x: DataFrame) -> DataFrame:
-        passed = inner.join(x.withColumnRenamed("committee", "payer"), ["Cycle", "payer"]).select(
-            *keys, "industry", (F.col("f") * F.col("x")).alias("v")
-        )
-        return mix(r.select(*keys, "industry", F.col("r").alias("v")).unionByName(passed))
-
-    # Rounds run in blocks: the block's rounds are planned lazily, the last one is
-    # written, and the largest change over the block decides whether to stop. The
-    # iteration converges monotonically for non-negative money, so a block change
-    # within the tolerance bounds every single-round change inside it.
-    x = _stable(mix(r.select(*keys, "industry", F.col("r").alias("v"))))
     rounds = 0
     while True:
         if rounds >= max_rounds:
             raise RuntimeError(f"industry mix did not settle within {max_rounds} rounds")
-        nxt = x
-        for _ in range(ROUNDS_PER_CHECK):
-            nxt = step(nxt)
-        nxt = _stable(nxt)
-        rounds += ROUNDS_PER_CHECK
-        change = (
-            nxt.alias("n").join(x.alias("o"), keys + ["industry"], "full")
-            .agg(F.max(F.abs(F.coalesce(F.col("n.x"), F.lit(0.0)) - F.coalesce(F.col("o.x"), F.lit(0.0)))))
-            .first()[0]
+        added = _stable(
+            p_mat.join(s_mix.withColumnRenamed("committee", "source"), ["Cycle", "source"])
+            .groupBy(*keys, "industry").agg(F.sum(F.col("a") * F.col("v")).alias("v"))
         )
-        x = nxt
+        change = added.agg(F.max(F.abs("v"))).first()[0]
+        s_mix = _stable(s_mix.unionByName(added).groupBy(*keys, "industry").agg(F.sum("v").alias("v")))
+        rounds += 1
         if change is None or change <= tolerance:
             break
+        p_mat = _stable(
+            p_mat.alias("l").join(p_mat.alias("m"), (F.col("l.Cycle") == F.col("m.Cycle")) & (F.col("l.source") == F.col("m.committee")))
+            .groupBy(F.col("l.Cycle").alias("Cycle"), F.col("l.committee").alias("committee"), F.col("m.source").alias("source"))
+            .agg(F.sum(F.col("l.a") * F.col("m.a")).alias("a"))
+        )
 
+    x = s_mix.withColumnRenamed("v", "x")
     outside = outflows.join(members.withColumnRenamed("committee", "recipient_id"), ["Cycle", "recipient_id"], "left_anti")
     spread = outside.join(x, keys).select(
         "Cycle", "recipient_id", "industry", (F.col("amount").cast("double") * F.col("x")).alias("amount")
