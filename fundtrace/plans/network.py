@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrace.session import work_path
+from fundtrace.session import discard, scratch_table
 
 # Largest change of any industry mix at which the multi-hop iteration stops.
 MIX_TOLERANCE = 1e-12
@@ -22,15 +22,28 @@ MIX_TOLERANCE = 1e-12
 MAX_MIX_ROUNDS = 60
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to a fresh folder under the shared checkpoint folder and reads it back.
+class _Rounds:
+    """Round results written under the shared checkpoint folder.
 
-    One write job materialises the round; the read-back has no lineage, so a lost
-    executor never replays earlier rounds.
+    One write job materialises a round; the read-back has no lineage, so a lost
+    executor never replays earlier rounds. A round's folder is removed as soon as
+    the round after it no longer needs it.
     """
-    path = work_path(df.sparkSession, "rounds", unique=True)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.paths: dict[int, str] = {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        out, path = scratch_table(df, "rounds")
+        self.paths[id(out)] = path
+        return out
+
+    def drop(self, *dfs: DataFrame) -> None:
+        for df in dfs:
+            path = self.paths.pop(id(df), None)
+            if path:
+                discard(self.spark, path)
 
 
 def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: DataFrame, party_codes: DataFrame,
@@ -71,27 +84,33 @@ def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: Data
     )
     # S: (Cycle, committee, industry, v); P: (Cycle, committee, source, a) meaning
     # committee's mix takes a times source's mix.
-    s_mix = _stable(r.join(totals, keys).select(*keys, "industry", (F.col("r") / F.col("t")).alias("v")))
-    p_mat = _stable(inner.join(totals, keys).select(*keys, F.col("payer").alias("source"), (F.col("f") / F.col("t")).alias("a")))
+    rounds_io = _Rounds(receipts.sparkSession)
+    s_mix = rounds_io.keep(r.join(totals, keys).select(*keys, "industry", (F.col("r") / F.col("t")).alias("v")))
+    p_mat = rounds_io.keep(inner.join(totals, keys).select(*keys, F.col("payer").alias("source"), (F.col("f") / F.col("t")).alias("a")))
 
     rounds = 0
     while True:
         if rounds >= max_rounds:
             raise RuntimeError(f"industry mix did not settle within {max_rounds} rounds")
-        added = _stable(
+        added = rounds_io.keep(
             p_mat.join(s_mix.withColumnRenamed("committee", "source"), ["Cycle", "source"])
             .groupBy(*keys, "industry").agg(F.sum(F.col("a") * F.col("v")).alias("v"))
         )
         change = added.agg(F.max(F.abs("v"))).first()[0]
-        s_mix = _stable(s_mix.unionByName(added).groupBy(*keys, "industry").agg(F.sum("v").alias("v")))
+        previous = s_mix
+        s_mix = rounds_io.keep(s_mix.unionByName(added).groupBy(*keys, "industry").agg(F.sum("v").alias("v")))
+        rounds_io.drop(previous, added)
         rounds += 1
         if change is None or change <= tolerance:
             break
-        p_mat = _stable(
+        previous = p_mat
+        p_mat = rounds_io.keep(
             p_mat.alias("l").join(p_mat.alias("m"), (F.col("l.Cycle") == F.col("m.Cycle")) & (F.col("l.source") == F.col("m.committee")))
             .groupBy(F.col("l.Cycle").alias("Cycle"), F.col("l.committee").alias("committee"), F.col("m.source").alias("source"))
             .agg(F.sum(F.col("l.a") * F.col("m.a")).alias("a"))
         )
+        rounds_io.drop(previous)
+    rounds_io.drop(p_mat)
 
     x = s_mix.withColumnRenamed("v", "x")
     outside = outflows.join(members.withColumnRenamed("committee", "recipient_id"), ["Cycle", "recipient_id"], "left_anti")
@@ -136,11 +155,13 @@ def connected_components(edges: DataFrame, a: str, b: str, group: tuple[str, ...
     nodes = pairs.select(*group, F.col("u").alias("node_id")).unionByName(
         pairs.select(*group, F.col("v").alias("node_id"))
     ).distinct()
-    e = _stable(pairs.where(F.col("u") != F.col("v")).distinct())
+    rounds_io = _Rounds(edges.sparkSession)
+    e = rounds_io.keep(pairs.where(F.col("u") != F.col("v")).distinct())
     while True:
-        nxt = _stable(_small_star(_large_star(e, group), group))
+        nxt = rounds_io.keep(_small_star(_large_star(e, group), group))
         differ = nxt.withColumn("_n", F.lit(1)).join(e.withColumn("_o", F.lit(1)), [*group, "u", "v"], "full")
         changed = differ.where(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count()
+        rounds_io.drop(e)
         e = nxt
         if changed == 0:
             break

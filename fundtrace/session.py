@@ -59,3 +59,29 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         segs.append(uuid.uuid4().hex)
     return "/".join(segs)
+
+
+_MADE_HERE: set[str] = set()
+
+
+def scratch_table(df, *parts: str):
+    """Writes ``df`` to a new folder under the shared work folder and returns it read back.
+
+    The read-back has no lineage to replay. The folder is remembered so that
+    ``discard`` may remove it once nothing reads it any more.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, *parts, unique=True)
+    df.write.parquet(path)
+    _MADE_HERE.add(path)
+    return spark.read.parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Removes a folder that ``scratch_table`` made in this process; any other path is left alone."""
+    if path not in _MADE_HERE:
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _MADE_HERE.discard(path)
