@@ -57,3 +57,21 @@ def test_pca_matches_numpy(spark, matrix):
     got = {r["CID"]: (r["pc1"], r["pc2"], r["pc3"]) for r in jobs.industry_pca(spark, base).collect()}
     for i, cid in enumerate(cids):
         assert np.allclose(got[cid], exp[i], rtol=1e-6, atol=1e-6 * np.abs(exp).max())
+
+
+def test_pivot_is_zero_filled_and_keeps_case_distinct_codes(spark):
+    rows = [(2016, "N1", "b2000", 1.0), (2016, "N1", "B2000", 2.0), (2016, "N2", "A1000", 3.0), (2014, "N1", "A1000", 4.0)]
+    totals = spark.createDataFrame(rows, "Cycle int, CID string, industry string, amount double")
+    wide = analysis.pivot_industries(totals, ["Cycle", "CID"])
+    assert wide.columns == ["Cycle", "CID", "A1000", "B2000", "b2000"]
+    got = {(r[0], r[1]): tuple(r[2:]) for r in wide.collect()}
+    assert got == {(2016, "N1"): (0.0, 2.0, 1.0), (2016, "N2"): (3.0, 0.0, 0.0), (2014, "N1"): (4.0, 0.0, 0.0)}
+
+
+def test_pivot_of_totals_keeps_every_cell(spark, matrix):
+    base, cids, m = matrix
+    wide = jobs.pivot_industries(spark, base).where("Cycle = 2016")
+    names = wide.columns[2:]
+    got = {r["CID"]: [r[n] for n in names] for r in wide.collect()}
+    assert sorted(got) == cids
+    assert abs(sum(sum(v) for v in got.values()) - m.sum()) < 1e-6 * max(1.0, abs(m.sum()))
