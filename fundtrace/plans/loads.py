@@ -153,16 +153,19 @@ def ingest_individual_gifts(raw_lines: DataFrame, schema: StructType, out_dir: s
 def number_records(lines: DataFrame, first: int, last: int, block: int = RECORD_BLOCK) -> DataFrame:
     """Records ``first``..``last`` (1-based) of each file, with ``record_no``.
 
-    ``lines`` holds one row per record with ``path`` and ``line_no``; record
-    numbers follow ``line_no`` within each path.
+    ``lines`` holds one row per record with ``path`` and ``line_no``, possibly
+    with exact copies of a row; record numbers follow ``line_no`` within each
+    path. Block counts are distinct line numbers, so only ``(path, line_no)``
+    is shuffled to count them; copies are dropped, and the line text moved, only
+    for the blocks that overlap the range.
     """
     blk = F.floor((F.col("line_no") - 1) / F.lit(block)).cast("bigint")
     keyed = lines.withColumn("_blk", blk)
-    counts = keyed.groupBy("path", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    counts = keyed.select("path", "_blk", "line_no").distinct().groupBy("path", "_blk").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     wanted = starts.where((F.col("_before") < last) & (F.col("_before") + F.col("_n") >= first))
-    chosen = keyed.join(wanted.select("path", "_blk", "_before"), ["path", "_blk"])
+    chosen = keyed.join(wanted.select("path", "_blk", "_before"), ["path", "_blk"]).dropDuplicates(["path", "line_no"])
     wb = Window.partitionBy("path", "_blk").orderBy("line_no")
     numbered = chosen.withColumn("record_no", (F.col("_before") + F.row_number().over(wb)).cast("bigint"))
     return numbered.where(F.col("record_no").between(first, last)).drop("_blk", "_before")
@@ -170,9 +173,7 @@ def number_records(lines: DataFrame, first: int, last: int, block: int = RECORD_
 
 def slice_rows(raw_lines: DataFrame, skip: int = 100, take: int = 50, valid_types="support") -> DataFrame:
     """Records ``skip+1``..``skip+take`` of each individual-gift file that have a counted type."""
-    lines = pipe_csv.distinct_lines(raw_lines).where(
-        (F.col("path").rlike(r"indivs[0-9]{2}\.txt$")) & (F.length("value") > 0)
-    )
+    lines = raw_lines.where((F.col("path").rlike(r"indivs[0-9]{2}\.txt$")) & (F.length("value") > 0))
     sliced = number_records(lines, skip + 1, skip + take)
     parsed = pipe_csv.with_fields(sliced.select("path", "line_no", "record_no", pipe_csv.decode_line("value").alias("text")))
     types = codes.type_list(valid_types)

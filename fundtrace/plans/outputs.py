@@ -56,7 +56,9 @@ def write_reports(rows: DataFrame, out_dir: str) -> DataFrame:
     The three levels come from the same candidate totals; written as one query,
     Spark computes those totals once and reuses them for all three.
     """
-    _overwrite_partitions(rows.repartition("level", "Cycle"), out_dir, ["level", "Cycle"])
+    # Clustering by entity as well spreads each report over several tasks, so no
+    # (level, Cycle) report is written by a single task however large it grows.
+    _overwrite_partitions(rows.repartition("level", "Cycle", "entity"), out_dir, ["level", "Cycle"])
     written = rows.sparkSession.read.parquet(out_dir)
     return written.select("level", F.col("Cycle").cast("int").alias("Cycle"), "entity", "industry", "amount")
 
