@@ -89,6 +89,16 @@ def type_list(valid_types: str | tuple[str, ...] | list[str] | None) -> tuple[st
     return tuple(valid_types)
 
 
+def cleaned_types(types: tuple[str, ...]) -> tuple[str, ...]:
+    """A type list repaired for matching trimmed types: blanks and stray commas removed."""
+    out = []
+    for t in types:
+        c = t.strip().rstrip(",").strip()
+        if c not in out:
+            out.append(c)
+    return tuple(out)
+
+
 def check_cycle(year: int) -> int:
     """Return the cycle for ``year`` or raise ``ValueError`` when no data exists for it."""
     y = int(year)

@@ -31,11 +31,18 @@ def in_list(c: Column | str, values: Iterable[str]) -> Column:
     return F.coalesce(col.isin(list(values)), F.lit(False))
 
 
-def type_filter(valid_types) -> Column | None:
-    """Filter on ``Type`` for a preset name or list; ``None`` keeps all rows."""
+def type_filter(valid_types, clean_codes: bool = False) -> Column | None:
+    """Filter on ``Type`` for a preset name or list; ``None`` keeps all rows.
+
+    Matching is exact. With ``clean_codes`` both the row's type and the list are
+    trimmed (and the list's stray commas dropped) before matching, so ``'15'``,
+    ``'15 '`` and ``'18L'`` count as their listed forms.
+    """
     types = codes.type_list(valid_types)
     if types is None:
         return None
+    if clean_codes:
+        return in_list(F.trim(F.col("Type")), codes.cleaned_types(types))
     return in_list("Type", types)
 
 

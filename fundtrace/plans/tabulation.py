@@ -30,9 +30,13 @@ from fundtrace.sources.tables import Tables
 
 
 class Tabulation:
-    def __init__(self, tables: Tables, valid_types="support"):
+    def __init__(self, tables: Tables, valid_types="support", clean_codes: bool = False):
+        """``clean_codes`` opts in to repaired code matching: types are trimmed and
+        the type list's stray comma dropped, and transfer codes are upper-cased.
+        The default keeps the established, exact behaviour."""
         self.tables = tables
         self.valid_types = valid_types
+        self.clean_codes = clean_codes
 
     # -- dimensions -------------------------------------------------------------
     @cached_property
@@ -58,7 +62,7 @@ class Tabulation:
     # -- transfers --------------------------------------------------------------
     @cached_property
     def classified(self) -> DataFrame:
-        transfers = feeds.scan_transfers(self.tables.pac_other, self.valid_types)
+        transfers = feeds.scan_transfers(self.tables.pac_other, self.valid_types, self.clean_codes)
         return direction.classify_direction(transfers, self.cands_first, self.cmtes_first)
 
     @cached_property
@@ -69,9 +73,9 @@ class Tabulation:
     @cached_property
     def ledger(self) -> DataFrame:
         return ledger.route_flows(
-            feeds.scan_pac_contributions(self.tables.pacs, self.valid_types),
+            feeds.scan_pac_contributions(self.tables.pacs, self.valid_types, self.clean_codes),
             self.resolved,
-            feeds.scan_individuals(self.tables.indivs, self.valid_types),
+            feeds.scan_individuals(self.tables.indivs, self.valid_types, self.clean_codes),
             self.party_codes,
             self.party_committees,
         )

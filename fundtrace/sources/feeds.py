@@ -13,29 +13,34 @@ from pyspark.sql import functions as F
 from fundtrace.functions.columns import normalize_code, type_filter
 
 
-def _with_types(df: DataFrame, valid_types) -> DataFrame:
-    cond = type_filter(valid_types)
+def _with_types(df: DataFrame, valid_types, clean_codes: bool = False) -> DataFrame:
+    cond = type_filter(valid_types, clean_codes)
     return df if cond is None else df.where(cond)
 
 
-def scan_pac_contributions(pacs: DataFrame, valid_types="support") -> DataFrame:
+def scan_pac_contributions(pacs: DataFrame, valid_types="support", clean_codes: bool = False) -> DataFrame:
     """PAC gifts to candidates, code upper-cased, optional type filter."""
-    df = _with_types(pacs, valid_types)
+    df = _with_types(pacs, valid_types, clean_codes)
     return df.withColumn("RealCode", normalize_code("RealCode"))
 
 
-def scan_individuals(indivs: DataFrame, valid_types="support") -> DataFrame:
+def scan_individuals(indivs: DataFrame, valid_types="support", clean_codes: bool = False) -> DataFrame:
     """Individual gifts, code upper-cased, optional type filter."""
-    df = _with_types(indivs, valid_types)
+    df = _with_types(indivs, valid_types, clean_codes)
     return df.withColumn("RealCode", normalize_code("RealCode"))
 
 
 TRANSFER_COLUMNS = ("Cycle", "FECRecNo", "Filerid", "RecipID", "Otherid", "Amount", "Amend", "Type", "RealCode")
 
 
-def scan_transfers(pac_other: DataFrame, valid_types="support") -> DataFrame:
-    """Committee transfers with an optional type filter; codes are left as filed."""
-    return _with_types(pac_other, valid_types)
+def scan_transfers(pac_other: DataFrame, valid_types="support", clean_codes: bool = False) -> DataFrame:
+    """Committee transfers with an optional type filter; codes are left as filed.
+
+    With ``clean_codes`` the industry code is upper-cased as in the other feeds
+    (a missing code stays missing), so ``z5100`` counts as the party code it is.
+    """
+    df = _with_types(pac_other, valid_types, clean_codes)
+    return df.withColumn("RealCode", F.upper("RealCode")) if clean_codes else df
 
 
 def scan_transfers_report(pac_other: DataFrame, valid_types="support") -> DataFrame:
