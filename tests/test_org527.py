@@ -33,6 +33,7 @@ def brute_force(expends, cands):
 
 
 def test_small_made_up_rows(spark):
+    # Made-up candidates and expenditures: namesakes, spacing and case variants.
     cands = spark.createDataFrame(
         [(2016, "N1", "Ann Lee (D)"), (2016, "N2", "Bo  Chan (R)"), (2016, "N3", "Ann Lee (I)"), (2014, "N4", "Cy Dee (R)")],
         "Cycle int, CID string, FirstLastP string")

@@ -42,6 +42,7 @@ def test_upsert_matches_sequential_merge_and_is_idempotent(spark, dataset):
 
 
 def test_upsert_applies_later_batches_in_order(spark):
+    # Made-up transfer filings: an original, two amendments and a late duplicate.
     schema = ("Cycle int, FECRecNo string, Filerid string, RecipID string, Otherid string, Amount decimal(18,2), "
               "Date string, Amend string, Report string, Type string, RealCode string, _src_file string, _src_row bigint")
     first = [(2016, "1", "C1", "N1", "C2", Decimal(10), "01/01/2016", "N", "Q1", "24K", "A1", "f", 0),
