@@ -51,14 +51,19 @@ def nth_field(i: int) -> Column:
     return F.try_element_at(F.col("fields"), F.lit(i + 1))
 
 
-def records(raw_lines: DataFrame) -> DataFrame:
-    """Non-blank lines of the raw cycle files, decoded, with kind and file cycle."""
-    lines = pipe_csv.distinct_lines(raw_lines)
+def records(raw_lines: DataFrame, kind: str | None = None) -> DataFrame:
+    """Non-blank lines of the raw cycle files, decoded, with kind and file cycle.
+
+    With ``kind``, lines of other files are dropped before copies are removed,
+    so only that kind's lines are shuffled.
+    """
+    lines = raw_lines.where(file_kind().isNotNull() if kind is None else file_kind() == kind)
+    lines = pipe_csv.distinct_lines(lines)
     text = pipe_csv.decode_line("value")
     df = lines.select(
         "path", "line_no", text.alias("text"), file_kind().alias("kind"), file_cycle().alias("file_cycle")
     )
-    return df.where(F.col("kind").isNotNull() & (F.trim(F.col("text")) != ""))
+    return df.where(F.trim(F.col("text")) != "")
 
 
 def _validated(parsed: DataFrame, schema: StructType, tokens_to_null: bool) -> DataFrame:
@@ -89,7 +94,7 @@ def _validated(parsed: DataFrame, schema: StructType, tokens_to_null: bool) -> D
 
 def parse_kind(raw_lines: DataFrame, kind: str, schema: StructType, tokens_to_null: bool = False) -> DataFrame:
     """One kind's records, split and checked, with typed columns and a reject reason."""
-    recs = records(raw_lines).where(F.col("kind") == kind)
+    recs = records(raw_lines, kind)
     return _validated(pipe_csv.with_fields(recs), schema, tokens_to_null)
 
 
