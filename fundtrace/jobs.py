@@ -403,3 +403,15 @@ def lobbying_income_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def donor_entity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     return donors.resolve_donors(Tables(spark, base_dir).ordered("indivs"))
+
+
+def sector_totals_by_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate money per cycle and sector of the giving industry."""
+    t = Tables(spark, base_dir)
+    return analysis.sector_totals_by_cycle(totals_by_cycle(spark, base_dir), keep_first(t.ordered("catcodes"), ["Catcode"]))
+
+
+def office_industry_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate money per cycle, office sought (House, Senate, President) and industry."""
+    tab = _tab(spark, base_dir)
+    return analysis.office_industry_totals(tab.candidate_totals, tab.cands_first)

@@ -197,3 +197,36 @@ def cosine_neighbours(totals_one_cycle: DataFrame, k: int = 5, block_rows: int =
     scored = rep.groupBy("_a", "_b").applyInPandas(score, "CID string, other_CID string, cosine double")
     r = top_k(scored, ["CID"], [F.col("cosine").desc(), F.col("other_CID").asc()], k)
     return r.select("CID", "rank", "other_CID", "cosine")
+
+
+def sector_totals_by_cycle(totals: DataFrame, catcodes_first: DataFrame) -> DataFrame:
+    """Candidate money per (Cycle, Sector), through the taxonomy's first row for each code.
+
+    Codes outside the taxonomy (a missing code written ``NAN``, codes in lower
+    case) fall in the null sector, so the sectors add up to the whole total.
+    """
+    sectors = catcodes_first.select(F.col("Catcode").alias("industry"), "Sector")
+    j = totals.join(sectors, "industry", "left")
+    return j.groupBy("Cycle", "Sector").agg(
+        F.sum("amount").alias("amount"),
+        F.count_distinct("CID").alias("n_candidates"),
+        F.count_distinct("industry").alias("n_industries"),
+    )
+
+
+OFFICES = {"H": "House", "S": "Senate", "P": "President"}
+
+
+def office_industry_totals(totals: DataFrame, cands_first: DataFrame) -> DataFrame:
+    """Candidate money per (Cycle, office, industry); the office is the first letter of FECCandID.
+
+    Candidates without a candidate row in the cycle, or with another letter, form
+    the null office.
+    """
+    office_map = F.create_map(*[x for k, v in OFFICES.items() for x in (F.lit(k), F.lit(v))])
+    office = F.try_element_at(office_map, F.substring("FECCandID", 1, 1))
+    c = cands_first.select("Cycle", "CID", office.alias("office"))
+    j = totals.join(c, ["Cycle", "CID"], "left")
+    return j.groupBy("Cycle", "office", "industry").agg(
+        F.sum("amount").alias("amount"), F.count_distinct("CID").alias("n_candidates")
+    )
