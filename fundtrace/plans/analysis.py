@@ -72,61 +72,83 @@ def industry_columns(totals: DataFrame) -> list[str]:
     return [r[0] for r in totals.select("industry").distinct().orderBy("industry").collect()]
 
 
+def dense_rows(totals: DataFrame, row_keys: list[str], industries: list[str]) -> DataFrame:
+    """One row per ``row_keys`` with ``_x``, its amounts as an array in ``industries`` order, absent cells 0.
+
+    Each row's cells are gathered into one map (bounded by the number of
+    industries) and read out in order, so the plan holds one array expression
+    however many industries there are.
+    """
+    index = F.create_map(*[x for i, code in enumerate(industries) for x in (F.lit(code), F.lit(i))])
+    cells = (
+        totals.withColumn("_col", index[F.col("industry")])
+        .where(F.col("_col").isNotNull())
+        .groupBy(*row_keys, "_col").agg(F.sum("amount").cast("double").alias("_v"))
+    )
+    rows = cells.groupBy(*row_keys).agg(F.map_from_entries(F.collect_list(F.struct("_col", "_v"))).alias("_cells"))
+    x = F.transform(
+        F.sequence(F.lit(0), F.lit(len(industries) - 1)),
+        lambda i: F.coalesce(F.try_element_at("_cells", i), F.lit(0.0)),
+    )
+    return rows.select(*row_keys, x.alias("_x"))
+
+
 def pivot_industries(totals: DataFrame, row_keys: list[str], industries: list[str] | None = None) -> DataFrame:
     """A wide, zero-filled matrix: one row per ``row_keys``, one column per industry.
 
-    Codes that differ only in case (``b2000`` and ``B2000``) are distinct columns;
-    the pivot runs on positions and the exact codes are applied as names last, so
-    case-insensitive name resolution never merges them.
+    Codes that differ only in case (``b2000`` and ``B2000``) are distinct
+    columns: cells are addressed by position and the exact codes are applied as
+    names last, so case-insensitive name resolution never merges them.
     """
     if industries is None:
+        # Read twice (the column list, then the cells); keep the bounded totals.
+        totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
         industries = industry_columns(totals)
-    index = F.create_map(*[x for i, code in enumerate(industries) for x in (F.lit(code), F.lit(i))])
-    keyed = totals.withColumn("_col", index[F.col("industry")])
-    wide = keyed.groupBy(*row_keys).pivot("_col", list(range(len(industries)))).agg(F.sum("amount"))
-    filled = wide.select(*row_keys, *[F.coalesce(F.col(f"`{i}`"), F.lit(0.0)).alias(f"c{i}") for i in range(len(industries))])
-    return filled.toDF(*row_keys, *industries)
+    dense = dense_rows(totals, row_keys, industries)
+    wide = dense.select(*row_keys, *[F.col("_x")[i].alias(f"c{i}") for i in range(len(industries))])
+    return wide.toDF(*row_keys, *industries)
 
 
 def industry_pca(totals_one_cycle: DataFrame, k: int = 3) -> DataFrame:
     """Each candidate's coordinates on the ``k`` main axes of industry support.
 
-    Rows are candidates, columns industries (absent cells 0). Columns are centred
-    with Spark aggregates, the covariance and its eigenvectors come from
-    ``pyspark.ml.feature.PCA`` (a distributed Gram-matrix aggregation), each
-    component is signed so its largest-magnitude entry is positive, and the
-    centred rows are projected on the executors.
+    Rows are candidates, columns industries (absent cells 0), held as one dense
+    array per candidate. Column means come from one ``Summarizer`` pass, the
+    covariance and its eigenvectors from ``pyspark.ml.feature.PCA`` (a
+    distributed Gram-matrix aggregation; the eigenproblem is industries by
+    industries, bounded by the taxonomy). Each component is signed so its
+    largest-magnitude entry is positive, and the centred rows are projected
+    with array expressions on the executors.
     """
-    from pyspark.ml.feature import PCA, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.feature import PCA
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
 
-    spark = totals_one_cycle.sparkSession
     totals_one_cycle = totals_one_cycle.persist(StorageLevel.MEMORY_AND_DISK)
     industries = industry_columns(totals_one_cycle)
-    wide = pivot_industries(totals_one_cycle, ["CID"], industries)
-    names = [f"x{i}" for i in range(len(industries))]
-    wide = wide.toDF("CID", *names)
-    n = wide.count()
-    null_out = wide.select("CID", *[F.lit(None).cast("double").alias(f"pc{j + 1}") for j in range(k)])
-    if n < k + 1 or len(industries) == 0:
-        return null_out
-    means = wide.agg(*[F.avg(c).alias(c) for c in names]).first()
-    centred = wide.select("CID", *[(F.col(c) - F.lit(float(means[c]))).alias(c) for c in names])
-    vec = VectorAssembler(inputCols=names, outputCol="features").transform(centred).select("CID", "features")
+    dense = dense_rows(totals_one_cycle, ["CID"], industries) if industries else None
+    n = 0 if dense is None else dense.count()
+    if n < k + 1:
+        cids = totals_one_cycle.select("CID").distinct()
+        return cids.select("CID", *[F.lit(None).cast("double").alias(f"pc{j + 1}") for j in range(k)])
+    dense = dense.persist(StorageLevel.MEMORY_AND_DISK)
+    means = dense.select(Summarizer.mean(array_to_vector("_x")).alias("m")).first()["m"].toArray()
+    mean_arr = F.array(*[F.lit(float(v)) for v in means])
+    centred = F.zip_with(F.col("_x"), mean_arr, lambda a, b: a - b)
+    vec = dense.select(array_to_vector(centred).alias("features"))
     kk = min(k, len(industries))
-    model = PCA(k=kk, inputCol="features", outputCol="pcs").fit(vec)
-    pc = model.pc.toArray()  # industries x kk, bounded by the taxonomy
-    signs = []
-    for j in range(kk):
-        col = pc[:, j]
-        signs.append(1.0 if col[abs(col).argmax()] >= 0 else -1.0)
-    projected = model.transform(vec).select("CID", vector_to_array("pcs").alias("_p"))
-    cols = [
-        (F.col("_p")[j] * F.lit(signs[j])).alias(f"pc{j + 1}") if j < kk else F.lit(None).cast("double").alias(f"pc{j + 1}")
-        for j in range(k)
-    ]
-    del spark
-    return projected.select("CID", *cols)
+    pc = PCA(k=kk, inputCol="features", outputCol="pcs").fit(vec).pc.toArray()
+    cols = []
+    for j in range(k):
+        if j >= kk:
+            cols.append(F.lit(None).cast("double").alias(f"pc{j + 1}"))
+            continue
+        comp = pc[:, j]
+        sign = 1.0 if comp[abs(comp).argmax()] >= 0 else -1.0
+        weights = F.array(*[F.lit(float(sign * w)) for w in comp])
+        dot = F.aggregate(F.zip_with(centred, weights, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+        cols.append(dot.alias(f"pc{j + 1}"))
+    return dense.select("CID", *cols)
 
 
 def cosine_neighbours(totals_one_cycle: DataFrame, k: int = 5, block_rows: int = 2048) -> DataFrame:
