@@ -58,6 +58,7 @@ CASES = [
     "|15 |,234,,|NA|",
     "1,2,3,",
     "|café|,|ü|",
+    "|Peña, J|,|   |, |24K|,NA,|N/A|",
 ]
 
 
