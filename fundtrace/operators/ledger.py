@@ -6,7 +6,7 @@ and ``is_party_receipt`` (money coming into a party committee). A transfer can
 carry both flags.
 
 The three totals (direct money, party outflows, party receipts) all read the
-same pre-aggregated ledger summary, which the tabulation persists so that the
+same pre-aggregated ledger summary, which the tabulation writes once so that the
 largest feed is scanned a single time per job.
 """
 

@@ -8,11 +8,11 @@ is needed, its columns are the distinct industries, bounded by the taxonomy.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrace.functions.columns import safe_ratio
+from fundtrace.session import materialize
 
 
 def candidate_industry_shares(totals: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def pivot_industries(totals: DataFrame, row_keys: list[str], industries: list[st
     """
     if industries is None:
         # Read twice (the column list, then the cells); keep the bounded totals.
-        totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+        totals = materialize(totals, "totals")
         industries = industry_columns(totals)
     dense = dense_rows(totals, row_keys, industries)
     wide = dense.select(*row_keys, *[F.col("_x")[i].alias(f"c{i}") for i in range(len(industries))])
@@ -124,14 +124,14 @@ def industry_pca(totals_one_cycle: DataFrame, k: int = 3) -> DataFrame:
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
-    totals_one_cycle = totals_one_cycle.persist(StorageLevel.MEMORY_AND_DISK)
+    totals_one_cycle = materialize(totals_one_cycle, "totals")
     industries = industry_columns(totals_one_cycle)
     dense = dense_rows(totals_one_cycle, ["CID"], industries) if industries else None
     n = 0 if dense is None else dense.count()
     if n < k + 1:
         cids = totals_one_cycle.select("CID").distinct()
         return cids.select("CID", *[F.lit(None).cast("double").alias(f"pc{j + 1}") for j in range(k)])
-    dense = dense.persist(StorageLevel.MEMORY_AND_DISK)
+    dense = materialize(dense, "dense_rows")
     means = dense.select(Summarizer.mean(array_to_vector("_x")).alias("m")).first()["m"].toArray()
     mean_arr = F.array(*[F.lit(float(v)) for v in means])
     centred = F.zip_with(F.col("_x"), mean_arr, lambda a, b: a - b)
@@ -165,7 +165,7 @@ def cosine_neighbours(totals_one_cycle: DataFrame, k: int = 5, block_rows: int =
 
     # Read three times below (industry list, candidate count, scoring); one cycle's
     # totals are bounded by candidates times industries, so keep them.
-    totals_one_cycle = totals_one_cycle.persist(StorageLevel.MEMORY_AND_DISK)
+    totals_one_cycle = materialize(totals_one_cycle, "totals")
     industries = industry_columns(totals_one_cycle)
     norms = totals_one_cycle.groupBy("CID").agg(F.sqrt(F.sum(F.col("amount") * F.col("amount"))).alias("_norm"))
     nz = norms.where(F.col("_norm") > 0)

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from fundtrace.functions import codes
 from fundtrace.functions.columns import in_list, starts_with
 from fundtrace.operators import attribution, direction, ledger, rollup
 from fundtrace.operators.dedupe import keep_first
+from fundtrace.session import materialize
 from fundtrace.sources import feeds
 from fundtrace.sources.tables import Tables
 
@@ -82,15 +82,15 @@ class Tabulation:
 
     @cached_property
     def summary(self) -> DataFrame:
-        """The ledger summed on every key the totals use, persisted once.
+        """The ledger summed on every key the totals use, written once.
 
         Direct totals, party outflows and party receipts all read it, and each
-        pushes its own filters down, so without persisting Spark would rebuild
-        the summary (and rescan every feed) once per branch. It is bounded by
-        recipients times industries, far smaller than the feeds. Cached blocks
-        lost with an executor are rebuilt from the lineage.
+        pushes its own filters down, so without materialising it Spark would
+        rebuild the summary (and rescan every feed) once per branch. It is
+        bounded by recipients times industries, far smaller than the feeds, and
+        is written to the shared work folder when first needed.
         """
-        return ledger.ledger_summary(self.ledger).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(ledger.ledger_summary(self.ledger), "ledger_summary")
 
     @cached_property
     def direct_totals(self) -> DataFrame:

@@ -85,3 +85,15 @@ def discard(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
     _MADE_HERE.discard(path)
+
+
+def materialize(df, name: str):
+    """``df`` written once to the shared work folder and read back.
+
+    Used for small intermediates that several branches or actions read. Unlike a
+    cached plan, the write runs with adaptive execution (join strategy, skew
+    splitting, partition coalescing), and the read-back has no lineage to replay
+    when an executor is lost.
+    """
+    out, _ = scratch_table(df, name)
+    return out
