@@ -27,3 +27,19 @@ def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundtrace.llm.parity_join import link_documents
 
     return link_documents(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, from a network trained on the labelled documents of four folds in five."""
+    from fundtrace.llm.toxicity import score_documents, train_on
+
+    docs = _table(spark, data_dir, "documents")
+    model = train_on(docs, _table(spark, data_dir, "labels").where(_fold(5) != 0))
+    return score_documents(docs.withColumn("held_out", _fold(5) == 0), model, ("doc_id", "held_out"))
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds private data, by exact patterns and by the trained tagger."""
+    from fundtrace.llm.pii import find_private
+
+    return find_private(_table(spark, data_dir, "documents"))
