@@ -174,7 +174,8 @@ class Tagger:
             a, b, d = int(s.starts[hit[i]]), int(s.ends[hit[j - 1]]), int(doc[i])
             raw = s.data[a:b].tobytes()
             a, b = a + len(raw) - len(raw.lstrip(b"\"'([<,;:")), b - len(raw) + len(raw.rstrip(b"\"')]>.,;:!?#$%&*|"))
-            if a >= b:
+            # Bare letters and punctuation are never private on their own.
+            if a >= b or not (_DIGIT | _SIGNS[1])[s.data[a:b]].any() and b"(at)" not in raw:
                 continue
             if d != known:
                 known, chars, upto = d, 0, int(s.bounds[d])

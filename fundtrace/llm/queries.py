@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +45,20 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundtrace.llm.pii import find_private
 
     return find_private(_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents cut into token pieces and packed into sequences of 4096.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json`` and defaults to the environment's ``TOKENIZER_DIR``.
+    """
+    from fundtrace.llm.packing import pack_documents
+
+    return pack_documents(_table(spark, data_dir, "documents"), f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every vector whose id is divisible by 20."""
+    from fundtrace.llm.neighbours import nearest_neighbours
+
+    return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
