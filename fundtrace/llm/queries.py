@@ -62,3 +62,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundtrace.llm.neighbours import nearest_neighbours
 
     return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark questions found in documents, with the share covered and the values changed."""
+    from fundtrace.llm.decontamination import find_copies
+
+    return find_copies(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
