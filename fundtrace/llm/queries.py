@@ -69,3 +69,10 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundtrace.llm.decontamination import find_copies
 
     return find_copies(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence and copyright notices in every document."""
+    from fundtrace.llm.licenses import scan_licenses
+
+    return scan_licenses(_table(spark, data_dir, "documents"))
