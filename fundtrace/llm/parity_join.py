@@ -229,3 +229,12 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     placed = classes.join(at, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE) -> DataFrame:
+    """``docs`` with only the smallest ``doc_id`` of every group that ``link_documents`` finds.
+
+    Documents without words, or without an id, all stay.
+    """
+    links = link_documents(docs, percent, width)
+    return docs.join(links.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)

@@ -76,3 +76,17 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundtrace.llm.licenses import scan_licenses
 
     return scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    from fundtrace.llm.main_text import extract_main_text
+
+    return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier document or place has."""
+    from fundtrace.llm.sentence_spans import remove_repeated_spans
+
+    return remove_repeated_spans(_table(spark, data_dir, "documents"))

@@ -265,3 +265,13 @@ def score_documents(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
     schema = ", ".join([*(f"`{k}` {kinds[k]}" for k in keep), "score double", "predicted int"])
     return docs.select(*keep, F.col("text").alias("text_to_score")).mapInArrow(of, schema)
+
+
+def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` without the rows that ``model`` scores at 0.5 or more; all columns stay."""
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [model.scores(s) < 0.5 for s in slices(batch["text"], NOT_ALPHANUMERIC)]
+            yield batch.filter(pa.array(np.concatenate(parts) if parts else [], pa.bool_()))
+
+    return docs.mapInArrow(of, docs.schema)
