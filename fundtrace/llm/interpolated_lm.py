@@ -26,8 +26,8 @@ from fundtrace.llm.words import mix, word_hashes
 from fundtrace.session import scratch_table
 
 #: Bytes of text in a block of documents, and hashes that one range adds up, on average.
-BLOCK_BYTES = 24 << 20
-RANGE_KEYS = 2_000_000
+BLOCK_BYTES = 10 << 20
+RANGE_KEYS = 1_000_000
 #: One training document in this many is set aside to learn the mixture weights.
 TUNING_SHARE = 10
 #: Bins per factor of two in which probabilities are tallied for learning the weights.
