@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ CAPACITY = 4096
 #: Id that ends every document.
 END_ID = 2
 #: Words whose ids a task remembers.
-CACHE = 200_000
+CACHE = 500_000
 
 
 class WordEncoder:
@@ -57,7 +58,7 @@ class WordEncoder:
             raw = s.data.tobytes()
             spell = [raw[a:b].decode() for a, b in zip(s.starts[first[new]].tolist(), s.ends[first[new]].tolist())] if len(new) else []
             for i, e in zip(new, self.tokenizer.encode_batch_fast(spell, add_special_tokens=False)):
-                self.known[names[i]] = np.array(e.ids, np.uint32).tobytes()
+                self.known[names[i]] = array("I", e.ids).tobytes()
             ids = [*(self.known[h] for h in names), np.uint32(end_id).tobytes()]
             flat, size = np.frombuffer(b"".join(ids), np.uint32), np.array([len(x) // 4 for x in ids])
             start = np.cumsum(size) - size
