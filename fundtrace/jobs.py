@@ -93,7 +93,12 @@ def direction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _tab(spark, base_dir).resolved
+    """Transfers with their donor; logs how many undecidable ones each cycle loses, and their money."""
+    from fundtrace.operators.direction import report_unknown
+
+    tab = _tab(spark, base_dir)
+    report_unknown(tab.classified)
+    return tab.resolved
 
 
 def committee_transfer_edges(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,11 +21,15 @@ fact table is never gathered in one place.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrace.functions.columns import any_null, money_sum, safe_ratio
 
+log = logging.getLogger(__name__)
+
 
 def classify_direction(transfers: DataFrame, cands_first: DataFrame, cmtes_first: DataFrame) -> DataFrame:
     """Add ``rule`` (1-7) and ``filer_is_donor`` (null when unknown) to each transfer."""
@@ -87,6 +91,14 @@ def direction_audit(classified: DataFrame) -> DataFrame:
     )
 
 
+def report_unknown(classified: DataFrame) -> None:
+    """Logs the undecidable transfers of every cycle, which ``resolve_transfers`` drops."""
+    for r in direction_audit(classified).orderBy("Cycle").collect():
+        if r["n_unknown"]:
+            log.warning("cycle %s: dropping %d of %d transfers (%.2f%%) of unknown direction, worth %s",
+                        r["Cycle"], r["n_unknown"], r["n_rows"], r["pct_unknown"], r["unknown_amount"])
+
+
 def transfer_edges(resolved: DataFrame) -> DataFrame:
     """Resolved transfers summed per (Cycle, DonorID, RecipID)."""
     return resolved.groupBy("Cycle", "DonorID", "RecipID").agg(

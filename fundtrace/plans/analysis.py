@@ -96,9 +96,9 @@ def dense_rows(totals: DataFrame, row_keys: list[str], industries: list[str]) ->
 def pivot_industries(totals: DataFrame, row_keys: list[str], industries: list[str] | None = None) -> DataFrame:
     """A wide, zero-filled matrix: one row per ``row_keys``, one column per industry.
 
-    Codes that differ only in case (``b2000`` and ``B2000``) are distinct
-    columns: cells are addressed by position and the exact codes are applied as
-    names last, so case-insensitive name resolution never merges them.
+    Codes that differ only in case (``b2000`` and ``B2000``) are distinct columns.
+    Since column names ignore case, the second such code is named ``b2000#2``, the
+    third ``...#3``.
     """
     if industries is None:
         # Read twice (the column list, then the cells); keep the bounded totals.
@@ -106,7 +106,21 @@ def pivot_industries(totals: DataFrame, row_keys: list[str], industries: list[st
         industries = industry_columns(totals)
     dense = dense_rows(totals, row_keys, industries)
     wide = dense.select(*row_keys, *[F.col("_x")[i].alias(f"c{i}") for i in range(len(industries))])
-    return wide.toDF(*row_keys, *industries)
+    return wide.toDF(*row_keys, *distinct_names(industries, row_keys))
+
+
+def distinct_names(codes: list[str], taken: list[str]) -> list[str]:
+    """The codes as column names that differ even without regard to case."""
+    used = {x.lower() for x in (*codes, *taken)}
+    seen, out = {x.lower() for x in taken}, []
+    for code in codes:
+        name, n = code, 1
+        while name.lower() in seen or (n > 1 and name.lower() in used):
+            n += 1
+            name = f"{code}#{n}"
+        seen.add(name.lower())
+        out.append(name)
+    return out
 
 
 def industry_pca(totals_one_cycle: DataFrame, k: int = 3) -> DataFrame:

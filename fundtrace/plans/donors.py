@@ -7,7 +7,7 @@ person with high confidence:
 - its donor id (``ContribID``), when present;
 - its normalised name together with its five-digit ZIP code;
 - its normalised name together with its normalised employer, when the employer
-  is a real name and not a placeholder such as ``N/A`` or ``INFORMATION REQUESTED``.
+  is a real name and not a placeholder such as ``N/A``, ``RETIRED`` or ``SELF-EMPLOYED``.
 
 Rows and keys form a graph with one edge from each row to each of its keys;
 connected clusters of that graph are donors. Linking through shared key nodes,
@@ -37,7 +37,8 @@ NAME_NOISE = ("JR", "SR", "II", "III", "IV", "MR", "MRS", "MS", "DR")
 
 # Employer texts that name no employer.
 EMPLOYER_PLACEHOLDERS = (
-    "", "N/A", "NA", "NONE", "NULL", "INFORMATION REQUESTED", "INFORMATION REQUESTED PER BEST EFFORTS",
+    "", "N/A", "NA", "NONE", "NULL", "INFORMATION REQUESTED", "INFORMATION REQUESTED PER BEST EFFORTS", "REQUESTED", "UNKNOWN",
+    "RETIRED", "SELF", "SELF-EMPLOYED", "SELF EMPLOYED", "HOMEMAKER", "HOUSEWIFE", "STUDENT", "UNEMPLOYED", "NOT EMPLOYED", "DISABLED",
 )
 
 
@@ -51,7 +52,7 @@ def name_key(contrib: str = "Contrib") -> Column:
     """``LAST|FIRST`` from a ``LAST, FIRST MIDDLE`` name; null when either part is missing."""
     col = F.col(contrib)
     last = _clean_words(F.substring_index(col, ",", 1))
-    given = _clean_words(F.when(F.instr(col, ",") > 0, F.substring(col, F.instr(col, ",") + 1, 1 << 20)))
+    given = _clean_words(F.when(F.instr(col, ",") > 0, F.substring(col, F.instr(col, ",") + 1, F.length(col))))
     key = F.concat_ws("|", F.array_join(last, " "), F.try_element_at(given, F.lit(1)))
     ok = (F.size(last) > 0) & (F.size(given) > 0)
     return F.when(ok, key)

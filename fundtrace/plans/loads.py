@@ -19,12 +19,15 @@ blocks that overlap the wanted range are numbered line by line.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundtrace.functions import codes
 from fundtrace.functions.columns import in_list, null_tokens_to_null
+from fundtrace.session import materialize
 from fundtrace.sources import pipe_csv
 
 KINDS = ("cands", "cmtes", "pacs", "pac_other", "indivs")
@@ -116,26 +119,23 @@ def _quarantine(checked: DataFrame) -> DataFrame:
 def load_cycle_tables(raw_lines: DataFrame, schemas: dict[str, StructType], out_dir: str) -> DataFrame:
     """Writes ``<out_dir>/<kind>`` for the five kinds and ``<out_dir>/quarantine``.
 
-    Returns kept and rejected record counts per (kind, Cycle), read back from what
-    was written.
+    A table keeps the cycles that the input doesn't hold; the quarantine holds the
+    lines that this load set aside, and no others. Returns this load's kept and
+    rejected record counts per (kind, Cycle).
     """
     out_dir = out_dir.rstrip("/")
-    spark = raw_lines.sparkSession
+    kept_counts, quarantined = [], []
     for kind in KINDS:
         schema = schemas[kind]
-        checked = parse_kind(raw_lines, kind, schema)
+        # Parsed once; the tables and the counts are taken from the copy.
+        checked = materialize(parse_kind(raw_lines, kind, schema), "parsed")
         kept = checked.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields])
         _write_partitioned(kept, f"{out_dir}/{kind}", ["Cycle"])
-        _write_partitioned(_quarantine(checked), f"{out_dir}/quarantine", ["kind", "Cycle"])
-    parts = []
-    for kind in KINDS:
-        t = spark.read.parquet(f"{out_dir}/{kind}")
-        parts.append(t.groupBy("Cycle").agg(F.count(F.lit(1)).alias("kept")).select(F.lit(kind).alias("kind"), "Cycle", "kept"))
-    kept_counts = parts[0]
-    for p in parts[1:]:
-        kept_counts = kept_counts.unionByName(p)
-    q = spark.read.parquet(f"{out_dir}/quarantine")
-    rejected = q.groupBy("kind", "Cycle").agg(F.count(F.lit(1)).alias("rejected"))
+        kept_counts.append(kept.groupBy("Cycle").agg(F.count(F.lit(1)).alias("kept")).withColumn("kind", F.lit(kind)))
+        quarantined.append(_quarantine(checked))
+    kept_counts, quarantined = reduce(DataFrame.unionByName, kept_counts), reduce(DataFrame.unionByName, quarantined)
+    quarantined.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "Cycle").parquet(f"{out_dir}/quarantine")
+    rejected = quarantined.groupBy("kind", "Cycle").agg(F.count(F.lit(1)).alias("rejected"))
     out = kept_counts.join(rejected, ["kind", "Cycle"], "full")
     return out.select(
         "kind", F.col("Cycle").cast("int").alias("Cycle"),

@@ -26,7 +26,7 @@ from fundtrace.operators import attribution, direction, ledger, rollup
 from fundtrace.operators.dedupe import keep_first
 from fundtrace.session import materialize
 from fundtrace.sources import feeds
-from fundtrace.sources.tables import Tables
+from fundtrace.sources.tables import ORDER_COLS, Tables
 
 
 class Tabulation:
@@ -63,7 +63,13 @@ class Tabulation:
     @cached_property
     def classified(self) -> DataFrame:
         transfers = feeds.scan_transfers(self.tables.pac_other, self.valid_types, self.clean_codes)
-        return direction.classify_direction(transfers, self.cands_first, self.cmtes_first)
+        # Lookups hold only what the rules read, and are written before the join: Spark
+        # can then split a committee that a large share of the transfers refers to.
+        cands = self.tables.ordered("cands").select("Cycle", "CID", "FECCandID", *ORDER_COLS)
+        cmtes = self.tables.ordered("cmtes").select("Cycle", "CmteID", "RecipID", *ORDER_COLS)
+        return direction.classify_direction(
+            transfers, materialize(keep_first(cands, ["Cycle", "CID"]), "candidate_lookup"),
+            materialize(keep_first(cmtes, ["Cycle", "CmteID"]), "committee_lookup"))
 
     @cached_property
     def resolved(self) -> DataFrame:

@@ -25,8 +25,9 @@ _QUOTED = r"\|(?:[^|]|\|\|)*+\|" + _BLANKS
 _UNQUOTED = r"(?!\|)[^,]*+"
 _FIELD = _BLANKS + "(?:" + _QUOTED + "|" + _UNQUOTED + ")"
 
-# A line whose fields all follow the grammar; \z so that nothing may trail.
-LINE_PATTERN = "^" + _FIELD + "(?:," + _FIELD + r")*\z"
+# A line whose fields all follow the grammar; \z so that nothing may trail. The
+# possessive repeat keeps lines with very many fields from exhausting the stack.
+LINE_PATTERN = "^" + _FIELD + "(?:," + _FIELD + r")*+\z"
 
 # One field per match once a comma is put in front of the line: the comma, the
 # skipped blanks, then the raw field text (quoted with its pipes, or unquoted).
