@@ -10,10 +10,10 @@ symmetric difference, and similar sets of a given size band differ in fewer than
 ``k`` cells. They therefore agree in some cell, and joining on cells finds every
 pair that can link. The pairs found are then verified on the sets themselves.
 
-Equal sets form one class before anything is joined. Within a group that shares a
-cell, every member is first compared with one other only. Pairs that a common
-component already connects need no comparison, so a large group of near copies
-costs in proportion to its size.
+Equal sets form one class before anything is joined. Sets that agree in a cell,
+directly or through others, form a cluster. A cluster is cut into blocks of bounded
+size, and each pair of blocks is verified as one matrix product that counts common
+members. It returns one link per set, so no list of pairs is ever written.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ SHINGLE = 4
 PERCENT = 85
 #: Ratio of the largest to the smallest set size of a band.
 BAND_RATIO = 1.3
+#: Hashes and sets in a block of a cluster, and columns of the matrices that count common hashes.
+BLOCK_HASHES, BLOCK_SETS, MATRIX_COLUMNS = 500_000, 2048, 2048
 #: Cells that one range of hashes holds, on average.
 RANGE_CELLS = 2_000_000
 
@@ -171,16 +173,35 @@ def _sets(width: int):
     return of
 
 
-def _verify(percent: int):
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch["left"], batch["right"]):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield pa.record_batch({n: batch[n] for n in ("a", "b")}).filter(pa.array(keep, pa.bool_()))
+def _compare(percent: int):
+    """For two blocks of a cluster, or one with itself: every member with the smallest one that links lead to."""
+    def of(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        table = table.sort_by([("side", "ascending"), ("class", "ascending")])
+        classes = table["class"].to_numpy()
+        sets = [np.frombuffer(m.as_buffer(), np.uint64) for m in table["members"]]
+        size, left = np.array([len(m) for m in sets]), int((table["side"].to_numpy() == 0).sum())
+        rows, columns = slice(0, left), slice(left, None) if left < len(sets) else slice(0, left)
+        # Only what several sets hold can be common to two of them.
+        _, at, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        number = np.cumsum(n > 1) - 1
+        keep = n[at] > 1
+        owner, at = np.repeat(np.arange(len(sets)), size)[keep], number[at[keep]]
+        order = np.argsort(at, kind="stable")
+        owner, at = owner[order], at[order]
+        common = np.zeros((left, len(size[columns])), np.float32)
+        for first in range(0, int(at[-1]) + 1 if len(at) else 0, MATRIX_COLUMNS):
+            a, b = np.searchsorted(at, (first, first + MATRIX_COLUMNS))
+            has = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
+            has[owner[a:b], at[a:b] - first] = 1
+            common += has[rows] @ has[columns].T
+        linked = 100 * common >= percent * (size[rows, None] + size[columns] - common)
+        label, before = classes.copy(), None
+        top = np.iinfo(np.int64).max
+        while before is None or (label != before).any():
+            before = label.copy()
+            label[rows] = np.minimum(label[rows], np.where(linked, label[columns], top).min(1, initial=top))
+            label[columns] = np.minimum(label[columns], np.where(linked, label[rows, None], top).min(0, initial=top))
+        return pa.table({"a": classes, "b": label})
     return of
 
 
@@ -206,25 +227,16 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     texts = docs.join(wanted.select(F.col("doc_id").alias("chosen")), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
     sets, _ = scratch_table(texts.select("text").mapInArrow(_sets(width), "class long, members binary").dropDuplicates(["class"]), "sets")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        left = pairs.join(sets.select(F.col("class").alias("a"), F.col("members").alias("left")), "a")
-        both = left.join(sets.select(F.col("class").alias("b"), F.col("members").alias("right")), "b")
-        return both.select("a", "b", "left", "right").mapInArrow(_verify(percent), "a long, b long")
-
-    # Every class is compared with the smallest one that it shares a cell with.
+    # What shares a cell, directly or through others, is a cluster; only its members can link.
     hubs = shared.groupBy("key").agg(F.min("class").alias("b"))
-    stars = shared.join(hubs, "key").where("class > b").groupBy(F.col("class").alias("a")).agg(F.min("b").alias("b"))
-    links, _ = scratch_table(linked(stars), "links")
-    at, _ = scratch_table(connected_components(links), "labels")
-
-    # What shares a cell and isn't connected yet is compared in full.
-    placed = shared.join(at.withColumnRenamed("node", "class"), "class", "left").select("key", "class", F.coalesce("component", "class").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("key")
-    left, _ = scratch_table(placed.join(open_keys, "key", "left_semi"), "open")
-    one, two = (left.select("key", F.col("class").alias(n), F.col("component").alias(f"of_{n}")) for n in ("a", "b"))
-    rest = one.join(two, "key").where("a > b and of_a != of_b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more, _ = scratch_table(linked(rest), "links")
-    at = connected_components(links.union(more)).select(F.col("node").alias("class"), "component")
+    near, _ = scratch_table(connected_components(shared.join(hubs, "key").select(F.col("class").alias("a"), "b")), "clusters")
+    placed = near.select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(sets, "class")
+    blocks = placed.groupBy("cluster").agg(F.ceil(F.greatest(F.sum(F.length("members")) / (8 * BLOCK_HASHES), F.count(F.lit(1)) / BLOCK_SETS)).alias("blocks"))
+    own = F.pmod(F.xxhash64("class"), F.col("blocks"))
+    dealt = (placed.join(blocks, "cluster").select("cluster", "class", "members", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"), "class", "members"))
+    links = dealt.groupBy("cluster", "i", "j").applyInArrow(_compare(percent), "a long, b long").where("a != b")
+    at = connected_components(links).select(F.col("node").alias("class"), "component")
 
     placed = classes.join(at, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
