@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtrace.llm.words import mix, word_hashes
+from fundtrace.llm.words import mix, pack, unpack, word_hashes
 from fundtrace.session import scratch_table
 
 #: Bytes of text in a block of documents, and hashes that one range adds up, on average.
@@ -39,16 +39,6 @@ _END = np.uint64(0x5EED0F7E47E4D001)
 _EVENT_BINS = 200
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Bytes of an integer array, all lowest bytes first; sorted or small values then compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).reshape(-1).view(kind)
-
-
 class _Tokens:
     """The words of a block with an end token after each document, as indices into sorted distinct keys."""
 
@@ -87,8 +77,8 @@ def _requests(ranges: int):
                 if lo < hi:
                     rows["range"].append(order * ranges + r)
                     rows["block"].append(block)
-                    rows["keys"].append(_pack(t.keys[order][lo:hi]))
-                    rows["counts"].append(_pack(t.n[order][lo:hi]) if block < _UNSEEN * _KIND else b"")
+                    rows["keys"].append(pack(t.keys[order][lo:hi]))
+                    rows["counts"].append(pack(t.n[order][lo:hi]) if block < _UNSEEN * _KIND else b"")
         return pa.table(rows, schema=pa.schema([("range", pa.int32()), ("block", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())]))
     return of
 
@@ -101,20 +91,20 @@ def _totals(ranges: int):
     """For a hash range: the total count of every key asked for, in each block's order, and a row of sums."""
     def of(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         blocks = table["block"].to_pylist()
-        asked = [_unpack(x.as_buffer(), np.uint64) for x in table["keys"]]
+        asked = [unpack(x.as_buffer(), np.uint64) for x in table["keys"]]
         keys, at = np.unique(np.concatenate(asked), return_inverse=True)
         fit, every = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
         bounds = np.cumsum([0, *map(len, asked)])
         for i, (block, counts) in enumerate(zip(blocks, table["counts"])):
             if block < _UNSEEN * _KIND:
-                n, mine = _unpack(counts.as_buffer(), np.uint32), at[bounds[i]:bounds[i + 1]]
+                n, mine = unpack(counts.as_buffer(), np.uint32), at[bounds[i]:bounds[i + 1]]
                 every[mine] += n
                 if block < _TUNE * _KIND:
                     fit[mine] += n
         first = key[0].as_py() < ranges
         sums = [int(x) for x in (every.sum(), (every > 0).sum(), fit.sum(), (fit > 0).sum())] if first else [0] * 4
-        answers = [_pack(every[at[bounds[i]:bounds[i + 1]]]) for i in range(len(blocks))]
-        fits = [_pack(fit[at[bounds[i]:bounds[i + 1]]]) if _TUNE * _KIND <= b < _UNSEEN * _KIND else None for i, b in enumerate(blocks)]
+        answers = [pack(every[at[bounds[i]:bounds[i + 1]]]) for i in range(len(blocks))]
+        fits = [pack(fit[at[bounds[i]:bounds[i + 1]]]) if _TUNE * _KIND <= b < _UNSEEN * _KIND else None for i, b in enumerate(blocks)]
         n = len(blocks)
         return pa.table({
             "range": pa.array([key[0].as_py()] * (n + 1), pa.int32()), "block": pa.array([*blocks, None], pa.int64()),
@@ -128,7 +118,7 @@ def _answers(replies: pa.Table, column: str, tokens: _Tokens, ranges: int) -> li
     order = np.argsort(replies["range"].to_numpy(), kind="stable")
     parts: list[list[np.ndarray]] = [[], []]
     for i in order:
-        parts[replies["range"][int(i)].as_py() >= ranges].append(_unpack(replies[column][int(i)].as_buffer(), np.int64))
+        parts[replies["range"][int(i)].as_py() >= ranges].append(unpack(replies[column][int(i)].as_buffer(), np.int64))
     out = [np.concatenate(p) for p in parts]
     if [len(x) for x in out] != [len(k) for k in tokens.keys]:
         raise RuntimeError("the documents of a block changed between counting and scoring")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrace.llm.components import connected_components
-from fundtrace.llm.words import mix, slices
+from fundtrace.llm.words import mix, pack, slices, unpack
 from fundtrace.session import scratch_table
 
 SHINGLE = 4
@@ -35,6 +35,8 @@ PERCENT = 85
 BAND_RATIO = 1.3
 #: Hashes and sets in a block of a cluster, and columns of the matrices that count common hashes.
 BLOCK_HASHES, BLOCK_SETS, MATRIX_COLUMNS = 500_000, 2048, 2048
+#: Documents whose ids are sent to every executor to pick their texts, at about 50 bytes each; more are joined by a shuffle.
+BROADCAST_MEMBERS = 500_000
 #: Cells that one range of hashes holds, on average.
 RANGE_CELLS = 2_000_000
 
@@ -146,15 +148,19 @@ def _cells(width: int, percent: int, ranges: int):
             keys, classes, shared = keys[first], classes[first], shared[first]
             cuts = [*np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)), len(keys)]
             rows += [(r, keys[a:b], classes[a:b], shared[a:b]) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            yield pa.record_batch({"range": pa.array([r[0] for r in rows], pa.int64()), **{
-                name: pa.array([r[i].tobytes() for r in rows], pa.binary()) for i, name in enumerate(("keys", "classes", "shared"), 1)}})
+            named = [np.unique(r[2], return_inverse=True) for r in rows]
+            yield pa.record_batch({
+                "range": pa.array([r[0] for r in rows], pa.int64()), "keys": pa.array([pack(r[1]) for r in rows], pa.binary()),
+                "classes": pa.array([names.tobytes() for names, _ in named], pa.binary()),
+                "which": pa.array([pack(at.astype(np.uint32)) for _, at in named], pa.binary()), "shared": pa.array([r[3].tobytes() for r in rows], pa.binary())})
     return of
 
 
 def _shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """The keys of a range that at least two classes have, with those classes."""
-    keys, classes, known = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
-                            for name, kind in (("keys", np.uint64), ("classes", np.int64), ("shared", bool)))
+    keys = np.concatenate([unpack(x.as_buffer(), np.uint64) for x in table["keys"]])
+    classes = np.concatenate([np.frombuffer(names.as_buffer(), np.int64)[unpack(at.as_buffer(), np.uint32)] for names, at in zip(table["classes"], table["which"])])
+    known = np.concatenate([np.frombuffer(x.as_buffer(), bool) for x in table["shared"]])
     if key[0].as_py() >= 0:
         order = np.argsort(keys, kind="stable")
         keys, classes, known = keys[order], classes[order], known[order]
@@ -165,11 +171,15 @@ def _shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     return pa.table({"key": keys.view(np.int64), "class": classes})
 
 
-def _sets(width: int):
+def _members(width: int):
+    """The sets of rows of ``(text, class, cluster, blocks)``, in place of their texts."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {_class_of(m): m.tobytes() for m in shingle_sets(batch["text"], width) if len(m)}
-            yield pa.record_batch({"class": pa.array(list(found), pa.int64()), "members": pa.array(list(found.values()), pa.binary())})
+            sets = list(shingle_sets(batch["text"], width))
+            # Rows that share an id may have another text than the one meant.
+            meant = [len(m) > 0 and _class_of(m) == c for m, c in zip(sets, batch["class"].to_pylist())]
+            out = batch.set_column(0, "members", pa.array([m.tobytes() for m in sets], pa.binary()))
+            yield out.filter(pa.array(meant, pa.bool_()))
     return of
 
 
@@ -220,20 +230,22 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     total = classes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     ranges = max(1, total // (3 * RANGE_CELLS))
     shared, _ = scratch_table(
-        docs.select("text").mapInArrow(_cells(width, percent, ranges), "range long, keys binary, classes binary, shared binary")
+        docs.select("text").mapInArrow(_cells(width, percent, ranges), "range long, keys binary, classes binary, which binary, shared binary")
         .groupBy("range").applyInArrow(_shared, "key long, class long").distinct(), "shared")
 
-    wanted = classes.join(shared.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(wanted.select(F.col("doc_id").alias("chosen")), F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
-    sets, _ = scratch_table(texts.select("text").mapInArrow(_sets(width), "class long, members binary").dropDuplicates(["class"]), "sets")
-
     # What shares a cell, directly or through others, is a cluster; only its members can link.
     hubs = shared.groupBy("key").agg(F.min("class").alias("b"))
     near, _ = scratch_table(connected_components(shared.join(hubs, "key").select(F.col("class").alias("a"), "b")), "clusters")
-    placed = near.select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(sets, "class")
-    blocks = placed.groupBy("cluster").agg(F.ceil(F.greatest(F.sum(F.length("members")) / (8 * BLOCK_HASHES), F.count(F.lit(1)) / BLOCK_SETS)).alias("blocks"))
+    one = classes.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("chosen"), F.max("n_shingles").alias("n"))
+    placed = near.select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(one, "class")
+    blocks = placed.groupBy("cluster").agg(F.ceil(F.greatest(F.sum("n") / BLOCK_HASHES, F.count(F.lit(1)) / BLOCK_SETS)).alias("blocks"))
+    members, _ = scratch_table(placed.join(blocks, "cluster").select("class", "cluster", "chosen", "blocks"), "members")
+    if members.count() <= BROADCAST_MEMBERS:
+        members = F.broadcast(members)
+    texts = docs.join(members, F.col("doc_id").eqNullSafe(F.col("chosen")))
+    sets = texts.select("text", "class", "cluster", "blocks").mapInArrow(_members(width), "members binary, class long, cluster long, blocks long")
     own = F.pmod(F.xxhash64("class"), F.col("blocks"))
-    dealt = (placed.join(blocks, "cluster").select("cluster", "class", "members", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    dealt = (sets.select("cluster", "class", "members", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
              .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"), "class", "members"))
     links = dealt.groupBy("cluster", "i", "j").applyInArrow(_compare(percent), "a long, b long").where("a != b")
     at = connected_components(links).select(F.col("node").alias("class"), "component")

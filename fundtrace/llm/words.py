@@ -133,3 +133,13 @@ def word_hashes(column: pa.Array | pa.ChunkedArray, ends_word: np.ndarray = WHIT
     if not parts:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate([h for h, _ in parts]), np.concatenate([c for _, c in parts])
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Bytes of an integer array, all lowest bytes first; sorted or small values then compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).reshape(-1).view(kind)
