@@ -261,4 +261,7 @@ def keep_one_of_each(docs: DataFrame, percent: int = PERCENT, width: int = SHING
     Documents without words, or without an id, all stay.
     """
     links = link_documents(docs, percent, width)
-    return docs.join(links.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies, _ = scratch_table(links.where("component_id < doc_id").select("doc_id").distinct(), "copies")
+    if copies.count() <= BROADCAST_MEMBERS:
+        copies = F.broadcast(copies)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
