@@ -18,6 +18,7 @@ members. It returns one link per set, so no list of pairs is ever written.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,9 @@ PERCENT = 85
 #: Ratio of the largest to the smallest set size of a band.
 BAND_RATIO = 1.3
 #: Hashes and sets in a block of a cluster, and columns of the matrices that count common hashes.
-BLOCK_HASHES, BLOCK_SETS, MATRIX_COLUMNS = 500_000, 2048, 2048
+BLOCK_HASHES, BLOCK_SETS, MATRIX_COLUMNS = 1_000_000, 4096, 1024
+#: A hash that more sets of a block hold is counted by matrix products.
+FEW_OWNERS = 12
 #: Documents whose ids are sent to every executor to pick their texts, at about 50 bytes each; more are joined by a shuffle.
 BROADCAST_MEMBERS = 500_000
 #: Cells that one range of hashes holds, on average.
@@ -191,27 +194,38 @@ def _compare(percent: int):
         sets = [np.frombuffer(m.as_buffer(), np.uint64) for m in table["members"]]
         size, left = np.array([len(m) for m in sets]), int((table["side"].to_numpy() == 0).sum())
         rows, columns = slice(0, left), slice(left, None) if left < len(sets) else slice(0, left)
-        # Only what several sets hold can be common to two of them.
+        # What few sets hold is counted pair by pair, the rest by matrix products.
         _, at, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        number = np.cumsum(n > 1) - 1
-        keep = n[at] > 1
-        owner, at = np.repeat(np.arange(len(sets)), size)[keep], number[at[keep]]
+        number = np.cumsum(n > FEW_OWNERS) - 1
+        owner = np.repeat(np.arange(len(sets)), size)
         order = np.argsort(at, kind="stable")
         owner, at = owner[order], at[order]
         common = np.zeros((left, len(size[columns])), np.float32)
+        shift = columns.start or 0
+        starts = np.cumsum(n) - n
+        for few in range(2, FEW_OWNERS + 1):
+            holders = owner[starts[n == few][:, None] + np.arange(few)]
+            for i, j in itertools.product(range(few), repeat=2):
+                a, b = holders[:, i], holders[:, j]
+                pair = (a < left) & (b >= shift)
+                np.add.at(common, (a[pair], b[pair] - shift), 1)
+        keep = n[at] > FEW_OWNERS
+        owner, at = owner[keep], number[at[keep]]
         for first in range(0, int(at[-1]) + 1 if len(at) else 0, MATRIX_COLUMNS):
             a, b = np.searchsorted(at, (first, first + MATRIX_COLUMNS))
             has = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
             has[owner[a:b], at[a:b] - first] = 1
             common += has[rows] @ has[columns].T
         linked = 100 * common >= percent * (size[rows, None] + size[columns] - common)
-        label, before = classes.copy(), None
-        top = np.iinfo(np.int64).max
+        before = None
+        # Ranks stand for the classes, to keep the tables below small.
+        label = np.argsort(np.argsort(classes)).astype(np.int32)
+        top = np.int32(len(label))
         while before is None or (label != before).any():
             before = label.copy()
             label[rows] = np.minimum(label[rows], np.where(linked, label[columns], top).min(1, initial=top))
             label[columns] = np.minimum(label[columns], np.where(linked, label[rows, None], top).min(0, initial=top))
-        return pa.table({"a": classes, "b": label})
+        return pa.table({"a": classes, "b": np.sort(classes)[label]})
     return of
 
 
