@@ -11,19 +11,20 @@ symmetric difference, and similar sets of a given size band differ in fewer than
 pair that can link. The pairs found are then verified on the sets themselves.
 
 Equal sets form one class before anything is joined. Sets that agree in a cell,
-directly or through others, form a cluster. A cluster is cut into blocks of bounded
-size, and each pair of blocks is verified as one matrix product that counts common
-members. It returns one link per set, so no list of pairs is ever written.
+directly or through others, form a cluster. A cluster is cut by set size into blocks
+of bounded size, and blocks whose sets can be similar are verified by matrix products
+that count common members. It returns one link per set, so no list of pairs is ever written.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrace.llm.components import connected_components
@@ -36,6 +37,8 @@ PERCENT = 85
 BAND_RATIO = 1.3
 #: Hashes and sets in a block of a cluster, and columns of the matrices that count common hashes.
 BLOCK_HASHES, BLOCK_SETS, MATRIX_COLUMNS = 1_000_000, 4096, 1024
+#: Width of a range of set sizes, in ratios that similar sets can have at most; over 1 to allow for rounding.
+SIZE_STEP = 1.001
 #: A hash that more sets of a block hold is counted by matrix products.
 FEW_OWNERS = 12
 #: Documents whose ids are sent to every executor to pick their texts, at about 50 bytes each; more are joined by a shuffle.
@@ -126,8 +129,8 @@ def _classes(width: int):
 def _cells(width: int, percent: int, ranges: int):
     """Cell keys with the classes that have them, cut into hash ranges.
 
-    A key that several classes of a batch have is known to be shared. Those entries
-    go to a range of their own (negative); the hash range gets one entry, marked so.
+    If several classes of a batch have a key, its hash range gets one of them. The
+    others are linked with that one here, in a row with a negative range and no keys.
     """
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = Bands(percent)
@@ -143,45 +146,49 @@ def _cells(width: int, percent: int, ranges: int):
             order = np.argsort(keys)
             keys, classes = keys[order], classes[order]
             first = np.concatenate([[True], keys[1:] != keys[:-1]])
-            shared = ~first
-            shared[:-1] |= ~first[1:]
-            rows = []
-            if shared.any():
-                rows.append((-1 - int(keys[0] >> np.uint64(34)), keys[shared], classes[shared], np.zeros(0, bool)))
-            keys, classes, shared = keys[first], classes[first], shared[first]
+            chosen = classes[first][np.cumsum(first) - 1]
+            links = _distinct_links(classes, chosen)
+            rows = [(-1 - int(keys[0] >> np.uint64(34)), keys[:0], links.reshape(-1))] if links.size else []
+            keys, classes = keys[first], classes[first]
             cuts = [*np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(ranges)], np.uint64)), len(keys)]
-            rows += [(r, keys[a:b], classes[a:b], shared[a:b]) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            rows += [(r, keys[a:b], classes[a:b]) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             named = [np.unique(r[2], return_inverse=True) for r in rows]
             yield pa.record_batch({
                 "range": pa.array([r[0] for r in rows], pa.int64()), "keys": pa.array([pack(r[1]) for r in rows], pa.binary()),
                 "classes": pa.array([names.tobytes() for names, _ in named], pa.binary()),
-                "which": pa.array([pack(at.astype(np.uint32)) for _, at in named], pa.binary()), "shared": pa.array([r[3].tobytes() for r in rows], pa.binary())})
+                "which": pa.array([pack(at.astype(np.uint32)) for _, at in named], pa.binary())})
     return of
 
 
-def _shared(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """The keys of a range that at least two classes have, with those classes."""
-    keys = np.concatenate([unpack(x.as_buffer(), np.uint64) for x in table["keys"]])
-    classes = np.concatenate([np.frombuffer(names.as_buffer(), np.int64)[unpack(at.as_buffer(), np.uint32)] for names, at in zip(table["classes"], table["which"])])
-    known = np.concatenate([np.frombuffer(x.as_buffer(), bool) for x in table["shared"]])
-    if key[0].as_py() >= 0:
-        order = np.argsort(keys, kind="stable")
-        keys, classes, known = keys[order], classes[order], known[order]
+def _distinct_links(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The distinct pairs of ``a`` and ``b`` whose ends differ, one per row."""
+    pairs = np.stack([a, b], 1)[a != b]
+    return np.unique(pairs, axis=0)
+
+
+def _agreeing(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+    """Links between the classes that have a key of the range in common, each with the smallest of them."""
+    classes = [np.frombuffer(names.as_buffer(), np.int64)[unpack(at.as_buffer(), np.uint32)] for names, at in zip(table["classes"], table["which"])]
+    if key[0].as_py() < 0:
+        links = np.concatenate([c.reshape(-1, 2) for c in classes])
+    else:
+        keys, held = np.concatenate([unpack(x.as_buffer(), np.uint64) for x in table["keys"]]), np.concatenate(classes)
+        order = np.argsort(keys)
+        keys, held = keys[order], held[order]
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        several = (np.minimum.reduceat(classes, starts) != np.maximum.reduceat(classes, starts)) | np.logical_or.reduceat(known, starts)
-        keep = np.repeat(several, np.diff(np.append(starts, len(keys))))
-        keys, classes = keys[keep], classes[keep]
-    return pa.table({"key": keys.view(np.int64), "class": classes})
+        least = np.repeat(np.minimum.reduceat(held, starts), np.diff(np.append(starts, len(keys))))
+        links = _distinct_links(held, least)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def _members(width: int):
-    """The sets of rows of ``(text, class, cluster, blocks)``, in place of their texts."""
+    """The sets of rows of ``(text, class, ...)``, in place of their texts."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"], width))
             # Rows that share an id may have another text than the one meant.
             meant = [len(m) > 0 and _class_of(m) == c for m, c in zip(sets, batch["class"].to_pylist())]
-            out = batch.set_column(0, "members", pa.array([m.tobytes() for m in sets], pa.binary()))
+            out = batch.set_column(0, "members", pa.array([pack(m) for m in sets], pa.binary()))
             yield out.filter(pa.array(meant, pa.bool_()))
     return of
 
@@ -191,7 +198,7 @@ def _compare(percent: int):
     def of(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by([("side", "ascending"), ("class", "ascending")])
         classes = table["class"].to_numpy()
-        sets = [np.frombuffer(m.as_buffer(), np.uint64) for m in table["members"]]
+        sets = [unpack(m.as_buffer(), np.uint64) for m in table["members"]]
         size, left = np.array([len(m) for m in sets]), int((table["side"].to_numpy() == 0).sum())
         rows, columns = slice(0, left), slice(left, None) if left < len(sets) else slice(0, left)
         # What few sets hold is counted pair by pair, the rest by matrix products.
@@ -229,6 +236,41 @@ def _compare(percent: int):
     return of
 
 
+def _blocks(placed: DataFrame) -> DataFrame:
+    """How the sets of each ``(cluster, step)`` are compared, a step being a range of set sizes.
+
+    Similar sets lie in the same step or in adjacent ones. Consecutive steps form a
+    ``unit`` of about one block, cut into ``parts`` if it is larger. Where a unit
+    ends, its last step is also compared with the first of the next: ``above`` and
+    ``below`` are the parts of that neighbour, or 0, and ``own_parts`` those of the step.
+    """
+    size = F.greatest(F.sum("n") / BLOCK_HASHES, F.count(F.lit(1)) / BLOCK_SETS)
+    steps = Window.partitionBy("cluster").orderBy("step")
+    before = F.coalesce(F.sum("size").over(steps.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    sized = placed.groupBy("cluster", "step").agg(size.alias("size")).withColumn("unit", F.floor(before)).withColumn("own_parts", F.ceil("size"))
+
+    def neighbour(of, by: int):
+        apart = (of("step").over(steps) == F.col("step") + by) & (of("unit").over(steps) != F.col("unit"))
+        return F.when(apart, of("own_parts").over(steps)).otherwise(0)
+
+    return sized.select("cluster", "step", "unit", F.ceil(F.sum("size").over(Window.partitionBy("cluster", "unit"))).alias("parts"), "own_parts",
+                        neighbour(F.lead, 1).alias("above"), neighbour(F.lag, -1).alias("below"))
+
+
+def _places() -> Column:
+    """The comparisons that a set takes part in: within its unit, and with the steps next to it in other units."""
+    def each(n: str, place) -> Column:
+        return F.slice(F.transform(F.sequence(F.lit(0).cast("long"), F.col(n)), place), F.lit(1), F.col(n).cast("int"))
+
+    def place(job: Column, i: Column, j: Column, side: Column) -> Column:
+        return F.struct(job.alias("job"), i.alias("i"), j.alias("j"), side.cast("int").alias("side"))
+
+    own, part = F.pmod(F.xxhash64("class"), F.col("parts")), F.pmod(F.xxhash64("class"), F.col("own_parts"))
+    return F.concat(each("parts", lambda o: place(F.col("unit"), F.least(own, o), F.greatest(own, o), own > o)),
+                    each("above", lambda o: place(-1 - F.col("step"), part, o, F.lit(0))),
+                    each("below", lambda o: place(-F.col("step"), o, part, F.lit(1))))
+
+
 def link_documents(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -243,25 +285,22 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     classes, _ = scratch_table(docs.mapInArrow(_classes(width), "doc_id long, n_shingles long, class long"), "classes")
     total = classes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     ranges = max(1, total // (3 * RANGE_CELLS))
-    shared, _ = scratch_table(
-        docs.select("text").mapInArrow(_cells(width, percent, ranges), "range long, keys binary, classes binary, which binary, shared binary")
-        .groupBy("range").applyInArrow(_shared, "key long, class long").distinct(), "shared")
+    agreeing = (docs.select("text").mapInArrow(_cells(width, percent, ranges), "range long, keys binary, classes binary, which binary")
+                .groupBy("range").applyInArrow(_agreeing, "a long, b long"))
 
     # What shares a cell, directly or through others, is a cluster; only its members can link.
-    hubs = shared.groupBy("key").agg(F.min("class").alias("b"))
-    near, _ = scratch_table(connected_components(shared.join(hubs, "key").select(F.col("class").alias("a"), "b")), "clusters")
+    near = connected_components(agreeing).select(F.col("node").alias("class"), F.col("component").alias("cluster"))
     one = classes.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("chosen"), F.max("n_shingles").alias("n"))
-    placed = near.select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(one, "class")
-    blocks = placed.groupBy("cluster").agg(F.ceil(F.greatest(F.sum("n") / BLOCK_HASHES, F.count(F.lit(1)) / BLOCK_SETS)).alias("blocks"))
-    members, _ = scratch_table(placed.join(blocks, "cluster").select("class", "cluster", "chosen", "blocks"), "members")
-    if members.count() <= BROADCAST_MEMBERS:
+    step = F.floor(F.log("n") / (SIZE_STEP * math.log(100 / percent)))
+    placed, _ = scratch_table(near.join(one, "class").withColumn("step", step), "clusters")
+    blocks, _ = scratch_table(_blocks(placed), "blocks")
+    members = placed.join(blocks, ["cluster", "step"]).select("class", "cluster", "chosen", "step", "unit", "parts", "own_parts", "above", "below")
+    if placed.count() <= BROADCAST_MEMBERS:
         members = F.broadcast(members)
-    texts = docs.join(members, F.col("doc_id").eqNullSafe(F.col("chosen")))
-    sets = texts.select("text", "class", "cluster", "blocks").mapInArrow(_members(width), "members binary, class long, cluster long, blocks long")
-    own = F.pmod(F.xxhash64("class"), F.col("blocks"))
-    dealt = (sets.select("cluster", "class", "members", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-             .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"), "class", "members"))
-    links = dealt.groupBy("cluster", "i", "j").applyInArrow(_compare(percent), "a long, b long").where("a != b")
+    texts = docs.join(members, F.col("doc_id").eqNullSafe(F.col("chosen"))).drop("doc_id", "chosen")
+    sets = texts.mapInArrow(_members(width), "members binary, class long, cluster long, step long, unit long, parts long, own_parts long, above long, below long")
+    links = (sets.select("cluster", "class", "members", F.explode(_places()).alias("at")).select("cluster", "at.*", "class", "members")
+             .groupBy("cluster", "job", "i", "j").applyInArrow(_compare(percent), "a long, b long").where("a != b"))
     at = connected_components(links).select(F.col("node").alias("class"), "component")
 
     placed = classes.join(at, "class", "left").withColumn("component", F.coalesce("component", "class"))

@@ -67,6 +67,20 @@ def test_near_copies_match_brute_force(docs, texts, percent, width):
     assert got == {i: (len(s), low[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_across_blocks(spark, monkeypatch):
+    """Large clusters are cut by set size; no link between blocks may be lost."""
+    monkeypatch.setattr(parity_join, "BLOCK_SETS", 5)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join(words[: 30 + i // 2] + [f"end{i % 3}"])) for i in range(60)]
+    sets = {i: {tuple(t.split()[j:j + 4]) for j in range(len(t.split()) - 3)} for i, t in rows}
+    least = {i: i for i, _ in rows}
+    for _ in rows:
+        for i, a in sets.items():
+            least[i] = min(least[j] for j, b in sets.items() if 100 * len(a & b) >= 85 * len(a | b))
+    got = parity_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == least
+
+
 def test_language_model_base_score(docs, texts):
     held = F.col("doc_id") % 4 == 1
     rows = {r["doc_id"]: r for r in interpolated_lm.score_documents(docs, held).collect()}
