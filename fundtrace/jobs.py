@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.operators.dedupe import dedupe_rows as _dedupe_rows
 from fundtrace.operators.dedupe import keep_first
-from fundtrace.plans import analysis, donors, gifts, loads, lobbying, network, org527, outputs
+from fundtrace.plans import analysis, donors, gifts, influence, loads, lobbying, network, org527, outputs
 from fundtrace.session import work_path
 from fundtrace.plans.tabulation import Tabulation
 from fundtrace.plans.tabulation import distinct_codes as _distinct_codes
@@ -420,3 +420,29 @@ def office_industry_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Candidate money per cycle, office sought (House, Senate, President) and industry."""
     tab = _tab(spark, base_dir)
     return analysis.office_industry_totals(tab.candidate_totals, tab.cands_first)
+
+
+# -- who stands behind the money --------------------------------------------------------------
+
+def candidate_funding_mix_by_office(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The median share of each industry in the money of House, Senate and presidential candidates."""
+    tab = _tab(spark, base_dir)
+    return influence.funding_mix_by_office(analysis.candidate_industry_shares(tab.candidate_totals), tab.cands_first)
+
+
+def industry_flow_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Money from sectors through party committees to candidates."""
+    tab = _tab(spark, base_dir)
+    sectors = keep_first(tab.tables.ordered("catcodes"), ["Catcode"])
+    return influence.industry_flow_edges(tab.party_outflows, tab.party_receipts, tab.committee_to_candidate, sectors)
+
+
+def infer_missing_industries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gifts filed without an industry code, with the likeliest one."""
+    return influence.infer_missing_industries(scan_individuals(spark, base_dir), distinct_codes(spark, base_dir).where("do_not_aggregate"))
+
+
+def lobbying_client_spend_vs_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lobbying income per client and year next to the gifts of the client's employees."""
+    return influence.client_spend_vs_contributions(
+        lobbying_income_by_client(spark, base_dir), Tables(spark, base_dir).lobby_clients, feeds.scan_individuals(Tables(spark, base_dir).indivs, "support"))

@@ -9,10 +9,9 @@ person with high confidence:
 - its normalised name together with its normalised employer, when the employer
   is a real name and not a placeholder such as ``N/A``, ``RETIRED`` or ``SELF-EMPLOYED``.
 
-Rows and keys form a graph with one edge from each row to each of its keys;
-connected clusters of that graph are donors. Linking through shared key nodes,
-instead of comparing rows pairwise, keeps the work linear in the number of rows
-even when one key is shared by a very large number of them.
+Keys that occur on one row are linked, and connected clusters of keys are donors.
+The graph holds each distinct combination of keys once, however many gifts carry
+it; the rows are joined to their donor once, at the end.
 
 Name normalisation: upper case, accented Latin letters folded to their base
 letter, anything but letters, commas and spaces dropped, name suffixes and
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.functions.columns import in_list
 from fundtrace.plans import network
+from fundtrace.session import materialize
 
 # Accented capitals and the letters they fold to, position by position.
 ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖØÙÚÛÜÝ"
@@ -74,14 +74,13 @@ def gift_rows(indivs_ordered: DataFrame) -> DataFrame:
     return indivs_ordered.withColumn("row_id", row_id)
 
 
-def match_keys(rows: DataFrame) -> DataFrame:
-    """(row_id, key) edges: every match key a gift row carries."""
+def match_keys() -> Column:
+    """The match keys that a gift row carries, as an array."""
     nk = name_key()
     contrib = F.when(F.col("ContribID").isNotNull() & (F.col("ContribID") != ""), F.concat(F.lit("k:id:"), F.col("ContribID")))
     by_zip = F.when(nk.isNotNull() & zip5().isNotNull(), F.concat(F.lit("k:nz:"), nk, F.lit("|"), zip5()))
     by_employer = F.when(nk.isNotNull() & employer_key().isNotNull(), F.concat(F.lit("k:ne:"), nk, F.lit("|"), employer_key()))
-    keys = F.filter(F.array(contrib, by_zip, by_employer), lambda k: k.isNotNull())
-    return rows.select("row_id", F.explode(keys).alias("key"))
+    return F.filter(F.array(contrib, by_zip, by_employer), lambda k: k.isNotNull())
 
 
 def resolve_donors(indivs_ordered: DataFrame) -> DataFrame:
@@ -92,18 +91,19 @@ def resolve_donors(indivs_ordered: DataFrame) -> DataFrame:
     ``cluster_rows`` counts the gift rows in the cluster and ``n_ids`` the
     distinct donor ids it joins.
     """
-    rows = gift_rows(indivs_ordered)
-    edges = match_keys(rows)
-    comp = network.connected_components(edges, "row_id", "key", group=())
-    row_comp = rows.select("row_id", "Cycle", "FECTransID", "ContribID", "Contrib", "Zip", "Employer").join(
-        comp.select(F.col("node_id").alias("row_id"), "component_id"), "row_id", "left"
-    ).withColumn("component_id", F.coalesce("component_id", "row_id"))
+    rows = gift_rows(indivs_ordered).withColumn("keys", match_keys())
+    first = F.get("keys", F.lit(0))
+    edges = rows.where(F.size("keys") > 0).select("keys").distinct().select(first.alias("a"), F.explode("keys").alias("b"))
+    comp = materialize(network.connected_components(edges, "a", "b", group=()).select(F.col("node_id").alias("first"), "component_id"), "donor_keys")
+    row_comp = materialize(
+        rows.select("row_id", "Cycle", "FECTransID", "ContribID", "Contrib", first.alias("first")).join(comp, "first", "left")
+        .withColumn("component_id", F.coalesce("component_id", "row_id")).drop("first"), "donor_rows")
     has_id = F.col("ContribID").isNotNull() & (F.col("ContribID") != "")
-    per = row_comp.groupBy("component_id").agg(
+    per = materialize(row_comp.groupBy("component_id").agg(
         F.count(F.lit(1)).alias("cluster_rows"),
         F.count_distinct(F.when(has_id, F.col("ContribID"))).alias("n_ids"),
         F.min(F.when(has_id, F.col("ContribID"))).alias("_min_id"),
-    )
+    ), "donors")
     out = row_comp.join(per, "component_id")
     donor = F.coalesce(F.col("_min_id"), F.concat(F.lit("C:"), F.col("component_id")))
     return out.select(

@@ -10,6 +10,8 @@ small aggregate per round decides whether to stop.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,13 @@ from fundtrace.session import discard, scratch_table
 
 # Largest change of any industry mix at which the multi-hop iteration stops.
 MIX_TOLERANCE = 1e-12
-# Doubling rounds allowed; 60 rounds cover 2^60 single steps. A mix still moving
-# after that has no stable value (refunds can make it diverge) and is an error.
-MAX_MIX_ROUNDS = 60
+# Refunds can leave a loop of committees without a stable mix. Its terms then grow
+# past any bound, or still move after 2^60 single steps; in double precision, every
+# mix that has a stable value has reached it by then.
+DIVERGED = 1e100
+SETTLED_ROUNDS = 60
+
+_log = logging.getLogger(__name__)
 
 
 class _Rounds:
@@ -47,7 +53,7 @@ class _Rounds:
 
 
 def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: DataFrame, party_codes: DataFrame,
-                          tolerance: float = MIX_TOLERANCE, max_rounds: int = MAX_MIX_ROUNDS) -> DataFrame:
+                          tolerance: float = MIX_TOLERANCE) -> DataFrame:
     """Money per (Cycle, recipient, industry) with party money traced through any number of party hops.
 
     For party committees ``c`` (those with receipts), ``R[c,i]`` are receipts
@@ -63,6 +69,8 @@ def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: Data
     non-negative money that term bounds every single-step change it covers.
     ``P`` lives on pairs of party committees of one cycle, which the money
     between party committees keeps sparse outside strongly connected groups.
+    Cycles settle independently. Committees without a stable mix are logged with
+    their cycle, and their spending is attributed to no industry.
     Each recipient outside the party committees then gets its direct money plus
     ``sum_c outflow[c,r] * x[c,i]``.
     """
@@ -90,22 +98,30 @@ def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: Data
 
     rounds = 0
     while True:
-        if rounds >= max_rounds:
-            raise RuntimeError(f"industry mix did not settle within {max_rounds} rounds")
         added = rounds_io.keep(
             p_mat.join(s_mix.withColumnRenamed("committee", "source"), ["Cycle", "source"])
             .groupBy(*keys, "industry").agg(F.sum(F.col("a") * F.col("v")).alias("v"))
         )
-        change = added.agg(F.max(F.abs("v"))).first()[0]
+        changes = {r[0]: r[1] for r in added.groupBy("Cycle").agg(F.coalesce(F.max(F.abs("v")), F.lit(0.0))).collect()}
         previous = s_mix
         s_mix = rounds_io.keep(s_mix.unionByName(added).groupBy(*keys, "industry").agg(F.sum("v").alias("v")))
-        rounds_io.drop(previous, added)
         rounds += 1
-        if change is None or change <= tolerance:
+        unstable = [c for c, v in changes.items() if not v < DIVERGED or (rounds >= SETTLED_ROUNDS and v > tolerance)]
+        if unstable:
+            lost = rounds_io.keep(added.where(F.col("Cycle").isin(unstable) & (F.abs("v") > tolerance)).select(*keys).distinct())
+            for c in unstable:
+                names = [r[0] for r in lost.where(F.col("Cycle") == c).select("committee").orderBy("committee").limit(20).collect()]
+                _log.warning("cycle %s: no stable industry mix for party committees %s", c, ", ".join(names))
+            unsettled = s_mix
+            s_mix = rounds_io.keep(s_mix.join(lost, keys, "left_anti"))
+            rounds_io.drop(unsettled, lost)
+        rounds_io.drop(previous, added)
+        moving = [c for c, v in changes.items() if v > tolerance and c not in unstable]
+        if not moving:
             break
         previous = p_mat
         p_mat = rounds_io.keep(
-            p_mat.alias("l").join(p_mat.alias("m"), (F.col("l.Cycle") == F.col("m.Cycle")) & (F.col("l.source") == F.col("m.committee")))
+            p_mat.where(F.col("Cycle").isin(moving)).alias("l").join(p_mat.alias("m"), (F.col("l.Cycle") == F.col("m.Cycle")) & (F.col("l.source") == F.col("m.committee")))
             .groupBy(F.col("l.Cycle").alias("Cycle"), F.col("l.committee").alias("committee"), F.col("m.source").alias("source"))
             .agg(F.sum(F.col("l.a") * F.col("m.a")).alias("a"))
         )

@@ -103,7 +103,7 @@ def audit_sample(resolved: DataFrame, size: int = AUDIT_SIZE, seed: int | None =
 def write_audit_csv(sample: DataFrame, path: str) -> None:
     """The sample as CSV with a header; padded codes such as ``'15 '`` keep their blanks."""
     (
-        sample.coalesce(1).write.mode("overwrite")
+        sample.repartition(1).write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.functions.columns import money_sum
 from fundtrace.operators import direction
+from fundtrace.session import discard, scratch_table
 from fundtrace.sources import feeds, filings
 from fundtrace.sources.tables import table_path
 
@@ -29,6 +30,11 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of ``base_dir`` as a stream of its arriving Parquet files.
 
@@ -56,21 +62,20 @@ def _replace_keys(batch: DataFrame, table: str, keys: list[str], batch_id: int,
     """Replaces the rows of ``keys`` present in ``batch`` in the Parquet table at ``table``.
 
     The new ``Cycle`` partitions are staged under ``staging/batch=<id>`` and then
-    swapped in with dynamic partition overwrite; a replayed batch stages and
-    swaps the same rows again.
+    swapped in with dynamic partition overwrite. A stop during the swap can leave
+    the table without a partition. The batch is then replayed, and its finished
+    staged copy is swapped in again without reading the damaged table.
     """
     spark = batch.sparkSession
     staged = f"{staging}/batch={batch_id}"
-    try:
-        old = spark.read.parquet(table).select(*batch.columns)
-        old = old.join(batch.select("Cycle").distinct(), "Cycle", "left_semi")
-        kept = old.join(batch.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(batch)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        merged = batch
-    merged.write.mode("overwrite").parquet(staged)
+    if not _exists(spark, f"{staged}/_SUCCESS"):
+        merged, made = scratch_table(batch, "stream_batch")
+        if _exists(spark, table):
+            old = spark.read.parquet(table).select(*batch.columns)
+            old = old.join(merged.select("Cycle").distinct(), "Cycle", "left_semi")
+            merged = old.join(merged.select(*keys), keys, "left_anti").unionByName(merged)
+        merged.write.mode("overwrite").parquet(staged)
+        discard(spark, made)
     (
         spark.read.parquet(staged).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("Cycle").parquet(table)
