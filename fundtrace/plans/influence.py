@@ -31,7 +31,8 @@ def funding_mix_by_office(shares: DataFrame, cands_first: DataFrame) -> DataFram
     """
     letter = F.substring("FECCandID", 1, 1)
     office = F.coalesce(*[F.when(letter == k, F.lit(v)) for k, v in OFFICES.items()])
-    s = shares.where(F.col("share").isNotNull()).join(cands_first.select("Cycle", "CID", office.alias("office")), ["Cycle", "CID"], "left")
+    offices = cands_first.select("Cycle", "CID", office.alias("office"))
+    s = materialize(shares.where(F.col("share").isNotNull()).join(offices, ["Cycle", "CID"], "left"), "office_shares")
     group = ["Cycle", "office"]
     everyone = s.groupBy(*group).agg(F.count_distinct("CID").alias("n_candidates"))
     funded = s.groupBy(*group, "industry").agg(F.count(F.lit(1)).alias("n_funded"))
