@@ -12,15 +12,13 @@ Everything is built from Spark's own functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrace.session import scratch_table
 
-#: Template words in a hashed run, and the distance between the runs taken from a document.
-RUN, STRIDE = 6, 3
-#: Words in a run that are not slots, at least.
-FIXED_WORDS = 3
+#: Template words in a hashed run, and how many of them are not slots, at least.
+RUN, FIXED_WORDS = 6, 3
 #: Share of the question's template words that a copy has to cover.
 COVERED = 0.5
 #: Runs of the benchmark that are sent to every executor, at 16 bytes each; more are joined by a shuffle.
@@ -42,11 +40,40 @@ def template_words(text: Column, values: bool = False) -> Column:
     return F.filter(F.split(F.lower(marked), _BETWEEN), lambda w: w != "")
 
 
-def _runs(words: Column, stride: int) -> Column:
-    """``(at, hash)`` of the runs that start at every ``stride``-th word."""
-    n = F.size(words)
-    starts = F.when(n >= RUN, F.sequence(F.lit(1), F.greatest(n - RUN + 1, F.lit(1)), F.lit(stride)))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, RUN)).alias("run")))
+def _runs(templates: DataFrame, *keep: str) -> DataFrame:
+    """``(*keep, at, length, run)``: place, length and hash of the runs in the array ``words``.
+
+    These are all runs of ``RUN`` words, and for every word that is no slot the run up
+    to the end of the ``FIXED_WORDS`` that start with it, if that is longer. So every part of a text
+    with enough words of both kinds holds a run that has enough of them too.
+    """
+    fixed = F.filter(F.transform("words", lambda w, i: F.when(w >= "\x04", i + 1)), lambda i: i.isNotNull())
+    n = F.size("words")
+    near = F.transform(F.sequence(F.lit(1), F.greatest(n - RUN + 1, F.lit(1))), lambda i: F.struct(i.alias("at"), F.lit(RUN).alias("length")))
+    far = F.filter(F.transform("fixed", lambda p, k: F.struct(p.alias("at"), (F.get("fixed", k + FIXED_WORDS - 1) - p + 1).alias("length"))), lambda r: r["length"] > RUN)
+    hashed = F.transform(F.concat(near, far), lambda r: F.struct(r["at"].alias("at"), r["length"].alias("length"), F.xxhash64(F.slice("words", r["at"], r["length"])).alias("run")))
+    return templates.withColumn("fixed", fixed).select(*keep, F.explode(F.when(n >= RUN, hashed)).alias("r")).select(*keep, "r.*")
+
+
+def _asked(items: DataFrame) -> DataFrame:
+    """``(item, at_item, run, whole)``: the runs by which questions are found.
+
+    Where no run has enough words that are not slots, those with the most are taken,
+    and ``whole`` says that they only count if the document has the whole template.
+    """
+    words = F.transform("question", _plain)
+    # The first word is taken for a name where a document has it after a colon or a comma.
+    named = F.concat(F.array(F.lit("\x02")), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))))
+    runs = _runs(items.select("item", F.posexplode(F.array(words, named)).alias("form", "words")), "item", "form", "words")
+    fixed = F.size(F.filter(F.slice("words", F.col("at"), F.col("length")), lambda w: w >= "\x04"))
+    return (runs.withColumn("fixed", fixed).withColumn("most", F.max("fixed").over(Window.partitionBy("item", "form")))
+            .where(F.col("fixed") >= F.least("most", F.lit(FIXED_WORDS)))
+            .groupBy("item", F.col("at").alias("at_item"), "run").agg(F.min(F.col("fixed") < FIXED_WORDS).alias("whole")))
+
+
+def _plain(word: Column) -> Column:
+    """A template word without the value of its slot."""
+    return F.when(word < "\x04", F.substring(word, 1, 1)).otherwise(word)
 
 
 def find_copies(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:
@@ -55,43 +82,41 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``.
     ``covered`` is the share of the question's template words found, ``slots`` the
     number of its slots among them and ``changed`` how many hold another value. A
-    question is found if the document repeats eight of its words in a row and
-    ``covered`` of all. Null and empty texts match nothing, and so do questions of under eight
-    words. Repeated rows with one id and text count once.
+    question is found if the document repeats ``covered`` of its template words, among them six
+    in a row or more that hold three words other than slots. A question without such a part is found
+    by its whole template, and one of slots only by its values. Null and
+    empty texts match nothing, and so do questions of under six template words, of which a number makes two.
+    Repeated rows with one id and text count once.
     """
     items = (benchmark.where("text is not null").dropDuplicates(["item_id", "text"])
              .select("item_id", F.xxhash64("item_id", "text").alias("item"), template_words(F.col("text"), True).alias("question")))
-    plain = lambda w: F.when(w < "\x04", F.substring(w, 1, 1)).otherwise(w)
-    asked = (items.select("item", F.transform("question", plain).alias("words"))
-             .select("item", "words", F.explode(_runs(F.col("words"), 1)).alias("r"))
-             .where(F.size(F.filter(F.slice("words", F.col("r.at"), RUN), lambda w: w >= "\x04")) >= FIXED_WORDS)
-             .select("item", F.col("r.at").alias("at_item"), F.col("r.run").alias("run")))
-    asked, _ = scratch_table(asked, "benchmark")
+    asked, _ = scratch_table(_asked(items), "benchmark")
     if asked.count() <= BROADCAST_RUNS:
         asked = F.broadcast(asked)
 
     known = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
     # The words are a column of their own, so that they are found once and not for each run.
-    hits = (known.select("doc", template_words(F.col("text")).alias("words")).select("doc", F.explode(_runs(F.col("words"), STRIDE)).alias("r")).select("doc", F.col("r.at").alias("at"), F.col("r.run").alias("run"))
-            .join(asked, "run").select("doc", "item", (F.col("at") - F.col("at_item")).alias("shift")).distinct())
+    hits = (_runs(known.select("doc", template_words(F.col("text")).alias("words")), "doc").select("doc", "at", "run")
+            .join(asked, "run").groupBy("doc", "item", (F.col("at") - F.col("at_item")).alias("shift")).agg(F.min("whole").alias("whole")))
     hits, _ = scratch_table(hits, "hits")
 
     texts = (known.join(hits.select("doc").distinct(), "doc", "left_semi").dropDuplicates(["doc"])
              .select("doc", "doc_id", template_words(F.col("text"), True).alias("words")))
     # Each hit compares the whole question with the document's words at the same distance.
+    # A word is also the same if only one of the two texts shows it as a name.
+    bare = lambda w: F.ltrim(w, F.lit("\x02"))
     pairs = (hits.join(texts, "doc").join(items, "item")
-             .select("doc", "doc_id", "item", "item_id", F.size("question").alias("n"),
+             .select("doc", "doc_id", "item", "item_id", "shift", "whole", F.size("question").alias("n"), F.exists("question", lambda w: w >= "\x04").alias("worded"),
                      F.filter(F.transform("question", lambda q, i: F.struct(i.alias("i"), q.alias("asked"), F.get("words", F.col("shift") + i).alias("given"))),
-                              lambda p: plain(p["asked"]) == plain(p["given"])).alias("same"))
-             .groupBy("doc", "item").agg(F.first("doc_id").alias("doc_id"), F.first("item_id").alias("item_id"), F.first("n").alias("n"),
-                                         F.flatten(F.collect_list("same")).alias("same")))
-    slots = F.array_distinct(F.transform(F.filter("same", lambda p: p["asked"] < "\x04"), lambda p: F.struct(p["asked"], p["given"])))
-    one_to_one = lambda name: F.size(F.array_distinct(F.transform("slots", lambda p: p[name]))) == F.size("slots")
-    return (pairs.withColumn("slots", slots)
-            .withColumn("covered", F.size(F.array_distinct(F.transform("same", lambda p: p["i"]))) / F.col("n"))
-            .where((F.col("covered") >= covered) & one_to_one("asked") & one_to_one("given"))
-            .select("doc_id", "item_id", "covered", F.size("slots").alias("slots"),
-                    F.size(F.filter("slots", lambda p: p["asked"] != p["given"])).alias("changed")))
+                              lambda p: (_plain(p["asked"]) == _plain(p["given"])) | (bare(p["asked"]) == bare(p["given"]))).alias("same")))
+    slots = F.array_distinct(F.transform(F.filter("same", lambda p: (p["asked"] < "\x04") & (p["given"] < "\x04")), lambda p: F.struct(p["asked"], p["given"])))
+    one_to_one = lambda pairs: ((F.size(F.array_distinct(F.transform(pairs, lambda p: p["asked"]))) == F.size(pairs))
+                                & (F.size(F.array_distinct(F.transform(pairs, lambda p: p["given"]))) == F.size(pairs)))
+    return (pairs.groupBy("doc", "item").agg(*(F.first(c).alias(c) for c in ("doc_id", "item_id", "n", "worded")), F.min("whole").alias("whole"), F.flatten(F.collect_list("same")).alias("same"))
+            .withColumn("slots", slots).withColumn("covered", F.size(F.array_distinct(F.transform("same", lambda p: p["i"]))) / F.col("n"))
+            .withColumn("changed", F.size(F.filter("slots", lambda p: p["asked"] != p["given"])))
+            .where((F.col("covered") >= F.when(F.col("whole"), 1.0).otherwise(covered)) & (F.col("worded") | (F.col("changed") == 0)) & one_to_one(F.col("slots")))
+            .select("doc_id", "item_id", "covered", F.size("slots").alias("slots"), "changed"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

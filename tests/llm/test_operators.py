@@ -163,6 +163,15 @@ def test_benchmark_questions_with_other_values(spark):
     assert set(got) == {1, 2} and got[1] == 0 and got[2] == 2
 
 
+def test_short_and_number_rich_questions_at_any_place(spark):
+    asks = ["What is 12 times 7 plus 5 minus 3?", "What is the capital of France?", "Solve 12 x + 7 = 31 - 5"]
+    items = spark.createDataFrame(list(enumerate(asks)), "item_id long, text string")
+    before = ["", "Well. ", "So it goes. ", "And so it goes. ", "Question: "]
+    rows = [(10 * i + j, b + a) for i, a in enumerate(asks) for j, b in enumerate(before)] + [(91, "Maria is 12 times 7 years old"), (92, "is 4 times 9 plus 2 minus 1")]
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_copies(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert got == {(10 * i + j, i) for i in range(len(asks)) for j in range(len(before))} | {(92, 0)}
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     x = np.random.default_rng(3).standard_normal((1500, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16), (2003, [1.0])]
