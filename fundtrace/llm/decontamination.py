@@ -81,7 +81,8 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``.
     ``covered`` is the share of the question's template words found, ``slots`` the
-    number of its slots among them and ``changed`` how many hold another value. A
+    number of its slots among them and ``changed`` how many hold another value, at the place
+    that covers most. A
     question is found if the document repeats ``covered`` of its template words, among them six
     in a row or more that hold three words other than slots. A question without such a part is found
     by its whole template, and one of slots only by its values. Null and
@@ -112,11 +113,21 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     slots = F.array_distinct(F.transform(F.filter("same", lambda p: (p["asked"] < "\x04") & (p["given"] < "\x04")), lambda p: F.struct(p["asked"], p["given"])))
     one_to_one = lambda pairs: ((F.size(F.array_distinct(F.transform(pairs, lambda p: p["asked"]))) == F.size(pairs))
                                 & (F.size(F.array_distinct(F.transform(pairs, lambda p: p["given"]))) == F.size(pairs)))
-    return (pairs.groupBy("doc", "item").agg(*(F.first(c).alias(c) for c in ("doc_id", "item_id", "n", "worded")), F.min("whole").alias("whole"), F.flatten(F.collect_list("same")).alias("same"))
-            .withColumn("slots", slots).withColumn("covered", F.size(F.array_distinct(F.transform("same", lambda p: p["i"]))) / F.col("n"))
-            .withColumn("changed", F.size(F.filter("slots", lambda p: p["asked"] != p["given"])))
-            .where((F.col("covered") >= F.when(F.col("whole"), 1.0).otherwise(covered)) & (F.col("worded") | (F.col("changed") == 0)) & one_to_one(F.col("slots")))
-            .select("doc_id", "item_id", "covered", F.size("slots").alias("slots"), "changed"))
+    places = pairs.withColumn("slots", slots).where(one_to_one(F.col("slots"))).withColumn("at", F.transform("same", lambda p: p["i"])).drop("same")
+
+    # Words put in or left out move the rest of a copy. Such parts, less than the question's length
+    # apart, count together as long as their slots agree; other copies in the document stay apart.
+    def join(s: Column, p: Column) -> Column:
+        both = F.array_union(s["slots"], p["slots"])
+        return F.when(one_to_one(both), F.struct(F.array_union(s["at"], p["at"]).alias("at"), both.alias("slots"))).otherwise(s)
+
+    near = F.expr("collect_list(struct(at, slots)) OVER (PARTITION BY doc, item ORDER BY shift * 1000L div n RANGE BETWEEN CURRENT ROW AND 999 FOLLOWING)")
+    return (places.withColumn("near", near).withColumn("copy", F.aggregate("near", F.struct("at", "slots"), join))
+            .withColumn("covered", F.size("copy.at") / F.col("n"))
+            .withColumn("changed", F.size(F.filter("copy.slots", lambda p: p["asked"] != p["given"])))
+            .where((F.col("covered") >= F.when(F.col("whole"), 1.0).otherwise(covered)) & (F.col("worded") | (F.col("changed") == 0)))
+            .groupBy("doc", "item").agg(F.max(F.struct("covered", (-F.col("changed")).alias("kept"), F.size("copy.slots").alias("slots"), "doc_id", "item_id")).alias("best"))
+            .select("best.doc_id", "best.item_id", "best.covered", "best.slots", (-F.col("best.kept")).alias("changed")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -172,6 +172,15 @@ def test_short_and_number_rich_questions_at_any_place(spark):
     assert got == {(10 * i + j, i) for i in range(len(asks)) for j in range(len(before))} | {(92, 0)}
 
 
+def test_several_copies_of_a_question_in_one_document(spark):
+    ask = "A farmer sells {} baskets of ripe apples to Maria for {} dollars and later sells {} baskets to a neighbour in town. "
+    items = spark.createDataFrame([(1, ask.format(12, 30, 12)), (2, "3, 5, 8, 13")], "item_id long, text string")
+    cut = ask.format(7, 45, 7).replace("and later", "and then a good while later")
+    rows = [(1, ask.format(12, 30, 12) + ask.format(7, 45, 7)), (2, ask.format(7, 45, 7) + ask.format(8, 50, 8)), (3, ask.format(7, 45, 8) * 2), (4, cut), (5, "So 3, 5, 8, 13"), (6, "4, 6, 9, 14")]
+    got = {(r["doc_id"], r["item_id"]): (r["covered"], r["changed"]) for r in decontamination.find_copies(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()}
+    assert got == {(1, 1): (1, 0), (2, 1): (1, 2), (4, 1): (1, 2), (5, 2): (1, 0)}
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     x = np.random.default_rng(3).standard_normal((1500, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16), (2003, [1.0])]
