@@ -1,7 +1,8 @@
 """Removing passages that documents share, by hashing every run of consecutive sentences.
 
-A passage is recognised by its runs of ``RUN`` sentences. The first place where a
-run occurs keeps it; every sentence that a later occurrence covers is removed.
+A passage is recognised by its runs of ``RUN`` sentences, or of more if these have few
+words. The first place where a run occurs keeps it; every sentence that a later
+occurrence covers is removed.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtrace.llm.words import Slice, mix, slices
+from fundtrace.llm.words import Slice, slices
 
-#: Sentences in a run, and the words it has to have to count.
+#: Sentences and words in a run, at least.
 RUN, LEAST_WORDS = 3, 12
 #: A longer sentence is cut after every so many words, so that text without full stops has runs too.
 LONGEST_SENTENCE = 12
@@ -42,40 +43,36 @@ def sentences(s: Slice) -> tuple[np.ndarray, np.ndarray]:
     return at, np.diff(np.searchsorted(at, np.append(first, n)))
 
 
-def run_hashes(s: Slice) -> Iterator[np.ndarray]:
-    """For each document, the hash of the run that starts at each sentence; 0 if the run is too short to count."""
+def runs(s: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first sentence, sentence behind the last, and hash of every run; sentences count from the document's start.
+
+    From each sentence a run goes on until it has enough sentences and words. Where no such
+    run ends with a sentence, one that reaches back from it is added, so that runs
+    cover a shared passage up to its last sentence.
+    """
     at, counts = sentences(s)
     bounds = np.append(at, len(s.starts))
-    words = s.hashes()
-    # Position in the sentence tells apart the same words in another order.
-    nth = np.arange(len(words)) - np.repeat(at, np.diff(bounds))
-    one = mix(np.add.reduceat(words * (np.uint64(2) * mix(nth.astype(np.uint64)) + np.uint64(1)), at)) if len(at) else words
-    size = np.diff(bounds)
-    runs = np.zeros(len(at), np.uint64)
-    total = np.zeros(len(at), np.int64)
-    for j in range(RUN):
-        runs[:len(at) - j] += one[j:] * np.uint64(2 * j + 0x9E3779B97F4A7C15)
-        total[:len(at) - j] += size[j:]
-    runs = np.where(total >= LEAST_WORDS, mix(runs), 0).astype(np.uint64)
-    done = 0
-    for n in counts.tolist():
-        out = runs[done:done + n].copy()
-        out[max(0, n - RUN + 1):] = 0
-        yield out
-        done += n
+    doc = np.repeat(np.arange(len(counts)), counts)
+    last = np.cumsum(counts)[doc]
+    zero = last - counts[doc]
+    first = np.arange(len(at))
+    behind = np.maximum(first + RUN, np.searchsorted(bounds, at + LEAST_WORDS))
+    fits = behind <= last
+    ends = np.zeros(len(bounds), bool)
+    ends[behind[fits]] = True
+    back = np.minimum(first + 1 - RUN, np.searchsorted(bounds, bounds[1:] - LEAST_WORDS, "right") - 1)
+    more = (back >= zero) & ~ends[1:]
+    doc, zero = np.concatenate([doc[fits], doc[more]]), np.concatenate([zero[fits], zero[more]])
+    behind, first = np.concatenate([behind[fits], first[more] + 1]), np.concatenate([first[fits], back[more]])
+    return doc, first - zero, behind - zero, s.run_hashes(bounds[first], bounds[behind])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for s in slices(batch["text"]):
-            found = list(run_hashes(s))
-            n = [int(np.count_nonzero(r)) for r in found]
-            every = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            at = np.concatenate([np.arange(len(r)) for r in found]) if found else np.zeros(0, np.int64)
-            keep = every != 0
-            rows = np.repeat(np.arange(s.first, s.first + len(n)), n)
-            yield pa.record_batch([pa.array(every[keep].view(np.int64)), pa.array(at[keep].astype(np.int32)), *(batch[c].take(pa.array(rows)) for c in ("doc_id", "doc"))],
-                                  names=["run", "at", "doc_id", "doc"])
+            doc, first, behind, hashes = runs(s)
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(first << 32 | behind), *(batch[c].take(pa.array(doc + s.first)) for c in ("doc_id", "doc"))],
+                                  names=["run", "span", "doc_id", "doc"])
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +87,8 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i, (a, b) in enumerate(zip(last - counts, last), s.first):
                 n = b - a
                 drop = np.zeros(n, bool)
-                for start in repeated[i] or ():
-                    drop[start:start + RUN] = True
+                for span in repeated[i] or ():
+                    drop[span >> 32:span & 0xFFFFFFFF] = True
                 lo, hi = s.bounds[i - s.first], s.bounds[i - s.first + 1]
                 total.append(n)
                 removed.append(int(drop.sum()))
@@ -113,10 +110,10 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     null; a text that repeats others entirely becomes empty or nearly so.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("doc"))
-    runs = docs.mapInArrow(_runs, "run long, at int, doc_id long, doc long")
-    place = F.struct("doc_id", "doc", "at")
+    runs = docs.mapInArrow(_runs, "run long, span long, doc_id long, doc long")
+    place = F.struct("doc_id", "doc", "span")
     first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("run", "first")
     later = (runs.join(first, "run").where(place != F.col("first"))
-             .groupBy("doc").agg(F.collect_set("at").alias("repeated")))
+             .groupBy("doc").agg(F.collect_set("span").alias("repeated")))
     return docs.join(later, "doc", "left").select("doc_id", "text", "repeated").mapInArrow(
         _clean, "doc_id long, text string, n_sentences long, n_removed long")

@@ -114,6 +114,14 @@ class Slice:
             np.cumsum(_VALUES[self.data] * _Powers.up[:n], out=self._sums[1:])
         return mix((self._sums[ends] - self._sums[starts]) * _Powers.down[starts])
 
+    def run_hashes(self, first: np.ndarray, behind: np.ndarray) -> np.ndarray:
+        """Hashes of the runs of words from index ``first`` to before ``behind``, whatever separates the words."""
+        n = len(self.starts)
+        _Powers.upto(n + 1)
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(self.hashes() * _Powers.up[:n], out=sums[1:])
+        return mix((sums[behind] - sums[first]) * _Powers.down[first] + (behind - first).astype(np.uint64))
+
 
 def slices(column: pa.Array | pa.ChunkedArray, ends_word: np.ndarray = WHITE_SPACE,
            size: int = SLICE_BYTES) -> Iterator[Slice]:

@@ -210,6 +210,13 @@ def test_shared_passages_stay_once(spark):
     assert got == {1: rows[0][1], 2: "Something else here. Goodbye then.", 3: None, 4: ""}
 
 
+def test_shared_passages_of_short_lines_stay_once(spark):
+    lines = "".join(f"line {i}\n" if i % 3 else f"{i}!\n" for i in range(40))
+    rows = [(1, f"Here it starts.\n{lines}Over."), (2, f"And once more.\n{lines}Goodbye then."), (3, "line 1\nline 2\n3!\nNot the same.")]
+    got = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "And once more.\nGoodbye then.", 3: rows[2][1]}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
