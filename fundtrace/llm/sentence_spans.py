@@ -18,7 +18,7 @@ from fundtrace.llm.words import Slice, slices
 
 #: Sentences and words in a run, at least.
 RUN, LEAST_WORDS = 3, 12
-#: A longer sentence is cut after every so many words, so that text without full stops has runs too.
+#: A longer sentence is cut into parts of up to so many words, so that text without full stops has runs too.
 LONGEST_SENTENCE = 12
 
 
@@ -26,6 +26,8 @@ def sentences(s: Slice) -> tuple[np.ndarray, np.ndarray]:
     """Index of the first word of every sentence, and the number of sentences of each document.
 
     A sentence ends after a full stop, question or exclamation mark, and at a line break.
+    A long one is also cut after each word whose hash is the smallest of some ``LONGEST_SENTENCE``
+    words in a row. So equal passages are cut alike wherever they stand in their sentences.
     """
     n = len(s.starts)
     if not n:
@@ -38,8 +40,16 @@ def sentences(s: Slice) -> tuple[np.ndarray, np.ndarray]:
     new[np.searchsorted(s.starts, lines)] = True
     at = np.flatnonzero(new[:n])
     size = np.diff(np.append(at, n))
-    parts = -(-size // LONGEST_SENTENCE)
-    at = np.repeat(at, parts) + (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * LONGEST_SENTENCE
+    if (size > LONGEST_SENTENCE).any():
+        words, m = s.hashes(), n - LONGEST_SENTENCE + 1
+        least, place = words[:m].copy(), np.zeros(m, np.int64)
+        for j in range(1, LONGEST_SENTENCE):
+            place[words[j:j + m] <= least] = j
+            np.minimum(least, words[j:j + m], out=least)
+        inside = np.flatnonzero(np.arange(m) + LONGEST_SENTENCE <= np.repeat(at + size, size)[:m])
+        inside = inside[np.repeat(size > LONGEST_SENTENCE, size)[inside]]
+        new[inside + place[inside] + 1] = True
+        at = np.flatnonzero(new[:n])
     return at, np.diff(np.searchsorted(at, np.append(first, n)))
 
 

@@ -217,6 +217,18 @@ def test_shared_passages_of_short_lines_stay_once(spark):
     assert got == {1: rows[0][1], 2: "And once more.\nGoodbye then.", 3: rows[2][1]}
 
 
+def test_shared_passages_without_full_stops_stay_once(spark):
+    r = np.random.default_rng(5)
+    text = lambda n: " ".join(f"w{i}" for i in r.integers(0, 10**6, n))
+    passage = text(300)
+    rows = [(i, f"{text(40 + i)} {passage} {text(50)}") for i in range(13)]
+    got = {r["doc_id"]: r["text"] for r in sentence_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == rows[0][1]
+    for i, t in rows[1:]:
+        kept = got[i].split()
+        assert kept[:40 + i] == t.split()[:40 + i] and kept[-50:] == t.split()[-50:] and len(kept) <= 90 + i + 48
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
