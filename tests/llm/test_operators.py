@@ -196,6 +196,21 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert set(got) == set(range(0, 1500, 20)) and hits / (75 * 10) >= 0.9
 
 
+@pytest.mark.parametrize("times, visits", [(20, neighbours.VISITS), (1, 1)])
+def test_neighbours_beside_a_long_vector_and_with_few_candidates(spark, times, visits):
+    x = np.random.default_rng(4).standard_normal((1000, 16))
+    x /= np.sqrt((x * x).sum(1, keepdims=True))
+    x[7] *= times
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in neighbours.nearest_neighbours(df, F.col("vec_id") % 20 == 0, 20, visits=visits).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert {q: len(v) for q, v in got.items()} == dict.fromkeys(range(0, 1000, 20), 20)
+    if visits > 1:
+        near = np.argsort(-(x[::20] @ x.T - 100 * (np.arange(0, 1000, 20)[:, None] == np.arange(1000))))[:, :20]
+        assert np.mean([len(got[20 * i] & set(n.tolist())) for i, n in enumerate(near)]) >= 0.9 * 20
+
+
 def test_main_text(spark):
     page = ('<html><head><title>x</title></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav><article><h1>A &amp; B</h1><p>First\n  part of the story, told at some length.</p>'
             '<p>Second <b>part</b>, with more to tell than before.</p></article><div class="comments"><p>Nice story, I liked the first part of it.</p></div><footer>&copy; us</footer></body>')
