@@ -89,6 +89,11 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     empty texts match nothing, and so do questions of under six template words, of which a number makes two.
     Repeated rows with one id and text count once.
     """
+    return _copies(docs, benchmark, covered).drop("doc")
+
+
+def _copies(docs: DataFrame, benchmark: DataFrame, covered: float) -> DataFrame:
+    """What ``find_copies`` returns, with the hash of each document's id and text as ``doc``."""
     items = (benchmark.where("text is not null").dropDuplicates(["item_id", "text"])
              .select("item_id", F.xxhash64("item_id", "text").alias("item"), template_words(F.col("text"), True).alias("question")))
     asked, _ = scratch_table(_asked(items), "benchmark")
@@ -127,9 +132,13 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
             .withColumn("changed", F.size(F.filter("copy.slots", lambda p: p["asked"] != p["given"])))
             .where((F.col("covered") >= F.when(F.col("whole"), 1.0).otherwise(covered)) & (F.col("worded") | (F.col("changed") == 0)))
             .groupBy("doc", "item").agg(F.max(F.struct("covered", (-F.col("changed")).alias("kept"), F.size("copy.slots").alias("slots"), "doc_id", "item_id")).alias("best"))
-            .select("best.doc_id", "best.item_id", "best.covered", "best.slots", (-F.col("best.kept")).alias("changed")))
+            .select("doc", "best.doc_id", "best.item_id", "best.covered", "best.slots", (-F.col("best.kept")).alias("changed")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which ``find_copies`` finds a question; rows without an id are kept."""
-    return docs.join(find_copies(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents in which ``find_copies`` finds a question; rows without an id are kept.
+
+    Another text with the id of such a document stays.
+    """
+    found = _copies(docs, benchmark, COVERED).select("doc").distinct()
+    return docs.join(found, docs["doc_id"].isNotNull() & (F.xxhash64(docs["doc_id"], docs["text"]) == found["doc"]), "left_anti").select(docs.columns)

@@ -309,12 +309,20 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of every group that ``link_documents`` finds.
+    """``docs`` with only one row of every group that ``link_documents`` finds, one with the smallest ``doc_id``.
 
-    Documents without words, or without an id, all stay.
+    Ids may be shared: of repeated rows one stays, and another text with the id of a copy
+    is not touched. Documents without words, or without an id, all stay.
     """
-    links = link_documents(docs, percent, width)
-    copies, _ = scratch_table(links.where("component_id < doc_id").select("doc_id").distinct(), "copies")
+    # Numbers of rows only last once they are written.
+    rows, _ = scratch_table(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    known = rows.where(F.col("doc_id").cast("long").isNotNull())
+    links = link_documents(known.select(F.col("row_key").alias("doc_id"), "text"), percent, width)
+    groups, _ = scratch_table(links.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("component")), "groups")
+    shared = groups.where("component != row_key").select("component").distinct()
+    members = groups.join(shared, "component").join(known.select("row_key", F.col("doc_id").cast("long").alias("doc_id")), "row_key")
+    kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "row_key")).alias("kept")).select("component", F.col("kept.row_key").alias("kept"))
+    copies, _ = scratch_table(members.join(kept, "component").where("row_key != kept").select("row_key"), "copies")
     if copies.count() <= BROADCAST_MEMBERS:
         copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return rows.join(copies, "row_key", "left_anti").select(docs.columns)

@@ -81,6 +81,13 @@ def test_near_copies_across_blocks(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == least
 
 
+def test_one_row_of_each_group_stays_with_shared_ids(spark):
+    copy, other = " ".join(f"a{i}" for i in range(40)), " ".join(f"b{i}" for i in range(40))
+    rows = [(7, copy), (5, copy), (5, copy), (7, other), (None, copy), (8, "")]
+    got = parity_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(5, copy), (7, other), (None, copy), (8, "")], key=str)
+
+
 def test_language_model_base_score(docs, texts):
     held = F.col("doc_id") % 4 == 1
     rows = {r["doc_id"]: r for r in interpolated_lm.score_documents(docs, held).collect()}
@@ -172,6 +179,14 @@ def test_short_and_number_rich_questions_at_any_place(spark):
     assert got == {(10 * i + j, i) for i in range(len(asks)) for j in range(len(before))} | {(92, 0)}
 
 
+def test_text_that_shares_an_id_with_a_copied_question_stays(spark):
+    ask = "What is the capital of France?"
+    rows = [(1, f"Well. {ask}"), (1, "Nothing of that kind is here at all"), (None, ask)]
+    items = spark.createDataFrame([(1, ask)], "item_id long, text string")
+    got = decontamination.drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {tuple(x) for x in got} == set(rows[1:])
+
+
 def test_several_copies_of_a_question_in_one_document(spark):
     ask = "A farmer sells {} baskets of ripe apples to Maria for {} dollars and later sells {} baskets to a neighbour in town. "
     items = spark.createDataFrame([(1, ask.format(12, 30, 12)), (2, "3, 5, 8, 13")], "item_id long, text string")
