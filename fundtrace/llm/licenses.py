@@ -1,7 +1,8 @@
 """Finding licence notices in documents with ordered signature rules.
 
 A few cheap substring tests decide whether a text can hold a notice at all. In
-those that can, each rule runs only if its own keyword occurs. Where detections
+those that can, each rule runs only if its own keyword occurs. Rules see the text with
+wrapped lines joined, as notices often stand in comments. Where detections
 overlap, one that lies inside another of the same or a higher priority is dropped,
 so that "Apache License" inside "Apache License, Version 2.0" doesn't count on its own.
 
@@ -23,6 +24,11 @@ GATES = ("licen", "copyright", "reserved", "cc", "public", "gpl", "commons", "re
          "wtfpl", "apache", "as-is", "boost")
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_BLANK = r"[ \t\x0B\f\xA0]"
+# A line break with the indent and comment mark of the next line.
+_BREAK = rf"(?:[\r\n][\s\xA0]*+(?:(?:[*#/;%!>|]+|--+|dnl\b){_BLANK}*+)?+)"
+#: White space other than a single blank.
+_WRAPPED = rf"{_BLANK}{{2,}}+{_BREAK}*+|{_BLANK}?+{_BREAK}++|[\t\x0B\f\xA0]"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -89,15 +95,16 @@ def scan_licenses(docs: DataFrame, table: list[Rule] | None = None) -> DataFrame
     gate = F.lit(False)
     for word in GATES:
         gate = gate | F.contains("lowered", F.lit(word))
-    gated = seen.select("doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"), F.when(gate, F.col("text")).alias("text"), F.when(gate, F.col("lowered")).alias("lowered"))
-    words = gated.select("doc_id", "n_words", "text", "lowered", F.when(F.col("text").isNotNull(), F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(_WORD), F.lit(0))).alias("words"))
+    gated = seen.select("doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"), F.when(gate, F.col("text")).alias("text"))
+    joined = gated.select("doc_id", "n_words", "text", F.regexp_replace("text", _WRAPPED, " ").alias("flat"))
+    words = joined.select("doc_id", "n_words", "flat", F.lower("flat").alias("lowered"), F.when(F.col("text").isNotNull(), F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(_WORD), F.lit(0))).alias("words"))
     found = words.select("doc_id", "n_words", *(_places(F.col("words"), p).alias(f"at{i}") for i, (p, _) in enumerate(PHRASES)),
-                         F.when(F.col("text").isNotNull(), _detections(F.col("text"), F.col("lowered"), table or rules())).alias("detections"))
+                         F.when(F.col("flat").isNotNull(), _detections(F.col("flat"), F.col("lowered"), table or rules())).alias("detections"))
     at = [F.coalesce(f"at{i}", F.array().cast("array<int>")) for i in range(len(PHRASES))]
     found = found.select("doc_id", "n_words", F.concat(*at).alias("at"), _kept("detections").alias("kept"),
                          F.filter(F.array(*(F.when(F.size(a) > 0, F.lit(label)) for a, (_, label) in zip(at, PHRASES))), lambda x: x.isNotNull()).alias("base"))
-    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    listed = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return found.select(F.col("doc_id").cast("long").alias("doc_id"), "n_words", F.size("at").cast("long").alias("n_base"), F.array_min("at").cast("long").alias("first_word"),
-                        F.array_max("at").cast("long").alias("last_word"), joined(F.col("base")).alias("base_labels"),
-                        joined(F.concat("base", F.coalesce("kept.labels", F.array().cast("array<string>")))).alias("labels"),
+                        F.array_max("at").cast("long").alias("last_word"), listed(F.col("base")).alias("base_labels"),
+                        listed(F.concat("base", F.coalesce("kept.labels", F.array().cast("array<string>")))).alias("labels"),
                         F.greatest(F.coalesce(F.col("kept.best") / 3, F.lit(0.0)), F.when(F.size("base") > 0, 2 / 3).otherwise(0.0)).alias("score"))

@@ -162,6 +162,12 @@ def test_license_notices(spark):
     assert tuple(got[2]) == (2, 0, 0, None, None, "", "", 0.0) and got[4]["labels"] == ""
 
 
+def test_license_notices_over_wrapped_lines(spark):
+    rows = [(1, "/*\n * under the GNU Lesser General Public\n * License, version 2.1\n */"), (2, "# GNU  Lesser General\r\n#\r\n#  Public License,\tversion 2.1"), (3, "Apache\n  License,\n  Version 2.0")]
+    got = {r["doc_id"]: r["labels"].split(",") for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert "lgpl-2.1" in got[1] and "lgpl-2.1" in got[2] and got[3] == ["apache-2.0"]
+
+
 def test_benchmark_questions_with_other_values(spark):
     ask = "A farmer sells {} baskets of ripe apples to Maria for {} dollars and later sells {} baskets to a neighbour in town"
     items = spark.createDataFrame([(1, ask.format(12, 30, 12)), (2, None)], "item_id long, text string")
