@@ -90,3 +90,20 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     from fundtrace.llm.sentence_spans import remove_repeated_spans
 
     return remove_repeated_spans(_table(spark, data_dir, "documents"))
+
+
+def fewest_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into as few sequences of 4096 as can be found, cutting only longer ones.
+
+    ``tokenizer_dir`` holds ``word_bpe_49k.json`` and defaults to the environment's ``TOKENIZER_DIR``.
+    """
+    from fundtrace.llm.full_sequences import fill_sequences
+
+    return fill_sequences(_table(spark, data_dir, "documents"), f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark question best."""
+    from fundtrace.llm.ranked_search import search_documents
+
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
