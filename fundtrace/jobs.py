@@ -3,9 +3,9 @@
 ``base_dir`` is a folder of Parquet tables named after the source files
 (``cands``, ``cmtes``, ``pacs``, ``pac_other``, ``indivs``, ``catcodes``,
 ``raw_lines``, ``lobby_filings``, ``cmtes527``, ``expends527``). Every function
-returns a lazy DataFrame over the whole tables; jobs that write (reports, loads,
-merges, samples, streams) put their output under the shared folder named by
-``spark.checkpoint.dir``.
+returns a DataFrame over the whole tables. Intermediate results that a report reads
+several times, and the output of jobs that write (reports, loads, merges, samples,
+streams), go to the shared folder named by ``spark.checkpoint.dir`` when it is called.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from fundtrace.operators.dedupe import dedupe_rows as _dedupe_rows
 from fundtrace.operators.dedupe import keep_first
-from fundtrace.plans import analysis, donors, gifts, influence, loads, lobbying, network, org527, outputs
-from fundtrace.session import work_path
+from fundtrace.plans import analysis, candidates, donors, gifts, influence, loads, lobbying, network, org527, outputs, versions
+from fundtrace.session import materialize, work_path
 from fundtrace.plans.tabulation import Tabulation
 from fundtrace.plans.tabulation import distinct_codes as _distinct_codes
 from fundtrace.sources import feeds, filings, pipe_csv
-from fundtrace.sources.tables import Tables
+from fundtrace.sources.tables import GivenTables, Tables
 from fundtrace.streaming import running
 from fundtrace.sources.tables import scan_cycle as _scan_cycle
 
@@ -95,10 +95,12 @@ def direction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def resolve_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Transfers with their donor; logs how many undecidable ones each cycle loses, and their money."""
     from fundtrace.operators.direction import report_unknown
+    from fundtrace.operators.direction import resolve_transfers as resolve
 
-    tab = _tab(spark, base_dir)
-    report_unknown(tab.classified)
-    return tab.resolved
+    # Classified once: the log and the result both read the written rows.
+    classified = materialize(_tab(spark, base_dir).classified, "classified")
+    report_unknown(classified)
+    return resolve(classified)
 
 
 def committee_transfer_edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -446,3 +448,43 @@ def lobbying_client_spend_vs_contributions(spark: SparkSession, base_dir: str) -
     """Lobbying income per client and year next to the gifts of the client's employees."""
     return influence.client_spend_vs_contributions(
         lobbying_income_by_client(spark, base_dir), Tables(spark, base_dir).lobby_clients, feeds.scan_individuals(Tables(spark, base_dir).indivs, "support"))
+
+
+# -- candidates and those who give to them -----------------------------------------------------
+
+def candidate_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return candidates.candidate_profiles(_tab(spark, base_dir))
+
+
+def race_funding(spark: SparkSession, base_dir: str) -> DataFrame:
+    return candidates.race_funding(_tab(spark, base_dir))
+
+
+def fundraising_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return candidates.fundraising_timeline(_tab(spark, base_dir))
+
+
+def conduit_dependence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return candidates.conduit_dependence(_tab(spark, base_dir))
+
+
+def organization_giving(spark: SparkSession, base_dir: str) -> DataFrame:
+    return candidates.organization_giving(_tab(spark, base_dir))
+
+
+def double_reported_money(spark: SparkSession, base_dir: str) -> DataFrame:
+    return candidates.double_reported_money(_tab(spark, base_dir))
+
+
+# -- versions of the input ---------------------------------------------------------------------
+
+def repeated_filings_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate totals as filed next to totals that count every record once."""
+    return versions.repeated_filings_impact(Tables(spark, base_dir))
+
+
+def totals_from_source_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate totals of every cycle straight from the raw lines; sets rejected lines aside."""
+    t = Tables(spark, base_dir)
+    frames = loads.tables_from_lines(t.raw_lines, f"{_output_dir(spark, 'totals_from_lines', base_dir)}/quarantine")
+    return Tabulation(GivenTables(spark, frames | {"catcodes": t.catcodes})).candidate_totals

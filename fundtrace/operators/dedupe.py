@@ -29,3 +29,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ORDER_
     first = df.groupBy(*keys).agg(F.min(F.struct(*order, *payload)).alias("_first"))
     out_cols = [c for c in df.columns if c not in order]
     return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in out_cols])
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of every row, exactly equal rows (in all of their columns, nulls equal) taken once.
+
+    Only ``columns`` and a 128-bit digest of the whole row are shuffled, so wide rows stay where they are.
+    """
+    missing = [F.col(c).isNull() for c in df.columns]
+    digest = F.xxhash64(*df.columns, *missing).alias("_digest"), F.xxhash64(*missing, *reversed(df.columns)).alias("_digest2")
+    return df.select(*columns, *digest).dropDuplicates(["_digest", "_digest2"]).select(*columns)

@@ -58,11 +58,12 @@ def _flag_join(df: DataFrame, keys: DataFrame, left_cols: list[str], right_cols:
 
 
 def route_flows(pac_gifts: DataFrame, resolved: DataFrame, indiv_gifts: DataFrame,
-                party: DataFrame, party_cmtes: DataFrame) -> DataFrame:
+                party: DataFrame, party_cmtes: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The ledger of all counted money from the three feeds.
 
     ``pac_gifts`` and ``indiv_gifts`` are the scanned feeds (codes normalised),
-    ``resolved`` the transfers with a decided direction.
+    ``resolved`` the transfers with a decided direction. ``extra`` names further
+    columns, such as ``Date``, to carry along from every feed.
     """
     pacs = pac_gifts.select(
         "Cycle",
@@ -71,6 +72,7 @@ def route_flows(pac_gifts: DataFrame, resolved: DataFrame, indiv_gifts: DataFram
         F.col("CID").alias("recipient_id"),
         F.col("RealCode").alias("industry"),
         F.col("Amount").alias("amount"),
+        *extra,
     )
     pacs = _flag_join(pacs, party_cmtes, ["Cycle", "donor_id"], ["Cycle", "CmteID"], "is_party_outflow")
     pacs = pacs.withColumn("is_party_receipt", F.lit(False))
@@ -82,6 +84,7 @@ def route_flows(pac_gifts: DataFrame, resolved: DataFrame, indiv_gifts: DataFram
         F.col("RecipID").alias("recipient_id"),
         F.col("RealCode").alias("industry"),
         F.col("Amount").alias("amount"),
+        *extra,
     )
     tr = _flag_join(tr, party, ["industry"], ["Catcode"], "is_party_outflow")
     tr = _flag_join(tr, party_cmtes, ["Cycle", "recipient_id"], ["Cycle", "CmteID"], "is_party_receipt")
@@ -93,11 +96,12 @@ def route_flows(pac_gifts: DataFrame, resolved: DataFrame, indiv_gifts: DataFram
         F.col("RecipID").alias("recipient_id"),
         F.col("RealCode").alias("industry"),
         F.col("Amount").alias("amount"),
+        *extra,
     )
     ind = ind.withColumn("is_party_outflow", F.lit(False))
     ind = _flag_join(ind, party_cmtes, ["Cycle", "recipient_id"], ["Cycle", "CmteID"], "is_party_receipt")
 
-    cols = list(LEDGER_COLUMNS)
+    cols = [*LEDGER_COLUMNS, *extra]
     return pacs.select(*cols).unionByName(tr.select(*cols)).unionByName(ind.select(*cols))
 
 
@@ -109,6 +113,7 @@ def ledger_summary(ledger: DataFrame) -> DataFrame:
     """
     return ledger.groupBy(
         "Cycle",
+        "feed",
         F.when(F.col("is_party_outflow"), F.col("donor_id")).alias("donor_id"),
         "recipient_id",
         "industry",
@@ -117,14 +122,14 @@ def ledger_summary(ledger: DataFrame) -> DataFrame:
     ).agg(F.sum("amount").alias("amount"))
 
 
+def direct_money(ledger: DataFrame) -> DataFrame:
+    """Rows of money that reached a recipient without passing a party committee."""
+    return ledger.where(~F.col("is_party_outflow") & ~F.col("is_party_receipt") & F.col("recipient_id").isNotNull() & F.col("industry").isNotNull())
+
+
 def direct_totals(summary: DataFrame) -> DataFrame:
-    """Money that reached a recipient without passing a party committee."""
-    return (
-        summary.where(~F.col("is_party_outflow") & ~F.col("is_party_receipt"))
-        .where(F.col("recipient_id").isNotNull() & F.col("industry").isNotNull())
-        .groupBy("Cycle", "recipient_id", "industry")
-        .agg(money_sum("amount").alias("amount"))
-    )
+    """Money that reached a recipient without passing a party committee, by industry."""
+    return direct_money(summary).groupBy("Cycle", "recipient_id", "industry").agg(money_sum("amount").alias("amount"))
 
 
 def party_outflows(summary: DataFrame) -> DataFrame:

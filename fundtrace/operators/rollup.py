@@ -16,22 +16,20 @@ def committee_to_candidate(cmtes_first: DataFrame) -> DataFrame:
     )
 
 
+def to_candidates(received: DataFrame, c2c: DataFrame) -> DataFrame:
+    """Rows of ``received(Cycle, recipient_id, ...)`` that reach a candidate, directly or through its committee, with its ``CID``."""
+    m = c2c.select("Cycle", F.col("CmteID").alias("recipient_id"), F.col("CID").alias("_cid"))
+    named = received.join(m, ["Cycle", "recipient_id"], "left").withColumn("CID", F.coalesce("_cid", "recipient_id"))
+    return named.where(starts_with("CID", codes.CANDIDATE_PREFIX)).drop("_cid", "recipient_id")
+
+
 def rollup_candidates(recipient_totals: DataFrame, c2c: DataFrame) -> DataFrame:
     """Relabel candidate committees with their candidate, keep candidates, and regroup.
 
     A candidate with several committees gets one row per industry holding the
     sum of its own money and all of its committees' money.
     """
-    m = c2c.select(F.col("Cycle").alias("_m_cycle"), F.col("CmteID").alias("_m_cmte"), F.col("CID").alias("_m_cid"))
-    j = recipient_totals.join(
-        m, (recipient_totals["Cycle"] == m["_m_cycle"]) & (recipient_totals["recipient_id"] == m["_m_cmte"]), "left"
-    )
-    j = j.withColumn("CID", F.coalesce(F.col("_m_cid"), F.col("recipient_id")))
-    return (
-        j.where(starts_with("CID", codes.CANDIDATE_PREFIX))
-        .groupBy("Cycle", "CID", "industry")
-        .agg(F.sum("amount").alias("amount"))
-    )
+    return to_candidates(recipient_totals, c2c).groupBy("Cycle", "CID", "industry").agg(F.sum("amount").alias("amount"))
 
 
 def known_committees(recipient_totals: DataFrame, cmtes: DataFrame, c2c: DataFrame) -> DataFrame:

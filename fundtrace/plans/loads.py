@@ -6,10 +6,11 @@ checks it against the kind's layout, casts the fields to the table's declared
 types and writes the kept records partitioned by ``Cycle``. Rejected lines go to
 a quarantine table with their path, line number and reason.
 
-Writes use dynamic partition overwrite: a run replaces exactly the ``Cycle``
-partitions it produces and leaves other cycles alone. Output is staged and moved
-into place when the job commits, so a run stopped midway changes nothing that a
-rerun does not replace.
+A load replaces the partitions of the cycles that its files hold, also those that it
+leaves empty, and leaves other cycles alone. Output is staged and moved into place
+when a write commits, so a rerun after a stop replaces whatever the first run wrote.
+
+Lines must be unique by path and number, as files give them.
 
 Fixed record ranges (``slice_rows``) number records without sorting a whole file
 in one task: lines are counted per block of line numbers, a running sum over
@@ -27,8 +28,10 @@ from pyspark.sql.types import StructType
 
 from fundtrace.functions import codes
 from fundtrace.functions.columns import in_list, null_tokens_to_null
-from fundtrace.session import materialize
+from fundtrace.session import discard, scratch_table
 from fundtrace.sources import pipe_csv
+from fundtrace.sources.layouts import LAYOUTS
+from fundtrace.sources.tables import replace_partitions
 
 KINDS = ("cands", "cmtes", "pacs", "pac_other", "indivs")
 KIND_PATTERN = r"(?:^|/)(cands|cmtes|pacs|pac_other|indivs)([0-9]{2})\.txt$"
@@ -54,35 +57,30 @@ def nth_field(i: int) -> Column:
     return F.try_element_at(F.col("fields"), F.lit(i + 1))
 
 
-def records(raw_lines: DataFrame, kind: str | None = None) -> DataFrame:
-    """Non-blank lines of the raw cycle files, decoded, with kind and file cycle.
+def records(raw_lines: DataFrame) -> DataFrame:
+    """Non-blank lines of the raw cycle files, decoded, with kind and file cycle."""
+    df = raw_lines.select("path", "line_no", pipe_csv.decode_line("value").alias("text"), file_kind().alias("kind"), file_cycle().alias("file_cycle"))
+    return df.where(F.col("kind").isNotNull() & (F.trim(F.col("text")) != ""))
 
-    With ``kind``, lines of other files are dropped before copies are removed,
-    so only that kind's lines are shuffled.
-    """
-    lines = raw_lines.where(file_kind().isNotNull() if kind is None else file_kind() == kind)
-    lines = pipe_csv.distinct_lines(lines)
-    text = pipe_csv.decode_line("value")
-    df = lines.select(
-        "path", "line_no", text.alias("text"), file_kind().alias("kind"), file_cycle().alias("file_cycle")
-    )
-    return df.where(F.trim(F.col("text")) != "")
+
+def split_records(raw_lines: DataFrame) -> tuple[DataFrame, str]:
+    """The fields of all records, parsed in one pass and written with a folder per kind; also returns the written path."""
+    return scratch_table(pipe_csv.with_fields(records(raw_lines)), "records", partition_by=("kind",))
 
 
-def _validated(parsed: DataFrame, schema: StructType, tokens_to_null: bool) -> DataFrame:
-    """Adds ``reason`` (null when kept) and the typed columns of ``schema``."""
-    names = [f.name for f in schema.fields]
-    n = len(names)
+def typed_records(split: DataFrame, kind: str, layout: StructType | str, tokens_to_null: bool = False) -> DataFrame:
+    """One kind's records with the typed columns of ``layout`` and a ``reason``, null if the record is kept."""
+    schema = layout if isinstance(layout, StructType) else StructType.fromDDL(layout)
+    names = schema.names
 
     def field(i: int) -> Column:
         v = nth_field(i)
         return null_tokens_to_null(v) if tokens_to_null else v
 
-    cycle = field(names.index("Cycle")).try_cast("int")
     checks = [
         (F.col("malformed"), "malformed"),
-        (F.col("n_fields") != n, "field_count"),
-        (cycle.isNull(), "bad_cycle"),
+        (F.col("n_fields") != len(names), "field_count"),
+        (field(names.index("Cycle")).try_cast("int").isNull(), "bad_cycle"),
     ]
     if "Amount" in names:
         a = field(names.index("Amount"))
@@ -92,85 +90,85 @@ def _validated(parsed: DataFrame, schema: StructType, tokens_to_null: bool) -> D
     for cond, label in reversed(checks):
         reason = F.when(cond, F.lit(label)).otherwise(reason)
     typed = [field(i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
-    return parsed.select("path", "line_no", "kind", "file_cycle", "text", reason.alias("reason"), *typed)
+    return split.where(F.col("kind") == kind).select("path", "line_no", "kind", "file_cycle", "text", reason.alias("reason"), *typed)
 
 
-def parse_kind(raw_lines: DataFrame, kind: str, schema: StructType, tokens_to_null: bool = False) -> DataFrame:
-    """One kind's records, split and checked, with typed columns and a reject reason."""
-    recs = records(raw_lines, kind)
-    return _validated(pipe_csv.with_fields(recs), schema, tokens_to_null)
+def rejected_records(checked: DataFrame) -> DataFrame:
+    """The records set aside, with where they stand and why; ``Cycle`` is the file's."""
+    return checked.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "text", "kind", F.col("file_cycle").alias("Cycle"))
 
 
-def _write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
+def _loaded(split: DataFrame) -> list[dict]:
+    """The kinds and cycles among the files: a few dozen rows."""
+    return [{"kind": r["kind"], "Cycle": r["file_cycle"]} for r in split.select("kind", "file_cycle").distinct().collect()]
 
-def _quarantine(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull()).select(
-        "path", "line_no", "reason", "text", "kind", F.col("file_cycle").alias("Cycle")
-    )
 
-
-def load_cycle_tables(raw_lines: DataFrame, schemas: dict[str, StructType], out_dir: str) -> DataFrame:
+def load_cycle_tables(raw_lines: DataFrame, schemas: dict[str, StructType | str], out_dir: str) -> DataFrame:
     """Writes ``<out_dir>/<kind>`` for the five kinds and ``<out_dir>/quarantine``.
 
-    A table keeps the cycles that the input doesn't hold; the quarantine holds the
-    lines that this load set aside, and no others. Returns this load's kept and
-    rejected record counts per (kind, Cycle).
+    Tables and quarantine keep what they hold of cycles that the input doesn't have.
+    Returns this load's kept and rejected record counts per (kind, Cycle).
     """
     out_dir = out_dir.rstrip("/")
-    kept_counts, quarantined = [], []
+    split, path = split_records(raw_lines)
+    loaded = _loaded(split)
+    kept_counts, rejected = [], []
     for kind in KINDS:
-        schema = schemas[kind]
-        # Parsed once; the tables and the counts are taken from the copy.
-        checked = materialize(parse_kind(raw_lines, kind, schema), "parsed")
-        kept = checked.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields])
-        _write_partitioned(kept, f"{out_dir}/{kind}", ["Cycle"])
-        kept_counts.append(kept.groupBy("Cycle").agg(F.count(F.lit(1)).alias("kept")).withColumn("kind", F.lit(kind)))
-        quarantined.append(_quarantine(checked))
-    kept_counts, quarantined = reduce(DataFrame.unionByName, kept_counts), reduce(DataFrame.unionByName, quarantined)
-    quarantined.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind", "Cycle").parquet(f"{out_dir}/quarantine")
-    rejected = quarantined.groupBy("kind", "Cycle").agg(F.count(F.lit(1)).alias("rejected"))
-    out = kept_counts.join(rejected, ["kind", "Cycle"], "full")
-    return out.select(
-        "kind", F.col("Cycle").cast("int").alias("Cycle"),
-        F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"),
-        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
-    )
-
-
-def ingest_individual_gifts(raw_lines: DataFrame, schema: StructType, out_dir: str) -> DataFrame:
-    """Writes the typed gift table (with path and line_no) and its quarantine; returns the kept rows."""
-    out_dir = out_dir.rstrip("/")
-    checked = parse_kind(raw_lines, "indivs", schema, tokens_to_null=True)
-    kept = checked.where(F.col("reason").isNull()).select("path", "line_no", *[f.name for f in schema.fields])
-    _write_partitioned(kept, f"{out_dir}/indivs", ["Cycle"])
-    _write_partitioned(_quarantine(checked), f"{out_dir}/quarantine", ["kind", "Cycle"])
-    t = raw_lines.sparkSession.read.parquet(f"{out_dir}/indivs")
-    return t.select("path", "line_no", *[f.name for f in schema.fields])
+        checked = typed_records(split, kind, schemas[kind])
+        kept = checked.where(F.col("reason").isNull())
+        replace_partitions(kept.drop("path", "line_no", "kind", "file_cycle", "text", "reason"), f"{out_dir}/{kind}", ["Cycle"], [p for p in loaded if p["kind"] == kind])
+        kept_counts.append(kept.groupBy("kind", "Cycle").agg(F.count(F.lit(1)).alias("kept")))
+        rejected.append(rejected_records(checked))
+    kept_counts, rejected = reduce(DataFrame.unionByName, kept_counts), reduce(DataFrame.unionByName, rejected)
+    replace_partitions(rejected, f"{out_dir}/quarantine", ["kind", "Cycle"], loaded)
+    counts = kept_counts.join(rejected.groupBy("kind", "Cycle").agg(F.count(F.lit(1)).alias("rejected")), ["kind", "Cycle"], "full")
+    counts, _ = scratch_table(counts.select(
+        "kind", "Cycle", F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept"), F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")), "load_counts")
+    discard(raw_lines.sparkSession, path)
+    return counts
+
+
+def ingest_individual_gifts(raw_lines: DataFrame, schema: StructType | str, out_dir: str) -> DataFrame:
+    """Writes the typed gift table (with path and line_no) and its quarantine; returns the rows kept by this run."""
+    spark, out_dir = raw_lines.sparkSession, out_dir.rstrip("/")
+    split, path = split_records(raw_lines.where(file_kind() == "indivs"))
+    checked = typed_records(split, "indivs", schema, tokens_to_null=True)
+    loaded = _loaded(split)
+    kept = checked.where(F.col("reason").isNull()).drop("kind", "file_cycle", "text", "reason")
+    cycles = [r["Cycle"] for r in kept.select("Cycle").distinct().collect()]
+    replace_partitions(kept, f"{out_dir}/indivs", ["Cycle"], loaded)
+    replace_partitions(rejected_records(checked), f"{out_dir}/quarantine", ["kind", "Cycle"], loaded)
+    discard(spark, path)
+    return spark.read.schema(kept.schema).parquet(f"{out_dir}/indivs").where(F.col("Cycle").isin(cycles)).select(*kept.columns)
+
+
+def tables_from_lines(raw_lines: DataFrame, quarantine: str) -> dict[str, DataFrame]:
+    """The five cycle tables straight from the raw lines, with columns for their order in the files.
+
+    Null tokens count as missing. A record belongs to the cycle in its file's name.
+    The records set aside are written to the folder ``quarantine``, in place of older ones.
+    """
+    split, _ = split_records(raw_lines)
+    checked = {kind: typed_records(split, kind, LAYOUTS[kind], tokens_to_null=True) for kind in KINDS}
+    reduce(DataFrame.unionByName, map(rejected_records, checked.values())).write.mode("overwrite").parquet(quarantine)
+    return {kind: rows.where(F.col("reason").isNull()).withColumn("Cycle", F.col("file_cycle")).withColumnsRenamed({"path": "_src_file", "line_no": "_src_row"})
+            .drop("kind", "file_cycle", "text", "reason") for kind, rows in checked.items()}
 
 
 def number_records(lines: DataFrame, first: int, last: int, block: int = RECORD_BLOCK) -> DataFrame:
     """Records ``first``..``last`` (1-based) of each file, with ``record_no``.
 
-    ``lines`` holds one row per record with ``path`` and ``line_no``, possibly
-    with exact copies of a row; record numbers follow ``line_no`` within each
-    path. Block counts are distinct line numbers, so only ``(path, line_no)``
-    is shuffled to count them; copies are dropped, and the line text moved, only
-    for the blocks that overlap the range.
+    ``lines`` holds one row per record with ``path`` and ``line_no``; record numbers
+    follow ``line_no`` within each path. Blocks of lines are counted where they are
+    read, and line text is moved only for the blocks that overlap the range.
     """
     blk = F.floor((F.col("line_no") - 1) / F.lit(block)).cast("bigint")
     keyed = lines.withColumn("_blk", blk)
-    counts = keyed.select("path", "_blk", "line_no").distinct().groupBy("path", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    counts = keyed.groupBy("path", "_blk").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy("path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     wanted = starts.where((F.col("_before") < last) & (F.col("_before") + F.col("_n") >= first))
-    chosen = keyed.join(wanted.select("path", "_blk", "_before"), ["path", "_blk"]).dropDuplicates(["path", "line_no"])
+    chosen = keyed.join(wanted.select("path", "_blk", "_before"), ["path", "_blk"])
     wb = Window.partitionBy("path", "_blk").orderBy("line_no")
     numbered = chosen.withColumn("record_no", (F.col("_before") + F.row_number().over(wb)).cast("bigint"))
     return numbered.where(F.col("record_no").between(first, last)).drop("_blk", "_before")

@@ -76,16 +76,21 @@ class Tabulation:
         return direction.resolve_transfers(self.classified)
 
     # -- ledger and totals ---------------------------------------------------------
-    @cached_property
-    def ledger(self) -> DataFrame:
+    def ledger_with(self, *extra: str) -> DataFrame:
+        """The ledger with further columns of the feeds."""
         return ledger.route_flows(
             feeds.scan_pac_contributions(self.tables.pacs, self.valid_types, self.clean_codes),
             self.resolved,
             feeds.scan_individuals(self.tables.indivs, self.valid_types, self.clean_codes),
             self.party_codes,
             self.party_committees,
+            extra,
         )
 
+    @cached_property
+    def ledger(self) -> DataFrame:
+        return self.ledger_with()
+
     @cached_property
     def summary(self) -> DataFrame:
         """The ledger summed on every key the totals use, written once.

@@ -61,18 +61,29 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(segs)
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path as it takes it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, at = _located(spark, path)
+    return store.exists(at)
+
+
 _MADE_HERE: set[str] = set()
 
 
-def scratch_table(df, *parts: str):
-    """Writes ``df`` to a new folder under the shared work folder and returns it read back.
+def scratch_table(df, *parts: str, partition_by: tuple[str, ...] = ()):
+    """Writes ``df`` to a new folder under the shared work folder and returns it read back, with the folder.
 
     The read-back has no lineage to replay. The folder is remembered so that
     ``discard`` may remove it once nothing reads it any more.
     """
     spark = df.sparkSession
     path = work_path(spark, *parts, unique=True)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     _MADE_HERE.add(path)
     return spark.read.parquet(path), path
 
@@ -81,9 +92,8 @@ def discard(spark: SparkSession, path: str) -> None:
     """Removes a folder that ``scratch_table`` made in this process; any other path is left alone."""
     if path not in _MADE_HERE:
         return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    store, at = _located(spark, path)
+    store.delete(at, True)
     _MADE_HERE.discard(path)
 
 

@@ -61,21 +61,15 @@ def with_fields(df: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
-def distinct_lines(raw_lines: DataFrame) -> DataFrame:
-    """One row per (path, line_no): rows sharing that key are copies of one line."""
-    return raw_lines.dropDuplicates(["path", "line_no"])
-
-
 def scan_pipe_csv(raw_lines: DataFrame) -> DataFrame:
     """Every non-empty physical line split into fields, with a malformed flag."""
-    lines = distinct_lines(raw_lines).where(F.length("value") > 0)
+    lines = raw_lines.where(F.length("value") > 0)
     parsed = with_fields(lines.select("path", "line_no", decode_line("value").alias("text")))
     return parsed.select("path", "line_no", "fields", "n_fields", "malformed")
 
 
 def count_lines(raw_lines: DataFrame) -> DataFrame:
     """Physical lines per file, blank ones included, and how many are zero-length."""
-    lines = distinct_lines(raw_lines.select("path", "line_no", (F.length("value") == 0).alias("_blank")))
-    return lines.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if("_blank").alias("n_blank")
+    return raw_lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.length("value") == 0).alias("n_blank")
     )

@@ -68,6 +68,33 @@ class Tables:
         return self.table(name)
 
 
+class GivenTables(Tables):
+    """Tables given as DataFrames instead of a folder.
+
+    ``cands`` and ``cmtes`` carry the order columns, as ``ordered`` returns them.
+    """
+
+    def __init__(self, spark: SparkSession, frames: dict[str, DataFrame], cycles: list[int] | None = None):
+        super().__init__(spark, "", cycles)
+        self.frames = frames
+
+    def ordered(self, name: str) -> DataFrame:
+        df = self.frames[name]
+        return df.where(F.col("Cycle").isin(self.cycles)) if self.cycles is not None and name in CYCLE_TABLES else df
+
+    def table(self, name: str) -> DataFrame:
+        return self.ordered(name).drop(*ORDER_COLS)
+
+
+def replace_partitions(df: DataFrame, path: str, by: list[str], covered: list[dict]) -> None:
+    """Writes ``df`` over the partitions that it has rows for, and empties the others in ``covered``."""
+    written = df.select(*by).distinct().collect()
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+    for part in covered:
+        if not any(all(row[k] == part[k] for k in by) for row in written):
+            df.drop(*by).limit(0).write.mode("overwrite").parquet("/".join([path, *(f"{k}={part[k]}" for k in by)]))
+
+
 def scan_cycle(tables: Tables, year: int) -> DataFrame:
     """Row counts of one cycle's five source tables; invalid years raise ``ValueError``.
 

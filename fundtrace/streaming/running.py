@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.functions.columns import money_sum
 from fundtrace.operators import direction
-from fundtrace.session import discard, scratch_table
+from fundtrace.session import discard, path_exists, scratch_table
 from fundtrace.sources import feeds, filings
 from fundtrace.sources.tables import table_path
 
@@ -30,11 +30,6 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of ``base_dir`` as a stream of its arriving Parquet files.
 
@@ -68,9 +63,9 @@ def _replace_keys(batch: DataFrame, table: str, keys: list[str], batch_id: int,
     """
     spark = batch.sparkSession
     staged = f"{staging}/batch={batch_id}"
-    if not _exists(spark, f"{staged}/_SUCCESS"):
+    if not path_exists(spark, f"{staged}/_SUCCESS"):
         merged, made = scratch_table(batch, "stream_batch")
-        if _exists(spark, table):
+        if path_exists(spark, table):
             old = spark.read.parquet(table).select(*batch.columns)
             old = old.join(merged.select("Cycle").distinct(), "Cycle", "left_semi")
             merged = old.join(merged.select(*keys), keys, "left_anti").unionByName(merged)

@@ -134,10 +134,3 @@ def test_slice_numbering_crosses_blocks(spark):
     got = loads.number_records(df.where("length(value) > 0"), 10, 30, block=8).orderBy("line_no").collect()
     nonblank = [n for n in range(1, 60) if n % 7]
     assert [(r["line_no"], r["record_no"]) for r in got] == [(n, i) for i, n in enumerate(nonblank, 1) if 10 <= i <= 30]
-
-
-def test_numbering_ignores_copied_lines(spark):
-    rows = [("f", n, b"x") for n in range(1, 30)] + [("f", 3, b"x"), ("f", 12, b"x")]
-    df = spark.createDataFrame(rows, "path string, line_no bigint, value binary")
-    got = loads.number_records(df, 2, 14, block=5).orderBy("line_no").collect()
-    assert [(r["line_no"], r["record_no"]) for r in got] == [(n, n) for n in range(2, 15)]
