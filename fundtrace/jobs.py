@@ -301,29 +301,33 @@ def ingest_individual_gifts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- lobbying filings ------------------------------------------------------------------
 
-def _parsed_filings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return filings.parse_filings(Tables(spark, base_dir).lobby_filings)
+def _parsed_filings(spark: SparkSession, base_dir: str, fields: tuple[str, ...]) -> DataFrame:
+    return filings.parse_filings(Tables(spark, base_dir).lobby_filings, *fields)
 
 
 def scan_xml_filings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lobbying.scan_xml_filings(_parsed_filings(spark, base_dir))
+    return lobbying.scan_xml_filings(_parsed_filings(spark, base_dir, lobbying.TEXTS))
 
 
 def lobbying_income(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lobbying.lobbying_income(_parsed_filings(spark, base_dir))
+    return lobbying.lobbying_income(_parsed_filings(spark, base_dir, lobbying.INCOME))
 
 
 def lobbying_filings_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Writes the typed filings table and the list of corrupt files; returns the table."""
-    return lobbying.write_filings_table(_parsed_filings(spark, base_dir), _output_dir(spark, "filings", base_dir))
+    return lobbying.write_filings_table(_parsed_filings(spark, base_dir, lobbying.TABLE), _output_dir(spark, "filings", base_dir))
 
 
 def xml_tag_census(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lobbying.xml_tag_census(_parsed_filings(spark, base_dir))
+    return lobbying.xml_tag_census(_parsed_filings(spark, base_dir, lobbying.CENSUS))
 
 
 def lobbying_income_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lobbying.lobbying_income_by_client(_parsed_filings(spark, base_dir))
+    return lobbying.lobbying_income_by_client(_parsed_filings(spark, base_dir, lobbying.TABLE))
+
+
+def lobbying_issue_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lobbying.lobbying_issue_activity(_parsed_filings(spark, base_dir, lobbying.ACTIVITY))
 
 
 # -- 527 organisations -----------------------------------------------------------------

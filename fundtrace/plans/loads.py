@@ -34,6 +34,8 @@ from fundtrace.sources.layouts import LAYOUTS
 from fundtrace.sources.tables import replace_partitions
 
 KINDS = ("cands", "cmtes", "pacs", "pac_other", "indivs")
+# Tables whose rows must stay in filing order: first rows and amendments depend on it.
+ORDERED_KINDS = ("cands", "cmtes", "pac_other")
 KIND_PATTERN = r"(?:^|/)(cands|cmtes|pacs|pac_other|indivs)([0-9]{2})\.txt$"
 DECIMAL_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
@@ -116,7 +118,8 @@ def load_cycle_tables(raw_lines: DataFrame, schemas: dict[str, StructType | str]
     for kind in KINDS:
         checked = typed_records(split, kind, schemas[kind])
         kept = checked.where(F.col("reason").isNull())
-        replace_partitions(kept.drop("path", "line_no", "kind", "file_cycle", "text", "reason"), f"{out_dir}/{kind}", ["Cycle"], [p for p in loaded if p["kind"] == kind])
+        in_order = kept.repartitionByRange("Cycle", "path", "line_no").sortWithinPartitions("Cycle", "path", "line_no") if kind in ORDERED_KINDS else kept
+        replace_partitions(in_order.drop("path", "line_no", "kind", "file_cycle", "text", "reason"), f"{out_dir}/{kind}", ["Cycle"], [p for p in loaded if p["kind"] == kind])
         kept_counts.append(kept.groupBy("kind", "Cycle").agg(F.count(F.lit(1)).alias("kept")))
         rejected.append(rejected_records(checked))
     kept_counts, rejected = reduce(DataFrame.unionByName, kept_counts), reduce(DataFrame.unionByName, rejected)

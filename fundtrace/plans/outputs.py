@@ -2,21 +2,25 @@
 transfers table kept up to date with amendments.
 
 Every output folder is passed in by the caller (the job layer puts them under the
-shared folder named by ``spark.checkpoint.dir``). Reports and the transfers
-table are rewritten per ``Cycle`` partition with dynamic partition overwrite, so
-rerunning a job replaces what it wrote before instead of appending to it.
+shared folder named by ``spark.checkpoint.dir``). Reports are replaced as a whole:
+each run writes a folder of its own, and a small file names the current one. The
+transfers table is replaced per ``Cycle`` partition, from a copy that stays until
+all of them are in place. Rerunning a job, also after a stop midway, therefore
+replaces what it wrote before instead of appending to it.
 """
 
 from __future__ import annotations
 
-import bisect
-import random
+import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from fundtrace.session import work_path
+from fundtrace.session import discard, path_exists, read_note, remember, scratch_table, write_note
 
 REPORT_LEVELS = ("candidate", "district", "party")
 
@@ -50,54 +54,66 @@ def report_rows(candidate: DataFrame, district: DataFrame, party: DataFrame) ->
     )
 
 
+def publish(df: DataFrame, out_dir: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """Writes ``df`` in place of what ``out_dir`` held before, and returns it read back.
+
+    Readers see the old content until the new one is whole. The folders of earlier
+    runs stay for as long as their readers may need them, except those of this session.
+    """
+    spark, run = df.sparkSession, f"run-{uuid.uuid4().hex}"
+    before = current_run(spark, out_dir)
+    df.write.partitionBy(*partition_by).parquet(remember(f"{out_dir}/{run}"))
+    write_note(spark, f"{out_dir}/current", run)
+    if before:
+        discard(spark, before)
+    return spark.read.schema(df.schema).parquet(f"{out_dir}/{run}").select(*df.columns)
+
+
+def current_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder that holds what was published last."""
+    run = read_note(spark, f"{out_dir}/current")
+    return f"{out_dir}/{run}" if run else None
+
+
 def write_reports(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Writes one report per (level, Cycle) and returns what was written.
+    """Writes one report per (level, Cycle), in place of all earlier ones, and returns what was written.
 
-    The three levels come from the same candidate totals; written as one query,
-    Spark computes those totals once and reuses them for all three.
+    Rows are ordered over all files of a report by entity and industry, so that a reader
+    gets a sorted report from the files in turn, and no task sorts a whole one.
     """
-    # Clustering by entity as well spreads each report over several tasks, so no
-    # (level, Cycle) report is written by a single task however large it grows.
-    _overwrite_partitions(rows.repartition("level", "Cycle", "entity"), out_dir, ["level", "Cycle"])
-    written = rows.sparkSession.read.parquet(out_dir)
-    return written.select("level", F.col("Cycle").cast("int").alias("Cycle"), "entity", "industry", "amount")
+    ordered = rows.repartitionByRange("level", "Cycle", "entity", "industry").sortWithinPartitions("level", "Cycle", "entity", "industry")
+    return publish(ordered, out_dir, ("level", "Cycle"))
 
 
 def audit_sample(resolved: DataFrame, size: int = AUDIT_SIZE, seed: int | None = None) -> DataFrame:
-    """``size`` uniform draws, with replacement, from the resolved transfers.
-
-    The population is first written to the shared folder, so its partitions are
-    fixed. Each row's position is its partition's offset plus its position inside
-    the partition (from ``monotonically_increasing_id``), counted from per-partition
-    row counts: one small aggregate, no global sort. The draws are a list of
-    ``size`` positions, joined back to the rows; a position drawn twice yields the
-    row twice.
+    """``size`` uniform draws, with replacement, from the resolved transfers, written once.
+
+    Each draw is a slot that holds one row. A task passes over its rows in batches. After ``n``
+    rows, a new batch of ``m`` takes over a slot with a chance of ``m / (n + m)``, so every row
+    seen is equally likely to be in it. Across tasks a slot goes to the one with the largest
+    ``log(u) / n`` for a random ``u``, which favours each in proportion to its rows. So the
+    transfers are read once and only ``size`` rows leave a task.
     """
-    spark = resolved.sparkSession
-    path = work_path(spark, "audit_population", unique=True)
-    resolved.select(*AUDIT_COLUMNS).write.parquet(path)
-    pop = spark.read.parquet(path).select(
-        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mid")
-    )
-    pop = pop.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33))
-    counts = sorted((r["_part"], r["n"]) for r in pop.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
-    total = sum(n for _, n in counts)
-    if total == 0:
-        return pop.select(*AUDIT_COLUMNS).limit(0)
-    rng = random.Random(seed)
-    firsts, acc = [], 0
-    for _, n in counts:
-        firsts.append(acc)
-        acc += n
-    draws = []
-    for k in range(size):
-        g = rng.randrange(total)
-        i = bisect.bisect_right(firsts, g) - 1
-        draws.append((k, counts[i][0], g - firsts[i]))
-    schema = StructType([StructField("_draw", LongType()), StructField("_part", LongType()), StructField("_pos", LongType())])
-    picks = spark.createDataFrame(draws, schema)
-    joined = F.broadcast(picks).join(pop.withColumn("_part", F.col("_part").cast("bigint")), ["_part", "_pos"])
-    return joined.select(*AUDIT_COLUMNS)
+    rows = resolved.select(*AUDIT_COLUMNS)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(None if seed is None else (seed, TaskContext.get().partitionId()))
+        held, n = None, 0
+        for batch in batches:
+            m = len(batch)
+            if m:
+                n += m
+                new, taken = rng.integers(0, m, size), rng.random(size) * n < m
+                both = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+                held = both.take(new if held is None else np.where(taken, size + new, np.arange(size))).combine_chunks()
+        if held is not None:
+            held = held.append_column("slot", pa.array(np.arange(size))).append_column("chance", pa.array(np.log(1 - rng.random(size)) / n))
+            yield from held.to_batches()
+
+    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in rows.schema)}, slot long, chance double"
+    slots = rows.mapInArrow(draw, schema).groupBy("slot").agg(F.max_by(F.struct(*AUDIT_COLUMNS), "chance").alias("row"))
+    # Another run of the plan would draw other rows.
+    return scratch_table(slots.select("row.*"), "audit_sample")[0]
 
 
 def write_audit_csv(sample: DataFrame, path: str) -> None:
@@ -147,21 +163,21 @@ def merge_amendments(current: DataFrame | None, arriving: DataFrame, order: list
 def upsert_transfers(arriving_ordered: DataFrame, table_path: str, order: list[str]) -> DataFrame:
     """Merges arriving transfer rows into the stored table at ``table_path`` and returns the table.
 
-    The merged state is written to the shared folder first and only then
-    replaces the stored ``Cycle`` partitions it touches, so reading and replacing
-    the table never overlap, and a rerun after a stop merges the same rows to the
-    same result.
+    The merged ``Cycle`` partitions are first written beside the table and then put in
+    its place. If a run stops while it does that, the next one finds the finished copy and
+    puts it in place again before it merges anything, so no partition is lost.
     """
-    spark = arriving_ordered.sparkSession
-    try:
-        current = spark.read.parquet(table_path).select(*CURRENT_TRANSFER_COLUMNS)
-        current = current.join(arriving_ordered.select("Cycle").distinct(), "Cycle", "left_semi")
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        current = None
-    merged = merge_amendments(current, arriving_ordered, order)
-    staged = work_path(spark, "transfer_merge", unique=True)
-    merged.write.parquet(staged)
-    _overwrite_partitions(spark.read.parquet(staged), table_path, ["Cycle"])
+    spark, staged = arriving_ordered.sparkSession, f"{table_path.rstrip('/')}-merged"
+
+    def put_in_place() -> None:
+        _overwrite_partitions(spark.read.parquet(staged), table_path, ["Cycle"])
+
+    if path_exists(spark, f"{staged}/_SUCCESS"):
+        put_in_place()
+    current = None
+    if path_exists(spark, table_path):
+        current = spark.read.parquet(table_path).select(*CURRENT_TRANSFER_COLUMNS).join(arriving_ordered.select("Cycle").distinct(), "Cycle", "left_semi")
+    merge_amendments(current, arriving_ordered, order).write.mode("overwrite").parquet(remember(staged))
+    put_in_place()
+    discard(spark, staged)
     return spark.read.parquet(table_path).select(*CURRENT_TRANSFER_COLUMNS)

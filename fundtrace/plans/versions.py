@@ -74,7 +74,7 @@ def refresh_totals(tables: Tables, store: str) -> DataFrame:
     changed = [c for c, text in now.items() if c not in before or before[c]["text"] != text]
     gone = [c for c in before if c not in now]
     if changed or gone:
-        source = GivenTables(spark, tables.frames, changed) if isinstance(tables, GivenTables) else Tables(spark, tables.base_dir, changed)
+        source = GivenTables(spark, tables.frames, changed) if isinstance(tables, GivenTables) else Tables(spark, tables.base_dir, changed, tables.suffix)
         totals = Tabulation(source).candidate_totals.select("CID", "industry", "amount", F.lit(delivery).alias("computed_in"), "Cycle")
         replace_partitions(totals, f"{store}/totals", ["Cycle"], [{"Cycle": c} for c in changed + gone])
     rows = [(c, text, delivery) for c, text in now.items()]

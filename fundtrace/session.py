@@ -72,9 +72,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return store.exists(at)
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    return spark.read.text(path, wholetext=True).first()[0] if path_exists(spark, path) else None
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file in one step: readers find the old text or the new one."""
+    jvm, (store, new) = spark.sparkContext._jvm, _located(spark, f"{path}.new")
+    out = store.create(new, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(new.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(new, jvm.org.apache.hadoop.fs.Path(path), options)
+
+
 _MADE_HERE: set[str] = set()
 
 
+def remember(path: str) -> str:
+    """``path``, from now on a folder that this process made and that ``discard`` may remove."""
+    _MADE_HERE.add(path)
+    return path
+
+
 def scratch_table(df, *parts: str, partition_by: tuple[str, ...] = ()):
     """Writes ``df`` to a new folder under the shared work folder and returns it read back, with the folder.
 
@@ -83,13 +107,12 @@ def scratch_table(df, *parts: str, partition_by: tuple[str, ...] = ()):
     """
     spark = df.sparkSession
     path = work_path(spark, *parts, unique=True)
-    df.write.partitionBy(*partition_by).parquet(path)
-    _MADE_HERE.add(path)
+    df.write.partitionBy(*partition_by).parquet(remember(path))
     return spark.read.parquet(path), path
 
 
 def discard(spark: SparkSession, path: str) -> None:
-    """Removes a folder that ``scratch_table`` made in this process; any other path is left alone."""
+    """Removes a folder that this process made; any other path is left alone."""
     if path not in _MADE_HERE:
         return
     store, at = _located(spark, path)

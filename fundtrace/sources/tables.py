@@ -22,8 +22,8 @@ ORDER_COLS = ("_src_file", "_src_row")
 CYCLE_TABLES = ("cands", "cmtes", "pacs", "pac_other", "indivs", "cmtes527", "expends527")
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+def table_path(base_dir: str, name: str, suffix: str = ".parquet") -> str:
+    return f"{base_dir.rstrip('/')}/{name}{suffix}"
 
 
 def order_columns() -> list[Column]:
@@ -37,16 +37,18 @@ class Tables:
     """The input tables of one data directory, optionally limited to some cycles.
 
     ``cycles`` restricts every table that has a ``Cycle`` column at the scan, so a
-    single-cycle job reads only that cycle's row groups.
+    single-cycle job reads only that cycle's row groups, or its folder if a table
+    is partitioned by ``Cycle``, as loads write them (with ``suffix=""``).
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, cycles: list[int] | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, cycles: list[int] | None = None, suffix: str = ".parquet"):
         self.spark = spark
         self.base_dir = base_dir
+        self.suffix = suffix
         self.cycles = None if cycles is None else [int(c) for c in cycles]
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.base_dir, name))
+        return self.spark.read.parquet(table_path(self.base_dir, name, self.suffix))
 
     def table(self, name: str) -> DataFrame:
         df = self._read(name)

@@ -145,7 +145,7 @@ def run_lobbying_income(filings_stream: DataFrame, out_dir: str, checkpoint: str
     source's checkpoint records which files were taken, so a restart resumes
     with the files not yet seen.
     """
-    parsed = filings.parse_filings(filings_stream)
+    parsed = filings.parse_filings(filings_stream, "path", "modificationTime", "is_corrupt", "income_text")
     rows = parsed.select(
         "path", "modificationTime",
         F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder"),

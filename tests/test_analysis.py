@@ -63,7 +63,7 @@ def test_pivot_is_zero_filled_and_keeps_case_distinct_codes(spark):
     rows = [(2016, "N1", "b2000", 1.0), (2016, "N1", "B2000", 2.0), (2016, "N2", "A1000", 3.0), (2014, "N1", "A1000", 4.0)]
     totals = spark.createDataFrame(rows, "Cycle int, CID string, industry string, amount double")
     wide = analysis.pivot_industries(totals, ["Cycle", "CID"])
-    assert wide.columns == ["Cycle", "CID", "A1000", "B2000", "b2000"]
+    assert wide.columns == ["Cycle", "CID", "A1000", "B2000", "b2000#2"]
     got = {(r[0], r[1]): tuple(r[2:]) for r in wide.collect()}
     assert got == {(2016, "N1"): (0.0, 2.0, 1.0), (2016, "N2"): (3.0, 0.0, 0.0), (2014, "N1"): (4.0, 0.0, 0.0)}
 
