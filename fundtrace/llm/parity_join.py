@@ -44,7 +44,7 @@ FEW_OWNERS = 12
 #: Documents whose ids are sent to every executor to pick their texts, at about 50 bytes each; more are joined by a shuffle.
 BROADCAST_MEMBERS = 500_000
 #: Cells that one range of hashes holds, on average.
-RANGE_CELLS = 2_000_000
+RANGE_CELLS = 1_000_000
 
 _WEIGHTS = mix(np.arange(1, 33, dtype=np.uint64)) | np.uint64(1)
 
@@ -100,6 +100,10 @@ class Bands:
         b = int(np.searchsorted(self.tops, n))
         return [b, b + 1] if n * 100 >= self.percent * (self.tops[b] + 1) else [b]
 
+    def share(self) -> float:
+        """The most cells a set needs for each of its members, among all but the smallest sets."""
+        return max(sum(self.cells[b] for b in self.of(n)) / n for n in np.geomspace(30, 30_000, 40).astype(int).tolist())
+
     def keys(self, members: np.ndarray) -> np.ndarray:
         """One hash for each cell of the set's sketches that it has to be found by."""
         out = []
@@ -162,8 +166,8 @@ def _cells(width: int, percent: int, ranges: int):
 
 def _distinct_links(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The distinct pairs of ``a`` and ``b`` whose ends differ, one per row."""
-    pairs = np.stack([a, b], 1)[a != b]
-    return np.unique(pairs, axis=0)
+    apart = np.flatnonzero(a != b)
+    return np.unique(np.stack([a[apart], b[apart]], 1), axis=0)
 
 
 def _agreeing(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
@@ -207,7 +211,9 @@ def _compare(percent: int):
         owner = np.repeat(np.arange(len(sets)), size)
         order = np.argsort(at, kind="stable")
         owner, at = owner[order], at[order]
-        common = np.zeros((left, len(size[columns])), np.float32)
+        # Single precision counts exactly up to 2**24.
+        kind = np.float32 if size.max() < 1 << 24 else np.float64
+        common = np.zeros((left, len(size[columns])), kind)
         shift = columns.start or 0
         starts = np.cumsum(n) - n
         for few in range(2, FEW_OWNERS + 1):
@@ -220,10 +226,13 @@ def _compare(percent: int):
         owner, at = owner[keep], number[at[keep]]
         for first in range(0, int(at[-1]) + 1 if len(at) else 0, MATRIX_COLUMNS):
             a, b = np.searchsorted(at, (first, first + MATRIX_COLUMNS))
-            has = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
+            has = np.zeros((len(sets), MATRIX_COLUMNS), kind)
             has[owner[a:b], at[a:b] - first] = 1
             common += has[rows] @ has[columns].T
-        linked = 100 * common >= percent * (size[rows, None] + size[columns] - common)
+        linked = np.zeros(common.shape, bool)
+        for i in range(0, left, 256):
+            both = common[i:i + 256].astype(np.int64)
+            linked[i:i + 256] = 100 * both >= percent * (size[i:min(i + 256, left), None] + size[columns] - both)
         before = None
         # Ranks stand for the classes, to keep the tables below small.
         label = np.argsort(np.argsort(classes)).astype(np.int32)
@@ -284,7 +293,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     classes, _ = scratch_table(docs.mapInArrow(_classes(width), "doc_id long, n_shingles long, class long"), "classes")
     total = classes.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    ranges = max(1, total // (3 * RANGE_CELLS))
+    ranges = max(1, math.ceil(total * Bands(percent).share() / RANGE_CELLS))
     agreeing = (docs.select("text").mapInArrow(_cells(width, percent, ranges), "range long, keys binary, classes binary, which binary")
                 .groupBy("range").applyInArrow(_agreeing, "a long, b long"))
 
@@ -315,14 +324,14 @@ def keep_one_of_each(docs: DataFrame, percent: int = PERCENT, width: int = SHING
     is not touched. Documents without words, or without an id, all stay.
     """
     # Numbers of rows only last once they are written.
-    rows, _ = scratch_table(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
-    known = rows.where(F.col("doc_id").cast("long").isNotNull())
+    rows, _ = scratch_table(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row")), "rows")
+    known = rows.select("row_key", F.col("row.doc_id").cast("long").alias("doc_id"), F.col("row.text").alias("text")).where("doc_id is not null")
     links = link_documents(known.select(F.col("row_key").alias("doc_id"), "text"), percent, width)
     groups, _ = scratch_table(links.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("component")), "groups")
     shared = groups.where("component != row_key").select("component").distinct()
-    members = groups.join(shared, "component").join(known.select("row_key", F.col("doc_id").cast("long").alias("doc_id")), "row_key")
+    members = groups.join(shared, "component").join(known.select("row_key", "doc_id"), "row_key")
     kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "row_key")).alias("kept")).select("component", F.col("kept.row_key").alias("kept"))
     copies, _ = scratch_table(members.join(kept, "component").where("row_key != kept").select("row_key"), "copies")
     if copies.count() <= BROADCAST_MEMBERS:
         copies = F.broadcast(copies)
-    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
+    return rows.join(copies, "row_key", "left_anti").select("row.*")
