@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtrace.llm.words import Slice, slices
+from fundtrace.session import scratch_table
 
 #: Sentences and words in a run, at least.
 RUN, LEAST_WORDS = 3, 12
@@ -122,8 +123,11 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("doc"))
     runs = docs.mapInArrow(_runs, "run long, span long, doc_id long, doc long")
     place = F.struct("doc_id", "doc", "span")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("run", "first")
-    later = (runs.join(first, "run").where(place != F.col("first"))
+    # Written before the join, so that Spark can split a run that very many documents share.
+    first, _ = scratch_table(runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+                             .select("run", F.col("first.doc").alias("first_doc"), F.col("first.span").alias("first_span")), "repeated_runs")
+    # The hash of id and text stands for both here.
+    later = (runs.select("run", "doc", "span").join(first, "run").where("doc != first_doc or span != first_span")
              .groupBy("doc").agg(F.collect_set("span").alias("repeated")))
     return docs.join(later, "doc", "left").select("doc_id", "text", "repeated").mapInArrow(
         _clean, "doc_id long, text string, n_sentences long, n_removed long")
