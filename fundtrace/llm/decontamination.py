@@ -19,6 +19,8 @@ from fundtrace.session import scratch_table
 
 #: Template words in a hashed run, and how many of them are not slots, at least.
 RUN, FIXED_WORDS = 6, 3
+#: Template words of the shortest question that is looked for.
+SHORTEST = 3
 #: Share of the question's template words that a copy has to cover.
 COVERED = 0.5
 #: Runs of the benchmark that are sent to every executor, at 16 bytes each; more are joined by a shuffle.
@@ -40,19 +42,21 @@ def template_words(text: Column, values: bool = False) -> Column:
     return F.filter(F.split(F.lower(marked), _BETWEEN), lambda w: w != "")
 
 
-def _runs(templates: DataFrame, *keep: str) -> DataFrame:
+def _runs(templates: DataFrame, *keep: str, short: list[int] = ()) -> DataFrame:
     """``(*keep, at, length, run)``: place, length and hash of the runs in the array ``words``.
 
     These are all runs of ``RUN`` words, and for every word that is no slot the run up
     to the end of the ``FIXED_WORDS`` that start with it, if that is longer. So every part of a text
-    with enough words of both kinds holds a run that has enough of them too.
+    with enough words of both kinds holds a run that has enough of them too. Runs
+    of the lengths in ``short`` are added for questions that have no more words.
     """
     fixed = F.filter(F.transform("words", lambda w, i: F.when(w >= "\x04", i + 1)), lambda i: i.isNotNull())
     n = F.size("words")
-    near = F.transform(F.sequence(F.lit(1), F.greatest(n - RUN + 1, F.lit(1))), lambda i: F.struct(i.alias("at"), F.lit(RUN).alias("length")))
+    every = lambda length: F.transform(F.sequence(F.lit(1), F.greatest(n - length + 1, F.lit(1))), lambda i: F.struct(i.alias("at"), F.lit(length).alias("length")))
+    near, none = every(RUN), F.array().cast("array<struct<at:int,length:int>>")
     far = F.filter(F.transform("fixed", lambda p, k: F.struct(p.alias("at"), (F.get("fixed", k + FIXED_WORDS - 1) - p + 1).alias("length"))), lambda r: r["length"] > RUN)
-    hashed = F.transform(F.concat(near, far), lambda r: F.struct(r["at"].alias("at"), r["length"].alias("length"), F.xxhash64(F.slice("words", r["at"], r["length"])).alias("run")))
-    return templates.withColumn("fixed", fixed).select(*keep, F.explode(F.when(n >= RUN, hashed)).alias("r")).select(*keep, "r.*")
+    hashed = F.transform(F.concat(F.when(n >= RUN, F.concat(near, far)).otherwise(none), *(F.when(n >= k, every(k)).otherwise(none) for k in short)), lambda r: F.struct(r["at"].alias("at"), r["length"].alias("length"), F.xxhash64(F.slice("words", r["at"], r["length"])).alias("run")))
+    return templates.withColumn("fixed", fixed).select(*keep, F.explode(hashed).alias("r")).select(*keep, "r.*")
 
 
 def _asked(items: DataFrame) -> DataFrame:
@@ -64,11 +68,14 @@ def _asked(items: DataFrame) -> DataFrame:
     words = F.transform("question", _plain)
     # The first word is taken for a name where a document has it after a colon or a comma.
     named = F.concat(F.array(F.lit("\x02")), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))))
-    runs = _runs(items.select("item", F.posexplode(F.array(words, named)).alias("form", "words")), "item", "form", "words")
+    forms = items.select("item", F.posexplode(F.array(words, named)).alias("form", "words"))
+    # A short question is one run.
+    few = forms.where(F.size("words").between(SHORTEST, RUN - 1)).select("item", "form", "words", F.lit(1).alias("at"), F.size("words").alias("length"), F.xxhash64("words").alias("run"))
+    runs = _runs(forms, "item", "form", "words").unionByName(few)
     fixed = F.size(F.filter(F.slice("words", F.col("at"), F.col("length")), lambda w: w >= "\x04"))
     return (runs.withColumn("fixed", fixed).withColumn("most", F.max("fixed").over(Window.partitionBy("item", "form")))
             .where(F.col("fixed") >= F.least("most", F.lit(FIXED_WORDS)))
-            .groupBy("item", F.col("at").alias("at_item"), "run").agg(F.min(F.col("fixed") < FIXED_WORDS).alias("whole")))
+            .groupBy("item", F.col("at").alias("at_item"), "run").agg(F.min((F.col("fixed") < FIXED_WORDS) | (F.size("words") < RUN)).alias("whole")))
 
 
 def _plain(word: Column) -> Column:
@@ -85,9 +92,9 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     that covers most. A
     question is found if the document repeats ``covered`` of its template words, among them six
     in a row or more that hold three words other than slots. A question without such a part is found
-    by its whole template, and one of slots only by its values. Null and
-    empty texts match nothing, and so do questions of under six template words, of which a number makes two.
-    Repeated rows with one id and text count once.
+    by its whole template, and one of slots only, or of under six words, by its values too. Null and
+    empty texts match nothing, and so do questions of under three template words, which texts
+    hold by chance. A number makes two such words. Repeated rows with one id and text count once.
     """
     return _copies(docs, benchmark, covered).drop("doc")
 
@@ -100,9 +107,11 @@ def _copies(docs: DataFrame, benchmark: DataFrame, covered: float) -> DataFrame:
     if asked.count() <= BROADCAST_RUNS:
         asked = F.broadcast(asked)
 
+    # At most three lengths.
+    short = [r["n"] for r in items.select(F.size("question").alias("n")).where(F.col("n").between(SHORTEST, RUN - 1)).distinct().collect()]
     known = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
     # The words are a column of their own, so that they are found once and not for each run.
-    hits = (_runs(known.select("doc", template_words(F.col("text")).alias("words")), "doc").select("doc", "at", "run")
+    hits = (_runs(known.select("doc", template_words(F.col("text")).alias("words")), "doc", short=short).select("doc", "at", "run")
             .join(asked, "run").groupBy("doc", "item", (F.col("at") - F.col("at_item")).alias("shift")).agg(F.min("whole").alias("whole")))
     hits, _ = scratch_table(hits, "hits")
 
@@ -112,7 +121,7 @@ def _copies(docs: DataFrame, benchmark: DataFrame, covered: float) -> DataFrame:
     # A word is also the same if only one of the two texts shows it as a name.
     bare = lambda w: F.ltrim(w, F.lit("\x02"))
     pairs = (hits.join(texts, "doc").join(items, "item")
-             .select("doc", "doc_id", "item", "item_id", "shift", "whole", F.size("question").alias("n"), F.exists("question", lambda w: w >= "\x04").alias("worded"),
+             .select("doc", "doc_id", "item", "item_id", "shift", "whole", F.size("question").alias("n"), ((F.size("question") >= RUN) & F.exists("question", lambda w: w >= "\x04")).alias("worded"),
                      F.filter(F.transform("question", lambda q, i: F.struct(i.alias("i"), q.alias("asked"), F.get("words", F.col("shift") + i).alias("given"))),
                               lambda p: (_plain(p["asked"]) == _plain(p["given"])) | (bare(p["asked"]) == bare(p["given"]))).alias("same")))
     slots = F.array_distinct(F.transform(F.filter("same", lambda p: (p["asked"] < "\x04") & (p["given"] < "\x04")), lambda p: F.struct(p["asked"], p["given"])))

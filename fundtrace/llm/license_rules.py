@@ -79,12 +79,14 @@ PLAIN = (
     Rule("x11", "x11", r"\bx11 licen[cs]e", 2),
     Rule("ncsa", "ncsa", r"(?:university of illinois/)?ncsa open source licen[cs]e", 2),
     Rule("cc0", "cc0", r"\bcc0\b(?:[ -]?1\.0)?", 3),
-    Rule("cc0", "commons", r"creative commons zero|no rights reserved", 3),
+    Rule("cc0", "commons", r"creative commons zero", 3),
+    Rule("cc0", "no rights", r"no rights reserved", 3),
     Rule("public-domain", "public domain", r"(?:in|into|to) the public domain|public domain (?:dedication|mark)", 2),
     Rule("apache", "apache", r"apache licen[cs]e", 2),
     Rule("gpl", "general public", r"(?:gnu )?general public licen[cs]e", 2),
     Rule("gpl", "gpl", r"\bgpl\b", 2),
     Rule("lgpl", "lesser", r"(?:gnu )?lesser general public licen[cs]e", 2),
+    Rule("lgpl", "library", r"(?:gnu )?library general public licen[cs]e", 2),
     Rule("agpl", "affero", r"(?:gnu )?affero general public licen[cs]e", 2),
     Rule("mpl", "mozilla", r"mozilla public licen[cs]e", 2),
     Rule("creative-commons", "commons", r"creative commons(?: licen[cs]e)?", 1),
@@ -95,18 +97,24 @@ PLAIN = (
 )
 
 
+#: Identifiers that a tag line in a source file names; those with versions have rules above.
+TAGGED = ("MIT", "MIT-0", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "Zlib", "Unlicense", "WTFPL", "CC0-1.0", "BSL-1.0", "PostgreSQL", "NCSA", "X11", "OpenSSL", "Ruby")
+
+
 def rules() -> list[Rule]:
     """All signatures, with one for every version of a licence and for licences named by an identifier."""
     out = []
     for label, keyword, name, versions in VERSIONED:
         for v in versions:
-            number = v.replace(".", r"\.") if not v.endswith(".0") else v[:-2] + r"(?:\.0)?"
-            out.append(Rule(f"{label}-{v}", keyword, rf"{name}[,;]? ?-?(?:\(?version |v\.? ?)?{number}(?![0-9]|\.[0-9])", 3))
-            out.append(Rule(f"{label}-{v}+", keyword, rf"{name}[,;]? ?-?(?:\(?version |v\.? ?)?{number}(?:\+|,? or (?:\(at your option\) )?(?:any )?later)", 3))
+            whole = v.removesuffix(".0")
+            number = rf"{whole}(?:\.0)?" if "." not in whole else v.replace(".", r"\.")
+            out.append(Rule(f"{label}-{v}", keyword, rf"{name}[,;]? ?-? ?(?:\(?version |v\.? ?)?{number}(?![0-9]|\.[0-9])", 3))
+            out.append(Rule(f"{label}-{v}+", keyword, rf"{name}[,;]? ?-? ?(?:\(?version |v\.? ?)?{number}(?:\+|-or-later|,? or (?:\(at your option\) )?(?:any )?later)", 3))
     for short, words in CREATIVE_COMMONS:
         for v in CREATIVE_COMMONS_VERSIONS:
             number = v.replace(".", r"\.")
             out.append(Rule(f"cc-by{short}-{v}", "cc", rf"\bcc[ -]by{short}[ -]{number}", 3))
             out.append(Rule(f"cc-by{short}-{v}", "attribution", rf"(?:creative commons )?attribution{'[ -]+' + words if words else ''} {number}", 3))
         out.append(Rule(f"cc-by{short}", "cc", rf"\bcc[ -]by{short}\b", 2))
+    out += [Rule(name.lower(), "spdx", rf"spdx-license-identifier: ?\(?{name}(?![\w.-])", 3) for name in TAGGED]
     return out + list(PLAIN)

@@ -23,6 +23,9 @@ PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights r
 GATES = ("licen", "copyright", "reserved", "cc", "public", "gpl", "commons", "redistribut", "permission", "attribution", "bsd", "mpl", "epl", "eupl", "cddl",
          "wtfpl", "apache", "as-is", "boost")
 
+#: Matches of a rule that are numbered together.
+GROUP = 128
+
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BLANK = r"[ \t\x0B\f\xA0]"
 # A line break with the indent and comment mark of the next line.
@@ -51,14 +54,19 @@ def _detections(text: Column, lowered: Column, table: list[Rule]) -> Column:
     def matches(rule: Column) -> Column:
         found = F.regexp_extract_all(text, rule["pattern"], F.lit(0))
         between = F.split(text, rule["pattern"], -1)
-        # A match starts after all the text between matches and all the matches before it.
-        ends = F.aggregate(F.arrays_zip(found.alias("m"), F.slice(between, 1, F.size(found)).alias("b")),
-                           F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,behind:int,priority:int,label:string>>").alias("out")),
-                           lambda s, x: F.struct((s["at"] + F.length(x["b"]) + F.length(x["m"])).alias("at"),
-                                                 F.concat(s["out"], F.array(F.struct((s["at"] + F.length(x["b"])).alias("start"),
-                                                                                     (-(s["at"] + F.length(x["b"]) + F.length(x["m"]))).alias("behind"),
-                                                                                     rule["priority"].alias("priority"), rule["label"].alias("label")))).alias("out")))
-        return ends["out"]
+        # A match starts after all the text between matches and all the matches before it. Sums over
+        # groups of matches come first, as an array that grows by one match at a time is copied each time.
+        lengths = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: F.struct(F.length(b).alias("gap"), F.length(m).alias("size")))
+        groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(found) - 1) / GROUP).cast("int")), lambda g: F.slice(lengths, g * GROUP + 1, GROUP))
+        add = lambda starts, n: F.concat(starts, F.array(F.element_at(starts, -1) + n))
+        sums = F.transform(groups, lambda g: F.aggregate(g, F.lit(0), lambda n, x: n + x["gap"] + x["size"]))
+        starts = F.aggregate(sums, F.array(F.lit(0)), add)
+
+        def placed(group: Column, start: Column) -> Column:
+            behind = F.slice(F.aggregate(group, F.array(start), lambda s, x: add(s, x["gap"] + x["size"])), F.lit(2), F.size(group))
+            return F.zip_with(behind, group, lambda e, x: F.struct((e - x["size"]).alias("start"), (-e).alias("behind"), rule["priority"].alias("priority"), rule["label"].alias("label")))
+
+        return F.flatten(F.zip_with(groups, F.slice(starts, F.lit(1), F.size(groups)), placed))
 
     used = F.filter(every, lambda r: F.contains(lowered, r["keyword"]) & F.rlike(text, r["pattern"]))
     return F.array_sort(F.flatten(F.transform(used, matches)))

@@ -93,19 +93,20 @@ def _nearest(k: int):
             rows = rows.sort_by("vec_id")
             ids, x = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
             asking, y = queries["query_id"].to_numpy(), _matrix(queries["vector"])
+            # A product's last bits depend on the order of additions, by less than this share of the two lengths.
+            margin = 1e-13 * np.sqrt(_inner(y, y)) * np.sqrt(_inner(x, x).max())
             for i in range(0, len(y), 256):
-                # Rounded, equal vectors tie whatever the order of additions was.
-                near = np.round(y[i:i + 256] @ x.T, 12)
+                near = y[i:i + 256] @ x.T
                 near[asking[i:i + 256, None] == ids] = -np.inf
                 n = min(k, len(ids))
                 limit = np.partition(near, len(ids) - n, 1)[:, len(ids) - n]
                 for q, (scores, least) in enumerate(zip(near, limit), i):
-                    above = np.flatnonzero(scores > least)
-                    best = np.concatenate([above, np.flatnonzero(scores == least)[:n - len(above)]])
-                    best = best[scores[best] > -np.inf]
-                    out["query_id"].append(np.full(len(best), asking[q]))
-                    out["vec_id"].append(ids[best])
-                    out["score"].append(_inner(np.broadcast_to(y[q], (len(best), y.shape[1])), x[best]))
+                    best = np.flatnonzero((scores >= least - margin[q]) & (scores > -np.inf))
+                    exact = _inner(np.broadcast_to(y[q], (len(best), y.shape[1])), x[best])
+                    first = np.lexsort((ids[best], -exact))[:n]
+                    out["query_id"].append(np.full(len(first), asking[q]))
+                    out["vec_id"].append(ids[best[first]])
+                    out["score"].append(exact[first])
         kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
         return pa.table({n: np.concatenate(v) if v else np.zeros(0, kinds[n]) for n, v in out.items()})
     return of

@@ -24,6 +24,10 @@ LAYOUTS = (
     '<header><p>-6</p></header><article><h1>*4</h1><p>*10</p></article><footer>-25</footer>',
     '<div class="ad sponsored"><p>-30</p></div><article><h1>*3</h1><p>*1</p><p>*3</p></article><footer>-6</footer>',
     '<h1>*5</h1><p>*40</p><p>*33</p><p>*27</p>',
+    '<p>*40</p>',
+    '<p>*9</p><p>*6</p>',
+    '<div>*30</div><div>*25</div><div>*8</div>',
+    '<br>*60',
     '<table class="nav"><tr><td><a href="#">-2</a></td></tr></table><p>*44</p><p>*21</p><p>*50</p><address>-7</address>',
 )
 

@@ -5,8 +5,9 @@ have exact patterns. A linear-chain conditional random field adds spans without
 one: local phone numbers and disguised addresses (``contact``), national and bank
 ids (``account``), and keys, tokens and passwords (``secret``). It sees only the
 shape of each word (its length, digits, letter case and symbols) and whether it
-or the word before is one of the cue words of the labelled table. Sentences are
-decoded together, one Viterbi step at a time for all of them.
+or the word before is one of the cue words of the labelled table. Most words can't be
+private whatever stands beside them. They divide a sentence, and the stretches between
+them are decoded together, one Viterbi step at a time for all of them.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from fundtrace.llm.pii_examples import KINDS, labelled_sentences
 from fundtrace.llm.words import WHITE_SPACE, Slice, slices
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-#: Words in a sequence; a longer sentence is cut there.
-LONGEST = 48
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -111,23 +110,15 @@ class Tagger:
                   np.minimum(signs[6], 2), cue, before]
         return np.stack(groups, 1) + self.offsets
 
-    def sequences(self, s: Slice) -> tuple[np.ndarray, np.ndarray]:
-        """First word and length of each sentence, cut to ``LONGEST`` words."""
-        if not len(s.starts):
-            return np.zeros(0, int), np.zeros(0, int)
-        new = np.zeros(len(s.starts), bool)
-        new[0] = True
-        new[1:] = _ENDS[s.data[s.ends[:-1] - 1]]
-        first = np.cumsum(s.counts) - s.counts
-        new[first[first < len(new)]] = True
-        at = np.flatnonzero(new)
-        n = np.diff(np.append(at, len(new)))
-        parts = -(-n // LONGEST)
-        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        return np.repeat(at, parts) + nth * LONGEST, np.minimum(np.repeat(n, parts) - nth * LONGEST, LONGEST)
+    def sentence_starts(self, s: Slice) -> np.ndarray:
+        """For every word, and for the place behind the last one, whether a sentence starts there."""
+        new = np.ones(len(s.starts) + 1, bool)
+        new[1:-1] = _ENDS[s.data[s.ends[:-1] - 1]]
+        new[np.cumsum(s.counts) - s.counts] = True
+        return new
 
     def decode(self, s: Slice) -> np.ndarray:
-        """The tag of every word: 0, or 1 plus the index of its kind."""
+        """The tag of every word on the best path of its sentence: 0, or 1 plus the index of its kind."""
         tags = np.zeros(len(s.starts), np.int8)
         if not len(tags):
             return tags
@@ -135,15 +126,19 @@ class Tagger:
         scores = self.weights[f[:, 0]]
         for g in range(1, f.shape[1]):
             scores += self.weights[f[:, g]]
-        # Where no word can gain by any tag, whatever its neighbours', the plain path is the best one.
-        gain = scores[:, 1:].max(1) - scores[:, 0] + 2 * (self.steps.max() - self.steps[0, 0])
-        first, length = self.sequences(s)
-        open_ = np.add.reduceat((gain > 0).astype(np.int32), first) > 0
-        first, length = first[open_], length[open_]
+        # The most that any neighbours' tags can add to a tag over none. A word that gains by
+        # no tag even then has none on the best path, and what stands before and behind it is independent.
+        most = (self.steps - self.steps[:, :1]).max(0) + (self.steps - self.steps[:1]).max(1)
+        unsure = np.flatnonzero((scores[:, 1:] - scores[:, :1] + most[1:] > 0).any(1))
+        if not len(unsure):
+            return tags
+        starts = self.sentence_starts(s)
+        at = np.flatnonzero(np.append(True, (np.diff(unsure) > 1) | starts[unsure[1:]]))
+        first, length = unsure[at], np.diff(np.append(at, len(unsure)))
+        scores[first] += np.where(starts[first, None], 0, self.steps[0])
+        scores[first + length - 1] += np.where(starts[first + length, None], 0, self.steps[:, 0])
         order = np.argsort(-length, kind="stable")
         first, length = first[order], length[order]
-        if not len(first):
-            return tags
         back = []
         best = scores[first]
         for t in range(1, length[0]):

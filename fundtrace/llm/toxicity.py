@@ -28,11 +28,9 @@ SAMPLE_PER_CLASS = 2000
 SAMPLE_TEXT_BYTES = 16_000
 #: Lengths in bytes of the word beginnings that have vectors of their own.
 PREFIXES = (4, 5, 6)
-#: Words and beginnings with a vector: those in most documents of the sample, and in this many at least.
-VOCABULARY = 60_000
+#: Words and beginnings have a vector if so many documents of the sample hold them.
 LEAST_DOCUMENTS = 3
 WIDTH, STATE = 8, 8
-TABLE_BITS = 19
 
 
 def word_features(s: Slice) -> np.ndarray:
@@ -55,18 +53,33 @@ def window_starts(counts: np.ndarray, window: int = WINDOW, stride: int = STRIDE
 
 
 class Vocabulary:
-    """Row numbers of known feature hashes, from 1; row 0 stands for all others."""
+    """Row numbers of known feature hashes, from 1; row 0 stands for all others.
+
+    A feature's lowest bits name its slot in a table. Of several that want one slot the first
+    gets it, marked by a negative row number, and the others are searched for.
+    """
 
     def __init__(self, known: np.ndarray):
-        self.hashes = np.zeros(1 << TABLE_BITS, np.uint64)
-        self.rows = np.zeros(1 << TABLE_BITS, np.int32)
-        slot = (known & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
-        # The most frequent feature, which comes first, keeps a slot that several want.
-        self.hashes[slot[::-1]], self.rows[slot[::-1]] = known[::-1], np.arange(len(known), 0, -1)
+        self.bits = np.uint64((1 << (8 * len(known)).bit_length()) - 1)
+        slot, rows = (known & self.bits).astype(np.int64), np.arange(1, len(known) + 1, dtype=np.int32)
+        _, first = np.unique(slot, return_index=True)
+        self.hashes, self.rows = np.zeros(int(self.bits) + 1, np.uint64), np.zeros(int(self.bits) + 1, np.int32)
+        self.hashes[slot[first]], self.rows[slot[first]] = known[first], rows[first]
+        rest = np.setdiff1d(np.arange(len(known)), first)
+        rest = rest[np.argsort(known[rest])]
+        self.rows[slot[rest]] = -np.abs(self.rows[slot[rest]])
+        self.others, self.other_rows = known[rest], rows[rest]
 
     def rows_of(self, features: np.ndarray) -> np.ndarray:
-        slot = (features & np.uint64((1 << TABLE_BITS) - 1)).astype(np.int64)
-        return np.where((self.hashes[slot] == features) & (features != 0), self.rows[slot], 0)
+        slot = (features & self.bits).astype(np.int64)
+        row = self.rows[slot]
+        found = (self.hashes[slot] == features) & (features != 0)
+        out = np.where(found, np.abs(row), 0)
+        if len(self.others):
+            again = np.nonzero((row < 0) & ~found)
+            at = np.minimum(np.searchsorted(self.others, features[again]), len(self.others) - 1)
+            out[again] = np.where(self.others[at] == features[again], self.other_rows[at], 0)
+        return out
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -183,7 +196,7 @@ class Model:
 
 
 def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, batch: int = 128, seed: int = 7) -> Model:
-    """A model learned from labelled texts; without any text of either class it scores all texts alike."""
+    """A model learned from labelled texts; without texts of both classes it has learned nothing and takes no text for toxic."""
     parts = [(word_features(s), s.counts) for s in slices(texts, NOT_ALPHANUMERIC)]
     features = np.concatenate([f for f, _ in parts]) if parts else np.zeros((0, 1 + len(PREFIXES)), np.uint64)
     counts = np.concatenate([c for _, c in parts]) if parts else np.zeros(0, np.int64)
@@ -194,7 +207,7 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, batch: int = 128
     known, at, n = np.unique(found, return_inverse=True, return_counts=True)
     bad = np.bincount(at, label, len(known))
     order = np.argsort(-n, kind="stable")
-    order = order[(n[order] >= LEAST_DOCUMENTS) & (known[order] != 0)][:VOCABULARY]
+    order = order[(n[order] >= LEAST_DOCUMENTS) & (known[order] != 0)]
     known, bad, good = known[order], bad[order], (n - bad)[order] if len(order) else n[:0]
 
     # The first component starts as the log-odds of toxic documents among those with the feature.
@@ -205,6 +218,7 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, batch: int = 128
     vectors[0] = 0
     model = Model(Vocabulary(known), Network(vectors, seed))
     if not (toxic > 0).any() or not (toxic <= 0).any():
+        model.network.p["w"][:], model.network.p["b"][:] = 0, -20
         return model
 
     rows = model.vocabulary.rows_of(features)
