@@ -56,10 +56,15 @@ class Vocabulary:
     """Row numbers of known feature hashes, from 1; row 0 stands for all others.
 
     A feature's lowest bits name its slot in a table. Of several that want one slot the first
-    gets it, marked by a negative row number, and the others are searched for.
+    gets it, marked by a negative row number, and the others are searched for. Only the
+    features travel to the tasks, which build the tables anew.
     """
 
+    def __reduce__(self):
+        return Vocabulary, (self.known,)
+
     def __init__(self, known: np.ndarray):
+        self.known = known
         self.bits = np.uint64((1 << (8 * len(known)).bit_length()) - 1)
         slot, rows = (known & self.bits).astype(np.int64), np.arange(1, len(known) + 1, dtype=np.int32)
         _, first = np.unique(slot, return_index=True)
