@@ -12,8 +12,11 @@ pair that can link. The pairs found are then verified on the sets themselves.
 
 Equal sets form one class before anything is joined. Sets that agree in a cell,
 directly or through others, form a cluster. A cluster is cut by set size into blocks
-of bounded size, and blocks whose sets can be similar are verified by matrix products
-that count common members. It returns one link per set, so no list of pairs is ever written.
+of bounded size, and blocks whose sets can be similar are compared by matrix products.
+This is done twice. Texts that share a long passage often agree in a cell, so a cluster is
+first taken apart by finer parity sketches of one bit a cell, which are far smaller than the sets.
+What still holds together is verified on the sets themselves. A comparison returns one
+link per set, so no list of pairs is ever written.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ PERCENT = 85
 BAND_RATIO = 1.3
 #: Hashes and sets in a block of a cluster, and columns of the matrices that count common hashes.
 BLOCK_HASHES, BLOCK_SETS, MATRIX_COLUMNS = 1_000_000, 4096, 1024
+#: The same for sketches of one bit a cell.
+BLOCK_SKETCHED = 4_000_000
 #: Width of a range of set sizes, in ratios that similar sets can have at most; over 1 to allow for rounding.
 SIZE_STEP = 1.001
 #: A hash that more sets of a block hold is counted by matrix products.
@@ -185,54 +190,98 @@ def _agreeing(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
-def _members(width: int):
-    """The sets of rows of ``(text, class, ...)``, in place of their texts."""
+def _members(width: int, form):
+    """The sets of rows of ``(text, class, ...)`` as bytes made by ``form``, in place of their texts."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch["text"], width))
             # Rows that share an id may have another text than the one meant.
             meant = [len(m) > 0 and _class_of(m) == c for m, c in zip(sets, batch["class"].to_pylist())]
-            out = batch.set_column(0, "members", pa.array([pack(m) for m in sets], pa.binary()))
+            out = batch.set_column(0, "members", pa.array([form(m) for m in sets], pa.binary()))
             yield out.filter(pa.array(meant, pa.bool_()))
     return of
 
 
-def _compare(percent: int):
+def bit_sketch(members: np.ndarray) -> bytes:
+    """The size of a set, and the parity of its members in each of at least as many cells; a power of two, and 64 or more."""
+    cells = 1 << max(6, (len(members) - 1).bit_length())
+    parity = np.bincount((members & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.int64(len(members)).tobytes() + np.packbits(parity.astype(np.uint8)).tobytes()
+
+
+def _alike(sketches: list[memoryview], left: int, percent: int) -> np.ndarray:
+    """Whether the sketches of each of the first ``left`` sets and each of the others (or of themselves) allow for similar sets."""
+    size = np.array([np.frombuffer(x, np.int64, 1)[0] for x in sketches])
+    cells = np.array([8 * (len(x) - 8) for x in sketches])
+    rows, columns = np.arange(left), np.arange(left, len(sketches)) if left < len(sketches) else np.arange(left)
+    linked = np.zeros((len(rows), len(columns)), bool)
+    for n in np.unique(cells).tolist():
+        def folded(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Those with ``n`` cells or twice as many, as -1 and 1 in ``n`` cells; sizes further apart can't be similar."""
+            which = np.flatnonzero((cells[which] == n) | (cells[which] == 2 * n)) + which[0]
+            bits = np.zeros((len(which), n), np.uint8)
+            for i, j in enumerate(which.tolist()):
+                x = np.unpackbits(np.frombuffer(sketches[j], np.uint8, offset=8))
+                bits[i] = x[:n] ^ x[n:] if len(x) > n else x
+            return which, 1 - 2 * bits.astype(np.float32)
+
+        (a, x), (b, y) = folded(rows), folded(columns)
+        # Cells that differ are no more than members that differ.
+        differ = (n - x @ y.T) / 2
+        near = differ * (100 + percent) <= (100 - percent) * (size[a, None] + size[b])
+        near &= (cells[a, None] == n) | (cells[b] == n)
+        linked[np.ix_(a, b - columns[0])] |= near
+    return linked
+
+
+def _similar(members: list[memoryview], left: int, percent: int) -> np.ndarray:
+    """Whether each of the first ``left`` sets and each of the others (or of themselves) are similar."""
+    sets = [unpack(m, np.uint64) for m in members]
+    size = np.array([len(m) for m in sets])
+    rows, columns = slice(0, left), slice(left, None) if left < len(sets) else slice(0, left)
+    # What few sets hold is counted pair by pair, the rest by matrix products.
+    _, at, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.cumsum(n > FEW_OWNERS) - 1
+    owner = np.repeat(np.arange(len(sets)), size)
+    order = np.argsort(at, kind="stable")
+    owner, at = owner[order], at[order]
+    # Single precision counts exactly up to 2**24.
+    kind = np.float32 if size.max() < 1 << 24 else np.float64
+    common = np.zeros((left, len(size[columns])), kind)
+    shift = columns.start or 0
+    starts = np.cumsum(n) - n
+    for few in range(2, FEW_OWNERS + 1):
+        holders = owner[starts[n == few][:, None] + np.arange(few)]
+        for i, j in itertools.product(range(few), repeat=2):
+            a, b = holders[:, i], holders[:, j]
+            pair = (a < left) & (b >= shift)
+            np.add.at(common, (a[pair], b[pair] - shift), 1)
+    keep = n[at] > FEW_OWNERS
+    owner, at = owner[keep], number[at[keep]]
+    for first in range(0, int(at[-1]) + 1 if len(at) else 0, MATRIX_COLUMNS):
+        a, b = np.searchsorted(at, (first, first + MATRIX_COLUMNS))
+        has = np.zeros((len(sets), MATRIX_COLUMNS), kind)
+        has[owner[a:b], at[a:b] - first] = 1
+        common += has[rows] @ has[columns].T
+    linked = np.zeros(common.shape, bool)
+    for i in range(0, left, 256):
+        both = common[i:i + 256].astype(np.int64)
+        linked[i:i + 256] = 100 * both >= percent * (size[i:min(i + 256, left), None] + size[columns] - both)
+    return linked
+
+
+def _compare(linked_sets, percent: int):
     """For two blocks of a cluster, or one with itself: every member with the smallest one that links lead to."""
     def of(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by([("side", "ascending"), ("class", "ascending")])
         classes = table["class"].to_numpy()
-        sets = [unpack(m.as_buffer(), np.uint64) for m in table["members"]]
-        size, left = np.array([len(m) for m in sets]), int((table["side"].to_numpy() == 0).sum())
-        rows, columns = slice(0, left), slice(left, None) if left < len(sets) else slice(0, left)
-        # What few sets hold is counted pair by pair, the rest by matrix products.
-        _, at, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        number = np.cumsum(n > FEW_OWNERS) - 1
-        owner = np.repeat(np.arange(len(sets)), size)
-        order = np.argsort(at, kind="stable")
-        owner, at = owner[order], at[order]
-        # Single precision counts exactly up to 2**24.
-        kind = np.float32 if size.max() < 1 << 24 else np.float64
-        common = np.zeros((left, len(size[columns])), kind)
-        shift = columns.start or 0
-        starts = np.cumsum(n) - n
-        for few in range(2, FEW_OWNERS + 1):
-            holders = owner[starts[n == few][:, None] + np.arange(few)]
-            for i, j in itertools.product(range(few), repeat=2):
-                a, b = holders[:, i], holders[:, j]
-                pair = (a < left) & (b >= shift)
-                np.add.at(common, (a[pair], b[pair] - shift), 1)
-        keep = n[at] > FEW_OWNERS
-        owner, at = owner[keep], number[at[keep]]
-        for first in range(0, int(at[-1]) + 1 if len(at) else 0, MATRIX_COLUMNS):
-            a, b = np.searchsorted(at, (first, first + MATRIX_COLUMNS))
-            has = np.zeros((len(sets), MATRIX_COLUMNS), kind)
-            has[owner[a:b], at[a:b] - first] = 1
-            common += has[rows] @ has[columns].T
-        linked = np.zeros(common.shape, bool)
-        for i in range(0, left, 256):
-            both = common[i:i + 256].astype(np.int64)
-            linked[i:i + 256] = 100 * both >= percent * (size[i:min(i + 256, left), None] + size[columns] - both)
+        left = int((table["side"].to_numpy() == 0).sum())
+        _, job, i, j = (k.as_py() for k in key)
+        if left == 0 or left == len(classes) and (job < 0 or i != j):
+            # The other block is empty, and each one is compared with itself elsewhere.
+            return pa.table({"a": classes[:0], "b": classes[:0]})
+        rows, columns = slice(0, left), slice(left, None) if left < len(classes) else slice(0, left)
+        linked = linked_sets([m.as_buffer() for m in table["members"]], left, percent)
         before = None
         # Ranks stand for the classes, to keep the tables below small.
         label = np.argsort(np.argsort(classes)).astype(np.int32)
@@ -245,7 +294,7 @@ def _compare(percent: int):
     return of
 
 
-def _blocks(placed: DataFrame) -> DataFrame:
+def _blocks(placed: DataFrame, hashes: int) -> DataFrame:
     """How the sets of each ``(cluster, step)`` are compared, a step being a range of set sizes.
 
     Similar sets lie in the same step or in adjacent ones. Consecutive steps form a
@@ -253,7 +302,7 @@ def _blocks(placed: DataFrame) -> DataFrame:
     ends, its last step is also compared with the first of the next: ``above`` and
     ``below`` are the parts of that neighbour, or 0, and ``own_parts`` those of the step.
     """
-    size = F.greatest(F.sum("n") / BLOCK_HASHES, F.count(F.lit(1)) / BLOCK_SETS)
+    size = F.greatest(F.sum("n") / hashes, F.count(F.lit(1)) / BLOCK_SETS)
     steps = Window.partitionBy("cluster").orderBy("step")
     before = F.coalesce(F.sum("size").over(steps.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     sized = placed.groupBy("cluster", "step").agg(size.alias("size")).withColumn("unit", F.floor(before)).withColumn("own_parts", F.ceil("size"))
@@ -301,16 +350,22 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, width: int = SHINGLE
     near = connected_components(agreeing).select(F.col("node").alias("class"), F.col("component").alias("cluster"))
     one = classes.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("chosen"), F.max("n_shingles").alias("n"))
     step = F.floor(F.log("n") / (SIZE_STEP * math.log(100 / percent)))
-    placed, _ = scratch_table(near.join(one, "class").withColumn("step", step), "clusters")
-    blocks, _ = scratch_table(_blocks(placed), "blocks")
-    members = placed.join(blocks, ["cluster", "step"]).select("class", "cluster", "chosen", "step", "unit", "parts", "own_parts", "above", "below")
-    if placed.count() <= BROADCAST_MEMBERS:
-        members = F.broadcast(members)
-    texts = docs.join(members, F.col("doc_id").eqNullSafe(F.col("chosen"))).drop("doc_id", "chosen")
-    sets = texts.mapInArrow(_members(width), "members binary, class long, cluster long, step long, unit long, parts long, own_parts long, above long, below long")
-    links = (sets.select("cluster", "class", "members", F.explode(_places()).alias("at")).select("cluster", "at.*", "class", "members")
-             .groupBy("cluster", "job", "i", "j").applyInArrow(_compare(percent), "a long, b long").where("a != b"))
-    at = connected_components(links).select(F.col("node").alias("class"), "component")
+
+    def linked(clusters: DataFrame, form, compare, hashes: int) -> DataFrame:
+        """The groups into which clusters fall by comparing their sets in the given form."""
+        placed, _ = scratch_table(clusters.join(one, "class").withColumn("step", step), "clusters")
+        blocks, _ = scratch_table(_blocks(placed, hashes), "blocks")
+        members = placed.join(blocks, ["cluster", "step"]).select("class", "cluster", "chosen", "step", "unit", "parts", "own_parts", "above", "below")
+        if placed.count() <= BROADCAST_MEMBERS:
+            members = F.broadcast(members)
+        texts = docs.join(members, F.col("doc_id").eqNullSafe(F.col("chosen"))).drop("doc_id", "chosen")
+        sets = texts.mapInArrow(_members(width, form), "members binary, class long, cluster long, step long, unit long, parts long, own_parts long, above long, below long")
+        links = (sets.select("cluster", "class", "members", F.explode(_places()).alias("at")).select("cluster", "at.*", "class", "members")
+                 .groupBy("cluster", "job", "i", "j").applyInArrow(_compare(compare, percent), "a long, b long").where("a != b"))
+        return connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("cluster"))
+
+    near = linked(near, bit_sketch, _alike, BLOCK_SKETCHED)
+    at = linked(near, pack, _similar, BLOCK_HASHES).withColumnRenamed("cluster", "component")
 
     placed = classes.join(at, "class", "left").withColumn("component", F.coalesce("component", "class"))
     least = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
