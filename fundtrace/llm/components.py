@@ -13,8 +13,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round points every node, and all its neighbours, at the smallest node
     among them, so chains shorten by a constant factor and stars settle at once.
-    Rounds and minima are written to the shared folder before they are joined. So a hot node
-    is only ever a key of a grouped minimum, or of a join whose large partitions Spark can split. Links
+    Rounds are written to the shared folder. A hot node is only ever a key of
+    a grouped minimum, or of a join with these minima. Links
     with a null end are ignored; a node linked only with itself is its own component.
     """
     spark = links.sparkSession
@@ -25,19 +25,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         # Neighbours above a node move to the smallest node that it knows.
         both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least, minima = scratch_table(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "components")
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         up = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         own = edges.where("a = b")
         edges, path, old = *scratch_table(up.union(own).distinct(), "components"), path
         discard(spark, old)
-        discard(spark, minima)
         # The node itself and its smaller neighbours move to the smallest of them.
-        least, minima = scratch_table(edges.groupBy("a").agg(F.min("b").alias("least")), "components")
+        least = edges.groupBy("a").agg(F.min("b").alias("least"))
         down = (edges.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
                 .select("e.a", "e.b"))
         edges, path, old = *scratch_table(down.distinct(), "components"), path
         discard(spark, old)
-        discard(spark, minima)
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
