@@ -13,6 +13,7 @@ label applies to its highest-scoring window.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -258,6 +259,7 @@ def train_on(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLA
     """Trains on up to ``per_class`` documents of each class of ``labels(doc_id, toxic)``, picked by a hash of the id.
 
     Documents labelled both ways, null labels and texts over ``SAMPLE_TEXT_BYTES`` are left out.
+    The sample is bounded, so one task trains on it, and only the learned weights reach the driver.
     """
     agreed = (labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").alias("labelled"))
               .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("other")).where("toxic = other").drop("other"))
@@ -265,8 +267,22 @@ def train_on(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLA
     # At most 2 * per_class ids, so this side always fits a broadcast.
     sample = (docs.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES).select("doc_id", "text")
               .join(F.broadcast(picks[0].union(picks[1])), F.col("doc_id") == F.col("labelled"))
-              .select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
-    return train(sample["text"], sample["toxic"].to_numpy())
+              .select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, schema=pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("toxic", pa.int32())]))
+        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        model = train(rows["text"], rows["toxic"].to_numpy())
+        yield pa.record_batch([pa.array([pickle.dumps((model.vocabulary.known, model.network.p))], pa.binary())], names=["learned"])
+
+    sample = sample.withColumn("doc_id", F.col("doc_id").cast("long")).repartition(1)
+    learned = sample.mapInArrow(fit, "learned binary").first()
+    if learned is None:  # no sample, no task
+        return train(pa.array([], pa.string()), np.zeros(0, np.int32))
+    known, weights = pickle.loads(learned[0])
+    model = Model(Vocabulary(known), Network(weights["vectors"]))
+    model.network.p = weights
+    return model
 
 
 def score_documents(docs: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
