@@ -39,7 +39,8 @@ def template_words(text: Column, values: bool = False) -> Column:
     """The template of a text as an array of words; with ``values``, slots carry what they stand for."""
     names = F.regexp_replace(text, _NAME, " \x02$1 " if values else " \x02 ")
     marked = F.regexp_replace(names, _NUMBER, " \x01$1 \x03$2 " if values else " \x01 \x03 ")
-    return F.filter(F.split(F.lower(marked), _BETWEEN), lambda w: w != "")
+    # Without values no digits are left whose points and commas have to stay.
+    return F.array_remove(F.split(F.lower(marked), _BETWEEN if values else "[^\\p{L}\\p{N}\x01-\x03]+"), "")
 
 
 def _runs(templates: DataFrame, *keep: str, short: list[int] = ()) -> DataFrame:
@@ -50,13 +51,15 @@ def _runs(templates: DataFrame, *keep: str, short: list[int] = ()) -> DataFrame:
     with enough words of both kinds holds a run that has enough of them too. Runs
     of the lengths in ``short`` are added for questions that have no more words.
     """
-    fixed = F.filter(F.transform("words", lambda w, i: F.when(w >= "\x04", i + 1)), lambda i: i.isNotNull())
+    # A run travels as length * 2^32 + place and is hashed after the explode, where Spark compiles the expression.
     n = F.size("words")
-    every = lambda length: F.transform(F.sequence(F.lit(1), F.greatest(n - length + 1, F.lit(1))), lambda i: F.struct(i.alias("at"), F.lit(length).alias("length")))
-    near, none = every(RUN), F.array().cast("array<struct<at:int,length:int>>")
-    far = F.filter(F.transform("fixed", lambda p, k: F.struct(p.alias("at"), (F.get("fixed", k + FIXED_WORDS - 1) - p + 1).alias("length"))), lambda r: r["length"] > RUN)
-    hashed = F.transform(F.concat(F.when(n >= RUN, F.concat(near, far)).otherwise(none), *(F.when(n >= k, every(k)).otherwise(none) for k in short)), lambda r: F.struct(r["at"].alias("at"), r["length"].alias("length"), F.xxhash64(F.slice("words", r["at"], r["length"])).alias("run")))
-    return templates.withColumn("fixed", fixed).select(*keep, F.explode(hashed).alias("r")).select(*keep, "r.*")
+    every = lambda k: F.when(n >= k, F.sequence(F.lit((k << 32) + 1), n + ((k << 32) + 1 - k))).otherwise(F.array().cast("array<bigint>"))
+    fixed = F.array_compact(F.transform("words", lambda w, i: F.when(w >= "\x04", i + 1)))
+    length = lambda p, k: F.get("fixed", k + FIXED_WORDS - 1) - p + 1
+    far = F.array_compact(F.transform("fixed", lambda p, k: F.when(length(p, k) > RUN, p + length(p, k).cast("long") * (1 << 32))))
+    place, size = F.col("r").bitwiseAND((1 << 32) - 1).cast("int"), F.shiftright("r", 32).cast("int")
+    return (templates.withColumn("fixed", fixed).select(*keep, F.col("words").alias("_words"), F.explode(F.concat(every(RUN), far, *map(every, short))).alias("r"))
+            .select(*keep, place.alias("at"), size.alias("length"), F.xxhash64(F.slice("_words", place, size)).alias("run")))
 
 
 def _asked(items: DataFrame) -> DataFrame:
