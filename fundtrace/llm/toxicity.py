@@ -1,7 +1,7 @@
 """Scoring texts for toxicity with a small recurrent network over overlapping windows.
 
-Each word enters as the sum of learned vectors for the whole word and for its
-first characters, so inflected and misspelt forms of a known word still count.
+Each word enters as the sum of learned vectors for the whole word and for all runs of
+a few characters in it, so inflected, misspelt and disguised forms of a known word still count.
 A gated recurrent unit reads every window in both directions, attention pools its
 states into one, and a logistic layer gives the window's probability. A document
 scores as its most toxic window.
@@ -27,21 +27,56 @@ WINDOW, STRIDE = 32, 16
 #: Labelled documents of each class used for training, and the longest text among them in bytes.
 SAMPLE_PER_CLASS = 2000
 SAMPLE_TEXT_BYTES = 16_000
-#: Lengths in bytes of the word beginnings that have vectors of their own.
-PREFIXES = (4, 5, 6)
-#: Words and beginnings have a vector if so many documents of the sample hold them.
+#: Lengths of the runs of characters that have vectors of their own.
+CHARACTERS = (3, 4, 5)
+#: Words and runs of characters have a vector if so many documents of the sample hold them.
 LEAST_DOCUMENTS = 3
 WIDTH, STATE = 8, 8
 
 
-def word_features(s: Slice) -> np.ndarray:
-    """For each word, hashes of the whole word and of its beginnings; 0 where the word is shorter."""
-    out = np.zeros((len(s.starts), 1 + len(PREFIXES)), np.uint64)
-    out[:, 0] = s.hashes()
-    for j, n in enumerate(PREFIXES, 1):
-        long = np.flatnonzero(s.ends - s.starts >= n)
-        out[long, j] = mix(s.hashes(s.starts[long], s.starts[long] + n) + np.uint64(j))
-    return out
+def character_runs(s: Slice, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in ``CHARACTERS``, all such runs in the words given by their bounds: each run's word and hash.
+
+    A run that starts its word has another hash than the same run further in.
+    """
+    begins = (s.data & 0xC0) != 0x80
+    at, before = np.append(np.flatnonzero(begins), len(s.data)), np.append(0, np.cumsum(begins))
+    first, size = before[starts], before[ends] - before[starts]
+    for n in CHARACTERS:
+        runs = np.maximum(size - n + 1, 0)
+        word = np.repeat(np.arange(len(starts)), runs)
+        nth = np.arange(len(word)) - np.repeat(np.cumsum(runs) - runs, runs)
+        c = first[word] + nth
+        yield word, mix(s.hashes(at[c], at[c + n]) + np.uint64(2 * n) + (nth == 0))
+
+
+class Lexicon:
+    """Distinct words, each with the rows of its vectors: its own one and those of its runs of characters."""
+
+    def __init__(self, word: np.ndarray, row: np.ndarray, size: int):
+        """Takes pairs of word and row, sorted by word; every word has one at least, its own first."""
+        self.word, self.row, self.counts = word, row, np.bincount(word, minlength=size)
+        self.first = np.cumsum(self.counts) - self.counts
+        # The more runs a word has, the less each of them says.
+        self.weight = (1 / np.sqrt(np.maximum(self.counts - 1, 1)))[word].astype(np.float32)[:, None]
+        self.weight[self.first] = 1
+
+    def only(self, words: np.ndarray) -> Lexicon:
+        """The lexicon of the words with these numbers, numbered anew in the order given."""
+        n = self.counts[words]
+        word = np.repeat(np.arange(len(words)), n)
+        return Lexicon(word, self.row[np.arange(len(word)) + (self.first[words] - np.cumsum(n) + n)[word]], len(words))
+
+    def table(self, vectors: np.ndarray) -> np.ndarray:
+        """The vector of each word."""
+        return np.add.reduceat(vectors[self.row] * self.weight, self.first) if len(self.first) else vectors[:0]
+
+    def spread(self, by_word: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """The gradient of ``vectors``, given that of ``table``."""
+        g = np.zeros_like(vectors)
+        np.add.at(g, self.row, by_word[self.word] * self.weight)
+        g[0] = 0
+        return g
 
 
 def window_starts(counts: np.ndarray, window: int = WINDOW, stride: int = STRIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,12 +136,10 @@ class Network:
         self.p = {"vectors": vectors.astype(np.float32), "wx": normal(2, vectors.shape[1], 3 * STATE), "bx": np.zeros((2, 1, 3 * STATE), np.float32),
                   "u": normal(2, STATE, 3 * STATE), "attend": 0.1 * normal(2 * STATE), "w": 0.5 * normal(2 * STATE), "b": np.zeros(1, np.float32)}
 
-    def forward(self, rows: np.ndarray, lengths: np.ndarray, keep: bool = False):
-        """Logits of windows given as rows [windows, words, features] and their lengths."""
-        p, (n, steps, _) = self.p, rows.shape
-        x = p["vectors"][rows[:, :, 0]]
-        for j in range(1, rows.shape[2]):
-            x += p["vectors"][rows[:, :, j]]
+    def forward(self, words: np.ndarray, lengths: np.ndarray, table: np.ndarray, keep: bool = False):
+        """Logits of windows, given the numbers of their words in ``table`` [windows, words] and their lengths."""
+        p, (n, steps) = self.p, words.shape
+        x = table[words]
         live = (np.arange(steps)[:, None] < lengths).astype(np.float32)[:, :, None]
         xt = np.ascontiguousarray(x.transpose(1, 0, 2)).reshape(steps * n, -1)
         gates = (xt @ p["wx"] + p["bx"]).reshape(2, steps, n, 3 * STATE)
@@ -130,11 +163,11 @@ class Network:
         a /= a.sum(0)
         pooled = (a[..., None] * both).sum(0)
         logits = pooled @ p["w"] + p["b"]
-        return (logits, (rows, xt, live, states, seen, both, a, pooled)) if keep else logits
+        return (logits, (words, len(table), xt, live, states, seen, both, a, pooled)) if keep else logits
 
     def gradients(self, d_logit: np.ndarray, cache) -> dict[str, np.ndarray]:
-        """Gradients of all parameters, given that of the loss by each logit."""
-        p, (rows, xt, live, states, seen, both, a, pooled) = self.p, cache
+        """Gradients of all parameters, given that of the loss by each logit; ``table`` stands for the vectors."""
+        p, (words, size, xt, live, states, seen, both, a, pooled) = self.p, cache
         n, steps = len(d_logit), len(seen)
         g = {"w": pooled.T @ d_logit, "b": d_logit.sum(keepdims=True)}
         d_pooled = d_logit[:, None] * p["w"]
@@ -160,10 +193,8 @@ class Network:
         flat = d_gates.reshape(2, steps * n, 3 * STATE)
         g["wx"], g["bx"] = xt.T @ flat, flat.sum(1, keepdims=True)
         dx = (flat @ p["wx"].transpose(0, 2, 1)).sum(0)
-        g["vectors"] = np.zeros_like(p["vectors"])
-        for j in range(rows.shape[2]):
-            np.add.at(g["vectors"], rows[:, :, j].T.ravel(), dx)
-        g["vectors"][0] = 0
+        g["table"] = np.zeros((size, dx.shape[1]), np.float32)
+        np.add.at(g["table"], words.T.ravel(), dx)
         return g
 
 
@@ -186,35 +217,61 @@ class Model:
     def __init__(self, vocabulary: Vocabulary, network: Network):
         self.vocabulary, self.network = vocabulary, network
 
-    def windows(self, rows: np.ndarray, counts: np.ndarray, batch: int = 2048) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def windows(self, words: np.ndarray, counts: np.ndarray, lexicon: Lexicon, batch: int = 2048) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Logit, first word, length and document of every window."""
         first, length, doc = window_starts(counts)
-        rows = np.concatenate([rows, np.zeros((WINDOW, rows.shape[1]), rows.dtype)])
-        logits = [self.network.forward(rows[first[i:i + batch, None] + np.arange(WINDOW)], length[i:i + batch]) for i in range(0, len(first), batch)]
+        words, table = np.append(words, np.zeros(WINDOW, words.dtype)), lexicon.table(self.network.p["vectors"])
+        logits = [self.network.forward(words[first[i:i + batch, None] + np.arange(WINDOW)], length[i:i + batch], table) for i in range(0, len(first), batch)]
         return np.concatenate(logits) if logits else np.zeros(0), first, length, doc
 
     def scores(self, s: Slice) -> np.ndarray:
-        logits, _, _, doc = self.windows(self.vocabulary.rows_of(word_features(s)), s.counts)
+        known, at, words = np.unique(s.hashes(), return_index=True, return_inverse=True)
+        pairs = [(np.arange(len(known)), self.vocabulary.rows_of(known))]
+        for word, runs in character_runs(s, s.starts[at], s.ends[at]):
+            row = self.vocabulary.rows_of(runs)
+            pairs.append((word[row > 0], row[row > 0]))
+        logits, _, _, doc = self.windows(words, s.counts, _lexicon(pairs, len(known)))
         # A text without words has nothing toxic in it.
         best = np.full(len(s.counts), -20.0)
         np.maximum.at(best, doc, logits)
         return 1 / (1 + np.exp(-best))
 
 
+def _lexicon(pairs: list[tuple[np.ndarray, np.ndarray]], size: int) -> Lexicon:
+    word, row = (np.concatenate(x) for x in zip(*pairs))
+    order = np.argsort(word, kind="stable")
+    return Lexicon(word[order], row[order], size)
+
+
 def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, batch: int = 128, seed: int = 7) -> Model:
     """A model learned from labelled texts; without texts of both classes it has learned nothing and takes no text for toxic."""
-    parts = [(word_features(s), s.counts) for s in slices(texts, NOT_ALPHANUMERIC)]
-    features = np.concatenate([f for f, _ in parts]) if parts else np.zeros((0, 1 + len(PREFIXES)), np.uint64)
-    counts = np.concatenate([c for _, c in parts]) if parts else np.zeros(0, np.int64)
+    hashes, counts, pairs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+    for s in slices(texts, NOT_ALPHANUMERIC):
+        hashes.append(s.hashes())
+        counts.append(s.counts)
+        own, at = np.unique(hashes[-1], return_index=True)
+        pairs += [(own, own), *((own[word], runs) for word, runs in character_runs(s, s.starts[at], s.ends[at]))]
+    counts = np.concatenate(counts)
     ends = np.cumsum(counts)
-    per_doc = [np.unique(features[e - c:e]) for e, c in zip(ends, counts)]
-    found = np.concatenate(per_doc) if per_doc else np.zeros(0, np.uint64)
-    label = np.repeat(toxic > 0, [len(x) for x in per_doc])
-    known, at, n = np.unique(found, return_inverse=True, return_counts=True)
-    bad = np.bincount(at, label, len(known))
-    order = np.argsort(-n, kind="stable")
-    order = order[(n[order] >= LEAST_DOCUMENTS) & (known[order] != 0)]
-    known, bad, good = known[order], bad[order], (n - bad)[order] if len(order) else n[:0]
+    own, words = np.unique(np.concatenate(hashes), return_inverse=True)
+    # Every distinct word with its features, itself first; a word in several slices counts once.
+    word, feature = (np.concatenate(x) for x in zip(*pairs)) if pairs else (own, own)
+    order = np.lexsort((feature, feature != word, word))
+    order = order[np.append(True, (word[order][1:] != word[order][:-1]) | (feature[order][1:] != feature[order][:-1]))[:len(order)]]
+    known, feature = np.unique(feature[order], return_inverse=True)
+    every = Lexicon(np.searchsorted(own, word[order]), feature, len(own))
+    n, bad = np.zeros(len(known), np.int64), np.zeros(len(known), np.int64)
+    for e, c, label in zip(ends, counts, toxic > 0):
+        held = np.unique(every.only(np.unique(words[e - c:e])).row)
+        n[held] += 1
+        bad[held] += label
+    order = np.flatnonzero((n >= LEAST_DOCUMENTS) & (known != 0))
+    order = order[np.argsort(-n[order], kind="stable")]
+    rows = np.zeros(len(known), np.int64)
+    rows[order] = np.arange(1, len(order) + 1)
+    used = (rows[every.row] > 0) | (np.arange(len(every.row)) == every.first[every.word])
+    lexicon = Lexicon(every.word[used], rows[every.row[used]], len(own))
+    known, bad, good = known[order], bad[order], (n - bad)[order]
 
     # The first component starts as the log-odds of toxic documents among those with the feature.
     r = np.random.default_rng(seed)
@@ -227,9 +284,8 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, batch: int = 128
         model.network.p["w"][:], model.network.p["b"][:] = 0, -20
         return model
 
-    rows = model.vocabulary.rows_of(features)
     adam = _Adam(model.network.p)
-    padded = np.concatenate([rows, np.zeros((2 * WINDOW, rows.shape[1]), rows.dtype)])
+    padded = np.append(words, np.zeros(2 * WINDOW, words.dtype))
     filled = np.flatnonzero(counts)
     for epoch in range(epochs):
         if epoch < 3:
@@ -238,7 +294,7 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, batch: int = 128
             first = (ends - counts)[filled] + (r.random(len(filled)) * (counts[filled] - length + 1)).astype(np.int64)
             doc = filled
         else:
-            logits, starts, lengths, docs = model.windows(rows, counts)
+            logits, starts, lengths, docs = model.windows(words, counts, lexicon)
             last = np.lexsort((logits, docs))
             top = last[np.append(docs[last][1:] != docs[last][:-1], True)]
             clean = np.flatnonzero(toxic[docs] <= 0)
@@ -248,9 +304,12 @@ def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 12, batch: int = 128
         for i in range(0, len(order), batch):
             pick = order[i:i + batch]
             steps = int(length[pick].max())
-            logits, cache = model.network.forward(padded[first[pick, None] + np.arange(steps)], length[pick], keep=True)
+            read, at = np.unique(padded[first[pick, None] + np.arange(steps)], return_inverse=True)
+            part, vectors = lexicon.only(read), model.network.p["vectors"]
+            logits, cache = model.network.forward(at.reshape(len(pick), steps), length[pick], part.table(vectors), keep=True)
             d = (1 / (1 + np.exp(-logits)) - (toxic[doc[pick]] > 0)) / len(pick)
-            adam.step(model.network.gradients(d.astype(np.float32), cache))
+            g = model.network.gradients(d.astype(np.float32), cache)
+            adam.step(g | {"vectors": part.spread(g.pop("table"), vectors)})
         adam.rate *= 0.85
     return model
 

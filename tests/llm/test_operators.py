@@ -122,6 +122,52 @@ def test_toxicity_on_unseen_texts():
     assert ((scores[:200] >= 0.5) == label[:200]).mean() > 0.95 and (scores[200:] < 0.01).all()
 
 
+def test_toxicity_reads_characters_of_unseen_words():
+    # Made-up words: the toxic ones share a part that stands anywhere in them, and each occurs once.
+    r = np.random.default_rng(3)
+    letters = lambda n: "".join(r.choice(list("abcdéfgh"), n))
+    text = lambda toxic: " ".join(letters(3) + ("zuxo" if toxic and i == 20 else letters(4)) + letters(3) for i in range(40))
+    label = np.arange(800) % 2
+    model = toxicity.train(pa.array([text(x) for x in label]), label)
+    new = pa.array([text(x) for x in label[:200]])
+    scores = np.concatenate([model.scores(s) for s in toxicity.slices(new, toxicity.NOT_ALPHANUMERIC)])
+    assert ((scores >= 0.5) == label[:200]).mean() > 0.9
+
+
+def test_character_runs_equal_those_of_python_strings():
+    texts = ["abcdé fghij", "", "éa", "ABCDÉ", "x" * 50]
+    s, = toxicity.slices(pa.array(texts), toxicity.NOT_ALPHANUMERIC)
+    found = [w for t in texts for w in t.translate(LOWER).split()]
+    seen = {}
+    for n, (word, runs) in zip(toxicity.CHARACTERS, toxicity.character_runs(s, s.starts, s.ends)):
+        expected = [(k, w[i:i + n], i == 0) for k, w in enumerate(found) for i in range(len(w) - n + 1)]
+        assert word.tolist() == [k for k, _, _ in expected]
+        for h, (_, run, starts) in zip(runs.tolist(), expected):
+            assert seen.setdefault((run, starts), h) == h
+    assert len(set(seen.values())) == len(seen)
+
+
+def test_toxicity_gradients():
+    r = np.random.default_rng(4)
+    lexicon = toxicity.Lexicon(np.array([0, 0, 0, 1, 2, 2]), np.array([1, 3, 4, 2, 0, 4]), 3)
+    network = toxicity.Network(r.standard_normal((5, toxicity.WIDTH)))
+    network.p = {k: v.astype(np.float64) for k, v in network.p.items()}
+    words, lengths = np.array([[0, 1, 2, 0], [2, 1, 0, 0]]), np.array([4, 2])
+    loss = lambda: network.forward(words, lengths, lexicon.table(network.p["vectors"])).sum()
+    _, cache = network.forward(words, lengths, lexicon.table(network.p["vectors"]), keep=True)
+    g = network.gradients(np.ones(2), cache)
+    g["vectors"] = lexicon.spread(g.pop("table"), network.p["vectors"])
+    for name, values in network.p.items():
+        at = tuple(n - 1 for n in values.shape)
+        before = values[at]
+        values[at] = before + 1e-3
+        up = loss()
+        values[at] = before - 1e-3
+        down = loss()
+        values[at] = before
+        assert abs((up - down) / 2e-3 - g[name][at]) < 1e-3, name
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_packing_keeps_every_token(docs, texts):
     from tokenizers import Tokenizer
