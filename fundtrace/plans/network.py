@@ -11,8 +11,9 @@ small aggregate per round decides whether to stop.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundtrace.session import discard, scratch_table
@@ -24,6 +25,8 @@ MIX_TOLERANCE = 1e-12
 # mix that has a stable value has reached it by then.
 DIVERGED = 1e100
 SETTLED_ROUNDS = 60
+# Committees, or industries, along one side of a block of the attribution's matrices.
+BLOCK_SIDE = 1000
 
 _log = logging.getLogger(__name__)
 
@@ -52,8 +55,106 @@ class _Rounds:
                 discard(self.spark, path)
 
 
+# A block of a matrix: its values, which cells exist (a value of 0 may be one), and, after
+# a round, the largest value that the round added and the rows with one above the tolerance.
+BLOCK = "Cycle int, i int, j int, cells binary, exists binary, change double, moving array<int>"
+CELL = "Cycle int, i int, j int, row int, column int, v double"
+
+
+def _placed(names: DataFrame, name: str, block_side: int, rounds_io: _Rounds) -> tuple[DataFrame, int, int]:
+    """Every name's ``block`` and place ``at`` in it, the number of blocks and the size of the largest."""
+    most = names.groupBy("Cycle").count().agg(F.max("count")).first()[0] or 0
+    n_blocks = max(1, -(-most // block_side))
+    dealt = names.withColumn("block", F.pmod(F.xxhash64(name), F.lit(n_blocks)).cast("int"))
+    order = Window.partitionBy("Cycle", "block").orderBy(name)
+    placed = rounds_io.keep(dealt.withColumn("at", F.row_number().over(order) - 1))
+    return placed, n_blocks, (placed.agg(F.max("at")).first()[0] or 0) + 1
+
+
+def _block_row(cycle: int, i: int, j: int, cells, exists, change: float = 0.0, moving=()):
+    import numpy as np
+    import pyarrow as pa
+
+    return pa.table({
+        "Cycle": pa.array([cycle], pa.int32()), "i": pa.array([i], pa.int32()), "j": pa.array([j], pa.int32()),
+        "cells": pa.array([cells.tobytes()], pa.binary()), "exists": pa.array([np.packbits(exists).tobytes()], pa.binary()),
+        "change": pa.array([change], pa.float64()), "moving": pa.array([list(moving)], pa.list_(pa.int32())),
+    })
+
+
+def _read_block(cells: bytes, exists: bytes, side: int):
+    import numpy as np
+
+    held = np.unpackbits(np.frombuffer(exists, np.uint8), count=side * side).reshape(side, side)
+    return np.frombuffer(cells).reshape(side, side), held
+
+
+def _filled(side: int):
+    """Makes a block from its cells."""
+    def fill(key, table):
+        import numpy as np
+
+        at = table["row"].to_numpy(), table["column"].to_numpy()
+        cells, exists = np.zeros((side, side)), np.zeros((side, side), bool)
+        np.add.at(cells, at, table["v"].to_numpy())
+        exists[at] = True
+        return _block_row(*(k.as_py() for k in key), cells, exists)
+
+    return fill
+
+
+def _cells(side: int):
+    """The existing cells of blocks."""
+    def read(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            for cycle, i, j, cells, exists in zip(*(batch[c].to_pylist() for c in ("Cycle", "i", "j", "cells", "exists"))):
+                values, held = _read_block(cells, exists, side)
+                row, column = np.nonzero(held)
+                same = [pa.array(np.full(len(row), v, np.int32)) for v in (cycle, i, j)]
+                yield pa.RecordBatch.from_arrays(
+                    [*same, pa.array(row.astype(np.int32)), pa.array(column.astype(np.int32)), pa.array(values[row, column])],
+                    ["Cycle", "i", "j", "row", "column", "v"])
+
+    return read
+
+
+def _next_round(blocks: DataFrame, n_rows: int, n_all: int, side: int, tolerance: float) -> DataFrame:
+    """``P P`` in the first ``n_rows`` columns of blocks and ``S + P S`` in the others."""
+    def multiply(key, table):
+        import numpy as np
+
+        cycle, i, j = (k.as_py() for k in key)
+        sides: dict[str, dict] = {"left": {}, "right": {}, "own": {}}
+        for n, part in enumerate(table["part"].to_pylist()):
+            sides[part][table["k"][n].as_py()] = n
+        read = lambda n: _read_block(table["cells"][n].as_py(), table["exists"][n].as_py(), side)
+        total, exists = np.zeros((side, side)), np.zeros((side, side), bool)
+        with np.errstate(all="ignore"):
+            for k in sides["left"].keys() & sides["right"].keys():
+                (a, a_held), (b, b_held) = read(sides["left"][k]), read(sides["right"][k])
+                total += a @ b
+                exists |= a_held.astype(np.float32) @ b_held.astype(np.float32) > 0
+            change = float(np.abs(total).max())
+            moving = np.flatnonzero(~(np.abs(total) <= tolerance).all(axis=1)) if j >= n_rows else ()
+            for n in sides["own"].values():
+                own, held = read(n)
+                total, exists = total + own, exists | (held > 0)
+        made = _block_row(cycle, i, j, total, exists, change, moving)
+        return made if exists.any() else made.slice(0, 0)
+
+    p = blocks.where(F.col("j") < n_rows)
+    value = ["cells", "exists"]
+    left = p.select("Cycle", "i", F.explode(F.sequence(F.lit(0), F.lit(n_all - 1))).alias("j"), F.col("j").alias("k"), F.lit("left").alias("part"), *value)
+    right = blocks.select("Cycle", F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1))).alias("i"), "j", F.col("i").alias("k"), F.lit("right").alias("part"), *value)
+    own = blocks.where(F.col("j") >= n_rows).select("Cycle", "i", "j", F.lit(0).alias("k"), F.lit("own").alias("part"), *value)
+    return left.unionByName(right).unionByName(own).groupBy("Cycle", "i", "j").applyInArrow(multiply, BLOCK)
+
+
 def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: DataFrame, party_codes: DataFrame,
-                          tolerance: float = MIX_TOLERANCE) -> DataFrame:
+                          tolerance: float = MIX_TOLERANCE, block_side: int = BLOCK_SIDE) -> DataFrame:
     """Money per (Cycle, recipient, industry) with party money traced through any number of party hops.
 
     For party committees ``c`` (those with receipts), ``R[c,i]`` are receipts
@@ -67,8 +168,10 @@ def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: Data
     start, so round ``n`` holds ``x`` after ``2^n - 1`` single steps. It stops
     when the added term ``P S`` is within ``tolerance`` everywhere; for
     non-negative money that term bounds every single-step change it covers.
-    ``P`` lives on pairs of party committees of one cycle, which the money
-    between party committees keeps sparse outside strongly connected groups.
+    Money runs in circles between party committees, so ``P`` soon links most of
+    them with each other. ``P`` and ``S`` are therefore held as dense blocks of about
+    ``block_side`` committees or industries, and each block of a round's result is
+    one group: its row of ``P`` times its column of ``P`` or ``S``.
     Cycles settle independently. Committees without a stable mix are logged with
     their cycle, and their spending is attributed to no industry.
     Each recipient outside the party committees then gets its direct money plus
@@ -90,44 +193,53 @@ def multi_hop_attribution(direct: DataFrame, outflows: DataFrame, receipts: Data
         .groupBy(*keys).agg(F.sum("t").alias("t"))
         .where(F.col("t") != 0)
     )
-    # S: (Cycle, committee, industry, v); P: (Cycle, committee, source, a) meaning
-    # committee's mix takes a times source's mix.
     rounds_io = _Rounds(receipts.sparkSession)
-    s_mix = rounds_io.keep(r.join(totals, keys).select(*keys, "industry", (F.col("r") / F.col("t")).alias("v")))
-    p_mat = rounds_io.keep(inner.join(totals, keys).select(*keys, F.col("payer").alias("source"), (F.col("f") / F.col("t")).alias("a")))
+    rows, n_rows, height = _placed(members, "committee", block_side, rounds_io)
+    columns, n_columns, width = _placed(r.select("Cycle", "industry").distinct(), "industry", block_side, rounds_io)
+    side = max(height, width)
+    at_row = rows.select(*keys, F.col("block").alias("i"), F.col("at").alias("row"))
+    # P takes the first n_rows columns of blocks, S the ones after them.
+    p_cells = inner.join(totals, keys).join(at_row, keys).join(
+        rows.select("Cycle", F.col("committee").alias("payer"), F.col("block").alias("j"), F.col("at").alias("column")), ["Cycle", "payer"]
+    ).select("Cycle", "i", "j", "row", "column", (F.col("f") / F.col("t")).alias("v"))
+    s_cells = r.join(totals, keys).join(at_row, keys).join(
+        columns.select("Cycle", "industry", (F.col("block") + n_rows).alias("j"), F.col("at").alias("column")), ["Cycle", "industry"]
+    ).select("Cycle", "i", "j", "row", "column", (F.col("r") / F.col("t")).alias("v"))
+    blocks = rounds_io.keep(p_cells.unionByName(s_cells).groupBy("Cycle", "i", "j").applyInArrow(_filled(side), BLOCK))
 
+    mixes, lost = [], None
     rounds = 0
     while True:
-        added = rounds_io.keep(
-            p_mat.join(s_mix.withColumnRenamed("committee", "source"), ["Cycle", "source"])
-            .groupBy(*keys, "industry").agg(F.sum(F.col("a") * F.col("v")).alias("v"))
-        )
-        changes = {r[0]: r[1] for r in added.groupBy("Cycle").agg(F.coalesce(F.max(F.abs("v")), F.lit(0.0))).collect()}
-        previous = s_mix
-        s_mix = rounds_io.keep(s_mix.unionByName(added).groupBy(*keys, "industry").agg(F.sum("v").alias("v")))
+        previous = blocks
+        blocks = rounds_io.keep(_next_round(previous, n_rows, n_rows + n_columns, side, tolerance))
+        rounds_io.drop(previous)
+        changes = {c: v for c, v in blocks.where(F.col("j") >= n_rows).groupBy("Cycle").agg(F.max("change")).collect()}
         rounds += 1
         unstable = [c for c, v in changes.items() if not v < DIVERGED or (rounds >= SETTLED_ROUNDS and v > tolerance)]
         if unstable:
-            lost = rounds_io.keep(added.where(F.col("Cycle").isin(unstable) & (F.abs("v") > tolerance)).select(*keys).distinct())
+            still = blocks.where(F.col("Cycle").isin(unstable)).select("Cycle", "i", F.explode("moving").alias("row")).distinct()
+            found = rounds_io.keep(still.join(at_row, ["Cycle", "i", "row"]).select(*keys))
             for c in unstable:
-                names = [r[0] for r in lost.where(F.col("Cycle") == c).select("committee").orderBy("committee").limit(20).collect()]
+                names = [r[0] for r in found.where(F.col("Cycle") == c).select("committee").orderBy("committee").limit(20).collect()]
                 _log.warning("cycle %s: no stable industry mix for party committees %s", c, ", ".join(names))
-            unsettled = s_mix
-            s_mix = rounds_io.keep(s_mix.join(lost, keys, "left_anti"))
-            rounds_io.drop(unsettled, lost)
-        rounds_io.drop(previous, added)
+            lost = found if lost is None else lost.unionByName(found)
         moving = [c for c, v in changes.items() if v > tolerance and c not in unstable]
+        settled = blocks.where(F.col("j") >= n_rows)
+        if not moving or len(moving) < len(changes):
+            mixes.append(rounds_io.keep(settled.where(~F.col("Cycle").isin(moving)).mapInArrow(_cells(side), CELL)))
         if not moving:
             break
-        previous = p_mat
-        p_mat = rounds_io.keep(
-            p_mat.where(F.col("Cycle").isin(moving)).alias("l").join(p_mat.alias("m"), (F.col("l.Cycle") == F.col("m.Cycle")) & (F.col("l.source") == F.col("m.committee")))
-            .groupBy(F.col("l.Cycle").alias("Cycle"), F.col("l.committee").alias("committee"), F.col("m.source").alias("source"))
-            .agg(F.sum(F.col("l.a") * F.col("m.a")).alias("a"))
-        )
-        rounds_io.drop(previous)
-    rounds_io.drop(p_mat)
+        if len(moving) < len(changes):
+            previous = blocks
+            blocks = rounds_io.keep(previous.where(F.col("Cycle").isin(moving)))
+            rounds_io.drop(previous)
+    rounds_io.drop(blocks)
 
+    s_mix = reduce(DataFrame.unionByName, mixes).join(at_row, ["Cycle", "i", "row"]).join(
+        columns.select("Cycle", "industry", (F.col("block") + n_rows).alias("j"), F.col("at").alias("column")), ["Cycle", "j", "column"]
+    ).select(*keys, "industry", "v")
+    if lost is not None:
+        s_mix = s_mix.join(lost, keys, "left_anti")
     x = s_mix.withColumnRenamed("v", "x")
     outside = outflows.join(members.withColumnRenamed("committee", "recipient_id"), ["Cycle", "recipient_id"], "left_anti")
     spread = outside.join(x, keys).select(

@@ -101,3 +101,32 @@ def test_multi_hop_matches_plain_iteration(spark):
     assert set(got) == set(exp)
     for k, v in exp.items():
         assert abs(got[k] - v) <= 1e-6 * max(1.0, abs(v)), k
+
+
+def test_multi_hop_in_several_blocks(spark):
+    """Committees that nearly all pay each other, dealt over blocks smaller than their number."""
+    receipts = [(cy, f"P{c}", i, 10.0 * (c + n + 1)) for cy in (1, 2) for c in range(0, 12, cy) for n, i in enumerate(("A", "B", "a", "Z5")) if (c + n) % 3]
+    receipts.append((1, "P0", "B", 0.0))
+    outflows = [(cy, f"P{d}", f"P{c}", 1.0 + (3 * c + 5 * d) % 7) for cy in (1, 2) for d in range(0, 12, cy) for c in range(0, 12, cy) if (c + d) % 5]
+    outflows += [(cy, f"P{d}", f"N{d % 3}", 20.0) for cy in (1, 2) for d in range(12)]
+    r = spark.createDataFrame(receipts, "Cycle int, committee string, industry string, amount double")
+    o = spark.createDataFrame(outflows, "Cycle int, committee string, recipient_id string, amount double")
+    direct = spark.createDataFrame([(1, "N0", "C", 5.0)], "Cycle int, recipient_id string, industry string, amount double")
+    members, x = mixes_by_hand(r.collect(), o.collect(), {"Z5"})
+    exp = defaultdict(float, {(1, "N0", "C"): 5.0})
+    for cy, d, recipient, amount in outflows:
+        for (xc, c, i), v in x.items():
+            if (xc, c) == (cy, d) and (cy, recipient) not in members:
+                exp[(cy, recipient, i)] += amount * v
+    codes = spark.createDataFrame([("Z5",)], "Catcode string")
+    got = {tuple(row)[:3]: row["amount"] for row in network.multi_hop_attribution(direct, o, r, codes, block_side=3).collect()}
+    assert got == pytest.approx(dict(exp), rel=1e-6)
+
+
+def test_multi_hop_without_party_money(spark):
+    money = "Cycle int, committee string, {} string, amount double"
+    direct = spark.createDataFrame([(1, "N0", "C", 5.0)], "Cycle int, recipient_id string, industry string, amount double")
+    got = network.multi_hop_attribution(
+        direct, spark.createDataFrame([], money.format("recipient_id")), spark.createDataFrame([], money.format("industry")),
+        spark.createDataFrame([("Z5",)], "Catcode string"))
+    assert [tuple(row) for row in got.collect()] == [(1, "N0", "C", 5.0)]
