@@ -30,17 +30,22 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, most_batches: int | None = None) -> DataFrame:
     """A table of ``base_dir`` as a stream of its arriving Parquet files.
 
+    With ``most_batches``, a backlog of the whole table arrives in at most so many
+    batches, each of as many files. Every batch updates state and output tables that
+    grow with the input, so a fixed number of files per batch would make the work of
+    catching up grow with the square of the number of files.
+
     A table stored as a folder of part files streams that folder; a table stored
     as one file streams the data folder filtered to that file name.
     """
     path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    table = spark.read.parquet(path)
+    reader = spark.readStream.schema(table.schema)
+    if most_batches:
+        reader = reader.option("maxFilesPerTrigger", max(1, -(-len(table.inputFiles()) // most_batches)))
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(base_dir)

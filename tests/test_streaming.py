@@ -99,3 +99,17 @@ def test_lobbying_stream_counts_each_file_once(spark):
         n, c, s = exp.get(folder, (0, 0, 0))
         exp[folder] = (n + 1, c + int(r["is_corrupt"]), s + (r["income"] or 0))
     assert {r["folder"]: (r["n_files"], r["n_corrupt"], r["income"]) for r in got.collect()} == exp
+
+
+@pytest.mark.parametrize("job, table", [("streaming_recipient_totals", "indivs"), ("streaming_direction_audit", "pac_other")])
+def test_backlog_of_many_files_takes_few_batches(spark, tmp_path, job, table):
+    """A batch updates state and tables that grow with the input, so their number must not."""
+    t = Tables(spark, base("odd"))
+    for name in ("indivs", "pac_other", "cands", "cmtes"):
+        t.table(name).repartition(20 if name == table else 1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = getattr(jobs, job)(spark, str(tmp_path))
+    batches = os.listdir(os.path.join(jobs._output_dir(spark, f"stream_{job.split('_', 1)[1]}", str(tmp_path)), "checkpoint", "staging"))
+    assert 1 < len(batches) <= jobs.STREAM_BATCHES
+    rows = got.agg(F.sum("n_gifts" if table == "indivs" else "n_rows")).first()[0]
+    counted = feeds.scan_individuals(t.indivs).where(F.col("RecipID").isNotNull()) if table == "indivs" else feeds.scan_transfers(t.pac_other)
+    assert rows == counted.count()
