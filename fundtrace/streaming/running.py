@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundtrace.functions.columns import money_sum
 from fundtrace.operators import direction
-from fundtrace.session import discard, path_exists, scratch_table
+from fundtrace.session import discard, materialize, path_exists, scratch_table
 from fundtrace.sources import feeds, filings
 from fundtrace.sources.tables import table_path
 
@@ -117,8 +117,11 @@ def run_direction_audit(transfers_stream: DataFrame, cands_first: DataFrame, cmt
 
     The stream is joined to the static first-row candidate and committee tables,
     classified, and counted per cycle in update mode; the percentage is computed
-    from the stored counts when the table is read.
+    from the stored counts when the table is read. What the rules read of the static
+    tables is written once, as every batch would otherwise compute them anew.
     """
+    cands_first = materialize(cands_first.select("Cycle", "CID", "FECCandID"), "candidate_lookup")
+    cmtes_first = materialize(cmtes_first.select("Cycle", "CmteID", "RecipID"), "committee_lookup")
     support = feeds.scan_transfers(transfers_stream, "support")
     classified = direction.classify_direction(support, cands_first, cmtes_first)
     unknown = F.col("rule").isin(1, 7)
