@@ -9,6 +9,8 @@ recipient holding a large share of all gifts does not sort in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,13 +63,16 @@ def distinct_donors_per_recipient(indivs: DataFrame) -> DataFrame:
 
 
 def approx_distinct_donors(indivs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct donors per (Cycle, RecipID) with HyperLogLog++ sketches.
+    """Approximate distinct donors per (Cycle, RecipID) with HyperLogLog sketches.
 
-    Sketches are fixed-size and merge map-side, so the cost stays one pass and a
-    small shuffle however many gifts a recipient has.
+    Sketches merge map-side and have a largest size, so the cost stays one pass and a
+    small shuffle however many gifts a recipient has. A recipient with few donors has
+    a small sketch, and a task holds few sketches at a time however many recipients
+    there are.
     """
+    lg_k = math.ceil(2 * math.log2(1.04 / rsd))
     df = indivs.where(F.col("RecipID").isNotNull() & _has_contrib_id())
-    return df.groupBy("Cycle", "RecipID").agg(F.approx_count_distinct("ContribID", rsd).alias("n_donors"))
+    return df.groupBy("Cycle", "RecipID").agg(F.hll_sketch_estimate(F.hll_sketch_agg("ContribID", lg_k)).alias("n_donors"))
 
 
 def approx_gift_quantiles(indivs: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from fundtrace import jobs
 from fundtrace.functions import codes
+from fundtrace.plans.gifts import approx_distinct_donors
 
 
 def base(dataset):
@@ -67,3 +68,12 @@ def test_missing_value_profile_matches_plain_count(spark, dataset):
         values = [r[col] for r in rows]
         tokens = sum(1 for v in values if isinstance(v, str) and v in codes.NULL_TOKENS)
         assert got[col] == (len(rows), sum(v is None for v in values), tokens)
+
+
+def test_few_donors_take_small_sketches(spark):
+    """Sketches that start at their full size would fill a task's memory where there are many recipients."""
+    gifts = spark.range(3000).selectExpr("2016 AS Cycle", "concat('N', id % 1500) AS RecipID", "concat('U', id) AS ContribID")
+    counts = approx_distinct_donors(gifts)
+    assert {r["n_donors"] for r in counts.collect()} == {2}
+    # Only an aggregate over objects has buffers that grow; others reserve a full sketch per recipient.
+    assert "ObjectHashAggregate" in counts._jdf.queryExecution().sparkPlan().toString()
