@@ -188,17 +188,20 @@ def cosine_neighbours(totals_one_cycle: DataFrame, k: int = 5, block_rows: int =
         return totals_one_cycle.sparkSession.createDataFrame(
             [], "CID string, rank int, other_CID string, cosine double")
     n_blocks = max(1, -(-n // block_rows))
-    idx = {code: i for i, code in enumerate(industries)}
     dim = len(industries)
+    index = F.create_map(*[x for i, code in enumerate(industries) for x in (F.lit(code), F.lit(i))])
+    # Plain arrays of numbers reach the tasks as NumPy arrays; a list of (industry, amount)
+    # would become one Python object per cell.
     vec = (
-        totals_one_cycle.join(nz, "CID")
-        .groupBy("CID").agg(F.collect_list(F.struct("industry", "amount")).alias("_cells"))
+        totals_one_cycle.join(nz, "CID").withColumn("_col", index[F.col("industry")])
+        .groupBy("CID").agg(F.collect_list(F.struct("_col", "amount")).alias("_cells"))
+        .select("CID", F.col("_cells._col").alias("_cols"), F.col("_cells.amount").alias("_amounts"))
         .withColumn("_block", F.pmod(F.xxhash64("CID"), F.lit(n_blocks)))
     )
     # Each candidate goes to every block pair (a, b) with a <= b that contains its block.
     blocks = F.sequence(F.lit(0), F.lit(n_blocks - 1))
     rep = vec.withColumn("_other", F.explode(blocks)).select(
-        "CID", "_cells",
+        "CID", "_cols", "_amounts",
         F.least("_block", "_other").alias("_a"), F.greatest("_block", "_other").alias("_b"),
         F.col("_block").alias("_own"),
     )
@@ -209,9 +212,8 @@ def cosine_neighbours(totals_one_cycle: DataFrame, k: int = 5, block_rows: int =
         for blk in ((a,) if a == b else (a, b)):
             part = pdf[pdf["_own"] == blk].sort_values("CID")
             m = np.zeros((len(part), dim))
-            for r, cells in enumerate(part["_cells"]):
-                for cell in cells:
-                    m[r, idx[cell["industry"]]] += cell["amount"]
+            for r, (cols, amounts) in enumerate(zip(part["_cols"], part["_amounts"])):
+                np.add.at(m[r], cols, amounts)
             m /= np.linalg.norm(m, axis=1, keepdims=True)
             mats.append((part["CID"].to_numpy(), m))
         out = []

@@ -75,3 +75,16 @@ def test_pivot_of_totals_keeps_every_cell(spark, matrix):
     got = {r["CID"]: [r[n] for n in names] for r in wide.collect()}
     assert sorted(got) == cids
     assert abs(sum(sum(v) for v in got.values()) - m.sum()) < 1e-6 * max(1.0, abs(m.sum()))
+
+
+def test_cosine_blocks_are_plain_numbers(spark):
+    """A list of (industry, amount) becomes one Python object per cell, several times the size of its numbers."""
+    totals = spark.createDataFrame([(f"N{c}", i, 1.0 + c) for c in range(3) for i in ("A", "B")], "CID string, industry string, amount double")
+    nodes = [analysis.cosine_neighbours(totals)._jdf.queryExecution().analyzed()]
+    scored = []
+    while nodes:
+        node = nodes.pop()
+        below = [node.children().apply(n) for n in range(node.children().size())]
+        scored += [child.schema().simpleString() for child in below if node.nodeName() == "FlatMapGroupsInPandas"]
+        nodes += below
+    assert len(scored) == 1 and "array<double>" in scored[0] and "<struct" not in scored[0]
