@@ -267,6 +267,12 @@ def _small_star(e: DataFrame, group: list[str]) -> DataFrame:
     return to_low.unionByName(low.select(*group, "u", F.col("m").alias("v"))).where(F.col("u") != F.col("v")).distinct()
 
 
+def _edge_digest(e: DataFrame) -> tuple:
+    """The number of distinct edges and a 128-bit digest of them, whatever their order."""
+    digests = F.xxhash64(*e.columns), F.xxhash64(F.lit("edge"), *reversed(e.columns))
+    return tuple(e.agg(F.count(F.lit(1)), *(F.bit_xor(d) for d in digests)).first())
+
+
 def connected_components(edges: DataFrame, a: str, b: str, group: tuple[str, ...] = ("Cycle",)) -> DataFrame:
     """(*group, node_id, component_id, component_size) for an undirected edge list per ``group``.
 
@@ -285,13 +291,12 @@ def connected_components(edges: DataFrame, a: str, b: str, group: tuple[str, ...
     ).distinct()
     rounds_io = _Rounds(edges.sparkSession)
     e = rounds_io.keep(pairs.where(F.col("u") != F.col("v")).distinct())
+    now = _edge_digest(e)
     while True:
         nxt = rounds_io.keep(_small_star(_large_star(e, group), group))
-        differ = nxt.withColumn("_n", F.lit(1)).join(e.withColumn("_o", F.lit(1)), [*group, "u", "v"], "full")
-        changed = differ.where(F.col("_n").isNull() | F.col("_o").isNull()).limit(1).count()
         rounds_io.drop(e)
-        e = nxt
-        if changed == 0:
+        e, before, now = nxt, now, _edge_digest(nxt)
+        if now == before:
             break
     parent = e.groupBy(*group, "u").agg(F.min("v").alias("component_id"))
     labelled = nodes.join(parent.withColumnRenamed("u", "node_id"), [*group, "node_id"], "left").select(
